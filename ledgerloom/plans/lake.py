@@ -23,12 +23,12 @@ SILVER_TABLES = HEADER_TABLES + CHILD_TABLES + TAX_TABLES
 
 class Lake:
     def __init__(self, spark: SparkSession, folder: str, scope: L.RowScope | None = None,
-                 overrides: dict[str, DataFrame] | None = None):
+                 overrides: dict[str, DataFrame] | None = None, bronze: dict[str, DataFrame] | None = None):
         L.configure(spark)
         self.spark = spark
         self.folder = folder
         self.scope = scope
-        self._bronze: dict[str, DataFrame] = {}
+        self._bronze: dict[str, DataFrame] = dict(bronze or {})
         self._silver: dict[str, DataFrame] = dict(overrides or {})
         self._lines: dict[str, DataFrame] = {}
 

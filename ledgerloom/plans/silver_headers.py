@@ -17,15 +17,20 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import cleanse as C
 from ledgerloom.functions import json_values as J
 
-KEY = F.col("id").alias("api_id")
-SYNC = F.col("sincronizado_en").alias("api_sync_at")
+
+def _key():
+    return F.col("id").alias("api_id")
+
+
+def _sync():
+    return F.col("sincronizado_en").alias("api_sync_at")
 
 
 def contactos(b: DataFrame) -> DataFrame:
     ident = C.json_field("identificacion", "number", "type")
     addr = C.json_field("direccion", "description", "municipality", "province", "country")
     return b.select(
-        KEY, C.trim_spaces("nombre").alias("nombre"),
+        _key(), C.trim_spaces("nombre").alias("nombre"),
         C.default_tax_id(ident["number"]).alias("rnc"), ident["type"].alias("tipo_identificacion"),
         C.role_flag("tipo", "client").alias("es_cliente"), C.role_flag("tipo", "provider").alias("es_proveedor"),
         F.col("correo").alias("email"), C.normalize_phone("telefono_principal", "celular").alias("telefono"),
@@ -34,7 +39,7 @@ def contactos(b: DataFrame) -> DataFrame:
         C.trimmed_or_null(addr["province"]).alias("dir_provincia"),
         C.trimmed_or_null(addr["country"]).alias("dir_pais"),
         "limite_credito", "lista_precio_id", "vendedor_id", "termino_pago_id", "uuid",
-        "fecha_creacion", "fecha_actualizacion", "estado", SYNC)
+        "fecha_creacion", "fecha_actualizacion", "estado", _sync())
 
 
 def productos(b: DataFrame) -> DataFrame:
@@ -42,110 +47,110 @@ def productos(b: DataFrame) -> DataFrame:
     inv = C.json_field("inventario", "unitCost", "availableQuantity", "unit")
     is_list = F.ltrim("precio").startswith("[")
     return b.select(
-        KEY, F.substring(C.trim_spaces("nombre"), 1, 80).alias("nombre"), "descripcion", "tipo", "tipo_item",
+        _key(), F.substring(C.trim_spaces("nombre"), 1, 80).alias("nombre"), "descripcion", "tipo", "tipo_item",
         "estado", C.trimmed_or_null(ref["reference"]).alias("referencia"),
         F.coalesce(F.when(is_list, C.first_price("precio", "true")), F.lit(0).cast(J.DECIMAL)).alias("precio_1"),
         F.when(is_list, C.first_price("precio", "false")).alias("precio_2"),
         F.coalesce(J.text_numeric(inv["unitCost"]), F.lit(0).cast(J.DECIMAL)).alias("costo"),
         J.text_numeric(inv["availableQuantity"]).alias("stock_disponible"),
         C.trimmed_or_null(inv["unit"]).alias("unidad"),
-        C.any_tax_of_type("impuestos", "ITBIS").alias("tiene_itbis"), "categoria_id", SYNC)
+        C.any_tax_of_type("impuestos", "ITBIS").alias("tiene_itbis"), "categoria_id", _sync())
 
 
 def facturas_venta(b: DataFrame) -> DataFrame:
     return b.select(
-        KEY, F.col("numero").alias("ncf"), F.col("cliente_id").alias("cliente_api_id"),
+        _key(), F.col("numero").alias("ncf"), F.col("cliente_id").alias("cliente_api_id"),
         F.col("vendedor_id").alias("vendedor_api_id"), "fecha", "fecha_vencimiento", "estado", "subtotal",
         "subtotal_con_descuento", J.json_number_or_null("descuento").alias("descuento_monto"),
         J.json_number_or_null("impuesto").alias("impuesto_monto"), "total", "total_pagado", "saldo",
         "metodo_pago", "tipo_pago", "tipo_ingreso", "bodega_id", "centro_costo_id", "lista_precio_id",
         "termino_pago_id", "plantilla_numeracion_id", "observaciones",
-        J.json_array_length_or_zero("items").alias("num_items"), SYNC)
+        J.json_array_length_or_zero("items").alias("num_items"), _sync())
 
 
 def usuarios(b: DataFrame) -> DataFrame:
     return b.select(
-        KEY, C.trim_spaces("nombre").alias("nombre"), C.trim_spaces("apellido").alias("apellido"),
+        _key(), C.trim_spaces("nombre").alias("nombre"), C.trim_spaces("apellido").alias("apellido"),
         C.full_name("nombre", "apellido").alias("nombre_completo"), F.col("correo").alias("email"),
         "nombre_usuario", C.object_name_or_json("rol").alias("rol"), "cargo",
         C.digits_only(C.trim_spaces("telefono")).alias("telefono"),
-        C.trimmed_or_null("codigo_telefono").alias("codigo_telefono"), "idioma", "estado", SYNC)
+        C.trimmed_or_null("codigo_telefono").alias("codigo_telefono"), "idioma", "estado", _sync())
 
 
 def cotizaciones(b: DataFrame) -> DataFrame:
     cur = C.json_field("moneda", "code", "symbol", "exchangeRate")
     return b.select(
-        KEY, "numero", F.col("cliente_id").alias("cliente_api_id"), F.col("vendedor_id").alias("vendedor_api_id"),
+        _key(), "numero", F.col("cliente_id").alias("cliente_api_id"), F.col("vendedor_id").alias("vendedor_api_id"),
         "fecha", "fecha_vencimiento", "estado", cur["code"].alias("moneda_codigo"),
         cur["symbol"].alias("moneda_simbolo"),
         F.coalesce(J.text_numeric(cur["exchangeRate"]), F.lit(1).cast(J.DECIMAL)).alias("tasa_cambio"),
         "total", "bodega_id", "centro_costo_id", "lista_precio_id", "plantilla_numeracion_id", "observaciones",
-        J.json_array_length_or_zero("items").alias("num_items"), SYNC)
+        J.json_array_length_or_zero("items").alias("num_items"), _sync())
 
 
 def pagos(b: DataFrame) -> DataFrame:
     return b.select(
-        KEY, "numero", "tipo", "fecha", "monto", "estado", "metodo_pago",
+        _key(), "numero", "tipo", "fecha", "monto", "estado", "metodo_pago",
         F.col("cliente_id").alias("contacto_api_id"), "cuenta_bancaria_id", "centro_costo_id",
-        "plantilla_numeracion_id", "observaciones", SYNC)
+        "plantilla_numeracion_id", "observaciones", _sync())
 
 
 def facturas_compra(b: DataFrame) -> DataFrame:
     return b.select(
-        KEY, F.col("proveedor_id").alias("proveedor_api_id"), "fecha", "fecha_vencimiento", "estado", "total",
+        _key(), F.col("proveedor_id").alias("proveedor_api_id"), "fecha", "fecha_vencimiento", "estado", "total",
         "total_pagado", "saldo", "bodega_id", "centro_costo_id", "sujeta_proporcionalidad", "observaciones",
-        J.json_array_length_or_zero("compras").alias("num_items"), SYNC)
+        J.json_array_length_or_zero("compras").alias("num_items"), _sync())
 
 
 def ordenes_compra(b: DataFrame) -> DataFrame:
     return b.select(
-        KEY, F.col("proveedor_id").alias("proveedor_api_id"), "fecha", "fecha_entrega", "estado", "subtotal",
+        _key(), F.col("proveedor_id").alias("proveedor_api_id"), "fecha", "fecha_entrega", "estado", "subtotal",
         "total", "bodega_id", "centro_costo_id", "observaciones",
-        J.json_array_length_or_zero("compras").alias("num_items"), SYNC)
+        J.json_array_length_or_zero("compras").alias("num_items"), _sync())
 
 
 def notas_credito(b: DataFrame) -> DataFrame:
     return b.select(
-        KEY, F.col("cliente_id").alias("cliente_api_id"), "fecha", "estado", "subtotal",
+        _key(), F.col("cliente_id").alias("cliente_api_id"), "fecha", "estado", "subtotal",
         J.json_number_or_null("descuento").alias("descuento_monto"),
         J.json_number_or_null("impuesto").alias("impuesto_monto"), "total", "total_aplicado", "bodega_id",
-        "centro_costo_id", "observaciones", SYNC)
+        "centro_costo_id", "observaciones", _sync())
 
 
 def notas_debito(b: DataFrame) -> DataFrame:
     return b.select(
-        KEY, F.col("cliente_id").alias("cliente_api_id"), "fecha", "tipo", F.col("estado_emision").alias("estado"),
-        "total", "saldo", "total_aplicado", "bodega_id", "centro_costo_id", "observaciones", SYNC)
+        _key(), F.col("cliente_id").alias("cliente_api_id"), "fecha", "tipo", F.col("estado_emision").alias("estado"),
+        "total", "saldo", "total_aplicado", "bodega_id", "centro_costo_id", "observaciones", _sync())
 
 
 def categorias_productos(b: DataFrame) -> DataFrame:
-    return b.select(KEY, C.trim_spaces("nombre").alias("nombre"), "descripcion", "estado", SYNC)
+    return b.select(_key(), C.trim_spaces("nombre").alias("nombre"), "descripcion", "estado", _sync())
 
 
 def bodegas(b: DataFrame) -> DataFrame:
-    return b.select(KEY, C.trim_spaces("nombre").alias("nombre"), "es_principal", "centro_costo_id", "estado", SYNC)
+    return b.select(_key(), C.trim_spaces("nombre").alias("nombre"), "es_principal", "centro_costo_id", "estado", _sync())
 
 
 def centros_costo(b: DataFrame) -> DataFrame:
-    return b.select(KEY, "codigo", C.trim_spaces("nombre").alias("nombre"), "descripcion", "estado", SYNC)
+    return b.select(_key(), "codigo", C.trim_spaces("nombre").alias("nombre"), "descripcion", "estado", _sync())
 
 
 def impuestos(b: DataFrame) -> DataFrame:
-    return b.select(KEY, C.trim_spaces("nombre").alias("nombre"), "porcentaje", "tipo", "estado", SYNC)
+    return b.select(_key(), C.trim_spaces("nombre").alias("nombre"), "porcentaje", "tipo", "estado", _sync())
 
 
 def terminos_pago(b: DataFrame) -> DataFrame:
-    return b.select(KEY, C.trim_spaces("nombre").alias("nombre"), "dias", "estado", SYNC)
+    return b.select(_key(), C.trim_spaces("nombre").alias("nombre"), "dias", "estado", _sync())
 
 
 def retenciones(b: DataFrame) -> DataFrame:
-    return b.select(KEY, C.trim_spaces("nombre").alias("nombre"), "porcentaje", "tipo", "tipo_retencion_606",
-                    "calculado_por", "descripcion", "estado", SYNC)
+    return b.select(_key(), C.trim_spaces("nombre").alias("nombre"), "porcentaje", "tipo", "tipo_retencion_606",
+                    "calculado_por", "descripcion", "estado", _sync())
 
 
 def cuentas_bancarias(b: DataFrame) -> DataFrame:
-    return b.select(KEY, C.trim_spaces("nombre").alias("nombre"), "numero", "tipo", "descripcion",
-                    "saldo_inicial", "fecha_saldo_inicial", "estado", SYNC)
+    return b.select(_key(), C.trim_spaces("nombre").alias("nombre"), "numero", "tipo", "descripcion",
+                    "saldo_inicial", "fecha_saldo_inicial", "estado", _sync())
 
 
 # Silver header tables in build order, each with its bronze source table.
