@@ -1,0 +1,70 @@
+"""Versioned snapshot tables driven by Structured Streaming micro-batches.
+
+``foreachBatch`` is at-least-once: after a failure Spark may run a batch
+again.  Each batch therefore writes version ``v<epoch>`` computed from the
+newest *committed* version older than the epoch plus the batch; a marker file
+commits it.  Re-running an epoch rewrites only its own uncommitted or
+identical version, and the merge (newest arrival wins) gives the same rows
+however often a row is delivered.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+COMMITTED = "_COMMITTED"
+
+
+def _jvm_fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+
+
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    fs, p, jvm = _jvm_fs(spark, root)
+    if not fs.exists(p):
+        return []
+    out = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if name.startswith("v") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), COMMITTED)):
+            out.append(int(name[1:]))
+    return sorted(out)
+
+
+def version_path(root: str, version: int) -> str:
+    return f"{root.rstrip('/')}/v{version:08d}"
+
+
+def read_latest(spark: SparkSession, root: str, table: str, before: int | None = None) -> DataFrame | None:
+    versions = [v for v in committed_versions(spark, root) if before is None or v < before]
+    if not versions:
+        return None
+    return spark.read.parquet(f"{version_path(root, versions[-1])}/{table}")
+
+
+def commit(spark: SparkSession, root: str, version: int, tables: dict[str, DataFrame]) -> None:
+    """Writes every table of a version, then the marker that makes it visible."""
+    base = version_path(root, version)
+    for name, df in tables.items():
+        df.write.mode("overwrite").parquet(f"{base}/{name}")
+    fs, _, jvm = _jvm_fs(spark, base)
+    fs.create(jvm.org.apache.hadoop.fs.Path(f"{base}/{COMMITTED}"), True).close()
+
+
+def snapshot_sink(root: str, step: Callable[[DataFrame, dict[str, DataFrame] | None], dict[str, DataFrame]],
+                  tables: tuple[str, ...]):
+    """A ``foreachBatch`` function: ``step(batch, previous)`` returns the new
+    tables from the micro-batch and the previous committed version."""
+    def run(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        prev = None
+        if committed_versions(spark, root):
+            prev = {t: read_latest(spark, root, t, before=epoch) for t in tables}
+            if any(v is None for v in prev.values()):
+                prev = None
+        commit(spark, root, epoch, step(batch, prev))
+    return run
