@@ -92,6 +92,29 @@ def variant_boolean(v: Column | str) -> Column:
 
 # ---------------------------------------------------------------- raw text
 
+_JSON_SCALAR = r"^(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|null)\z"
+
+
+def quote_json_string(s: Column | str) -> Column:
+    """A text as a JSON string literal (quoted and escaped)."""
+    return F.regexp_replace(F.to_json(F.struct(_col(s).alias("v"))), r'^\{"v":|\}$', "")
+
+
+def json_text(raw: Column | str, kind_of_value: Column) -> Column:
+    """JSON text of a value given its as-sent text ``raw`` (a string's content,
+    any other value's JSON text).  Objects, arrays and texts that cannot be a
+    JSON number or literal are decided from ``raw`` alone; only a text that
+    could be either a string or a number/literal consults ``kind_of_value``
+    (the value's variant kind), which Spark then evaluates for those rows only."""
+    raw = _col(raw)
+    head = F.substring(F.ltrim(raw), 1, 1)
+    return (F.when(raw.isNull(), F.lit(None).cast("string"))
+             .when(head.isin("{", "["), raw)
+             .when(~raw.rlike(_JSON_SCALAR), quote_json_string(raw))
+             .when(kind_of_value == "STRING", quote_json_string(raw))
+             .otherwise(raw))
+
+
 def text_date(s: Column | str) -> Column:
     """``YYYY-MM-DD`` text to a date; anything else, including impossible
     days such as ``2025-02-30``, gives NULL."""

@@ -10,8 +10,7 @@ Column kinds:
 * ``boolean``   lenient boolean (see ``variant_boolean``)
 * ``date``      ``YYYY-MM-DD`` text, invalid gives NULL
 * ``timestamp`` ISO instant with offset
-* ``json``      JSON text of an object or array, exactly as sent
-* ``jsonv``     JSON text of a value whose kind varies (strings keep quotes)
+* ``json``      JSON text of the value as sent (strings keep their quotes)
 """
 
 from __future__ import annotations
@@ -67,14 +66,14 @@ CATALOGS: tuple[EntitySpec, ...] = (
         ("moneda", "currency", "json"), ("estado", "status")), catalog=True),
     EntitySpec("campos_adicionales", "/custom-fields", _cols(
         ("nombre", "name"), ("clave", "key"), ("tipo", "type"), ("descripcion", "description"),
-        ("valor_predeterminado", "defaultValue", "jsonv"), ("configuracion", "settings", "json"),
+        ("valor_predeterminado", "defaultValue", "json"), ("configuracion", "settings", "json"),
         ("estado", "status")), catalog=True),
     EntitySpec("bodegas", "/warehouses", _cols(
         ("nombre", "name"), ("es_principal", "isDefault", "boolean"),
         ("centro_costo_id", "costCenter.id"), ("estado", "status")), catalog=True),
     EntitySpec("plantillas_numeracion", "/number-templates", _cols(
         ("nombre", "name"), ("prefijo", "prefix"), ("tipo_documento", "documentType"),
-        ("tipo_subdocumento", "subDocumentType", "jsonv"), ("es_principal", "isDefault", "boolean"),
+        ("tipo_subdocumento", "subDocumentType", "json"), ("es_principal", "isDefault", "boolean"),
         ("es_electronica", "isElectronic", "boolean"), ("autoincremento", "autoincrement", "boolean"),
         ("siguiente_numero", "nextInvoiceNumber", "numeric"), ("numero_maximo", "maxInvoiceNumber", "numeric"),
         ("fecha_inicio", "startDate", "date"), ("fecha_fin", "endDate", "date"), ("estado", "status")),
@@ -93,15 +92,15 @@ CATALOGS: tuple[EntitySpec, ...] = (
         ("estado", "status")), key_path="code", catalog=True),
     EntitySpec("usuarios", "/users", _cols(
         ("nombre", "name"), ("apellido", "lastName"), ("correo", "email"),
-        ("nombre_usuario", "username"), ("rol", "role", "jsonv"), ("cargo", "position"),
+        ("nombre_usuario", "username"), ("rol", "role", "json"), ("cargo", "position"),
         ("telefono", "phone"), ("codigo_telefono", "phoneCode"), ("idioma", "language"),
-        ("permisos", "permissions", "jsonv"), ("estado", "status")), catalog=True),
+        ("permisos", "permissions", "json"), ("estado", "status")), catalog=True),
     EntitySpec("centros_costo", "/cost-centers", _cols(
         ("codigo", "code"), ("nombre", "name"), ("descripcion", "description"),
         ("estado", "status")), catalog=True),
     EntitySpec("cuentas_contables", "/categories", _cols(
         ("codigo", "code"), ("nombre", "name"), ("descripcion", "description"), ("tipo", "type"),
-        ("naturaleza", "nature"), ("uso", "use", "jsonv"), ("bloqueada", "blocked", "boolean"),
+        ("naturaleza", "nature"), ("uso", "use", "json"), ("bloqueada", "blocked", "boolean"),
         ("solo_lectura", "readOnly", "boolean"), ("id_global", "idGlobal"), ("estado", "status")),
         catalog=True),
     EntitySpec("cuentas_bancarias", "/bank-accounts", _cols(
@@ -109,18 +108,18 @@ CATALOGS: tuple[EntitySpec, ...] = (
         ("saldo_inicial", "initialBalance", "numeric"), ("fecha_saldo_inicial", "initialBalanceDate", "date"),
         ("estado", "status")), catalog=True),
     EntitySpec("empresa", "/company", _cols(
-        ("nombre", "name"), ("nombre_comercial", "tradeName"), ("identificacion", "identification", "jsonv"),
+        ("nombre", "name"), ("nombre_comercial", "tradeName"), ("identificacion", "identification", "json"),
         ("tipo_identificacion", "identificationType"), ("correo", "email"), ("telefono", "phone"),
-        ("direccion", "address", "jsonv"), ("sitio_web", "website"), ("moneda", "currency", "jsonv"),
+        ("direccion", "address", "json"), ("sitio_web", "website"), ("moneda", "currency", "json"),
         ("zona_horaria", "timezone"), ("regimen", "regime"), ("sector", "sector"),
-        ("numero_empleados", "employeesNumber", "numeric"), ("configuracion", "settings", "jsonv")),
+        ("numero_empleados", "employeesNumber", "numeric"), ("configuracion", "settings", "json")),
         singleton=True, catalog=True),
 )
 
 # Master and document endpoints: landed one record per feed row, synced incrementally.
 DOCUMENTS: tuple[EntitySpec, ...] = (
     EntitySpec("contactos", "/contacts", _cols(
-        ("nombre", "name"), ("tipo", "type", "jsonv"), ("estado", "status"), ("correo", "email"),
+        ("nombre", "name"), ("tipo", "type", "json"), ("estado", "status"), ("correo", "email"),
         ("telefono_principal", "phonePrimary"), ("telefono_secundario", "phoneSecondary"),
         ("celular", "mobile"), ("direccion", "address", "json"),
         ("identificacion", "identificationObject", "json"), ("limite_credito", "creditLimit", "numeric"),
@@ -128,7 +127,7 @@ DOCUMENTS: tuple[EntitySpec, ...] = (
         ("fecha_creacion", "created_at", "timestamp"), ("fecha_actualizacion", "updated_at", "timestamp"),
         ("uuid", "uuid")), incremental=True, feed="feed_contacts", created_path="created_at"),
     EntitySpec("productos", "/items", _cols(
-        ("nombre", "name"), ("descripcion", "description"), ("referencia", "reference", "jsonv"),
+        ("nombre", "name"), ("descripcion", "description"), ("referencia", "reference", "json"),
         ("tipo", "type"), ("tipo_item", "itemType"), ("estado", "status"),
         ("categoria_id", "itemCategory.id"), ("precio", "price", "json"),
         ("inventario", "inventory", "json"), ("impuestos", "tax", "json"),
@@ -141,8 +140,8 @@ DOCUMENTS: tuple[EntitySpec, ...] = (
         ("numero", "numberTemplate.fullNumber"), ("plantilla_numeracion_id", "numberTemplate.id"),
         ("cliente_id", "client.id"), ("fecha", "date", "date"), ("fecha_vencimiento", "dueDate", "date"),
         ("estado", "status"), ("subtotal", "subtotal", "numeric"),
-        ("subtotal_con_descuento", "subtotalWithDiscount", "numeric"), ("descuento", "discount", "jsonv"),
-        ("impuesto", "tax", "jsonv"), ("total", "total", "numeric"), ("total_pagado", "totalPaid", "numeric"),
+        ("subtotal_con_descuento", "subtotalWithDiscount", "numeric"), ("descuento", "discount", "json"),
+        ("impuesto", "tax", "json"), ("total", "total", "numeric"), ("total_pagado", "totalPaid", "numeric"),
         ("saldo", "balance", "numeric"), ("metodo_pago", "paymentMethod"), ("tipo_pago", "paymentType"),
         ("tipo_ingreso", "incomeType"), ("vendedor_id", "seller.id"), ("bodega_id", "warehouse.id"),
         ("centro_costo_id", "costCenter.id"), ("lista_precio_id", "priceList.id"),
@@ -163,7 +162,7 @@ DOCUMENTS: tuple[EntitySpec, ...] = (
         ("observaciones", "anotation"), ("items", "items", "json")), incremental=True, feed="feed_documents"),
     EntitySpec("notas_credito", "/credit-notes", _cols(
         ("cliente_id", "client.id"), ("fecha", "date", "date"), ("estado", "status"),
-        ("subtotal", "subtotal", "numeric"), ("descuento", "discount", "jsonv"), ("impuesto", "tax", "jsonv"),
+        ("subtotal", "subtotal", "numeric"), ("descuento", "discount", "json"), ("impuesto", "tax", "json"),
         ("total", "total", "numeric"), ("total_aplicado", "totalApplied", "numeric"),
         ("facturas_relacionadas", "invoices", "json"), ("bodega_id", "warehouse.id"),
         ("centro_costo_id", "costCenter.id"), ("observaciones", "anotation"), ("items", "items", "json")),

@@ -51,7 +51,7 @@ def record_schema(spec: EntitySpec, extra_paths: tuple[str, ...] = ()) -> T.Stru
 
     want(spec.key_path, False)
     for c in spec.columns:
-        want(c.top, c.nested or c.kind in ("numeric", "boolean", "jsonv"))
+        want(c.top, c.nested or c.kind in ("numeric", "boolean"))
     for p in extra_paths:
         want(p.split(".", 1)[0], "." in p)
     fields = [T.StructField(k, T.VariantType() if v else T.StringType()) for k, v in as_variant.items()]
@@ -67,7 +67,8 @@ def parse_records(df: DataFrame, schema: T.StructType, record_col: str = "record
                           & F.col(record_col).isNotNull()))
 
 
-def field_value(spec_schema: T.StructType, path: str, kind: str, base: str = "_r") -> Column:
+def field_value(spec_schema: T.StructType, path: str, kind: str, base: str = "_r",
+                record_col: str = "record") -> Column:
     """Typed value of a JSON path of a parsed record (see ``specs`` for kinds)."""
     top, _, rest = path.partition(".")
     leaf = F.col(f"{base}.`{top}`")
@@ -84,11 +85,14 @@ def field_value(spec_schema: T.StructType, path: str, kind: str, base: str = "_r
             return J.text_date(J.variant_text(v))
         if kind == "timestamp":
             return J.text_timestamp(J.variant_text(v))
-        if kind in ("json", "jsonv"):
+        if kind == "json":
             return J.variant_json(v)
         raise ValueError(kind)
-    if kind in ("text", "json", "jsonv"):
+    if kind == "text":
         return leaf
+    if kind == "json":
+        probe = T.StructType([T.StructField(top, T.VariantType())])
+        return J.json_text(leaf, J.variant_kind(F.from_json(F.col(record_col), probe)[top]))
     if kind == "date":
         return J.text_date(leaf)
     if kind == "timestamp":
