@@ -25,6 +25,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads a landing batch that arrives in fewer input splits than the
+    cluster has cores (one small file is one split) over all cores before the
+    CPU-heavy JSON parse.  A large landing folder already has more splits than
+    cores and is left as it is, so this never adds a shuffle at scale."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def configure(spark: SparkSession) -> None:
     """Session settings the typing rules rely on: UTC calendar days, the last
     of duplicated JSON keys wins (as in the source's JSON library), adaptive
@@ -60,11 +71,16 @@ def record_schema(spec: EntitySpec, extra_paths: tuple[str, ...] = ()) -> T.Stru
 
 
 def parse_records(df: DataFrame, schema: T.StructType, record_col: str = "record") -> DataFrame:
-    """Adds ``_r`` (the parsed record) and ``parsable`` (the text is a JSON object)."""
+    """Adds ``_r`` (the parsed record) and ``parsable`` (the text is a JSON object).
+
+    The parse is produced by a one-element ``inline`` so that filters on its
+    fields stay above it: the optimizer would otherwise push them below the
+    projection and copy the ``from_json`` call into every predicate, parsing
+    each record several times."""
     parsed = F.from_json(F.col(record_col), schema, {"columnNameOfCorruptRecord": CORRUPT})
-    return (df.withColumn("_r", parsed)
-              .withColumn("parsable", F.col("_r").isNotNull() & F.col(f"_r.{CORRUPT}").isNull()
-                          & F.col(record_col).isNotNull()))
+    out = df.select("*", F.inline(F.array(F.struct(parsed.alias("_r")))))
+    return out.withColumn("parsable", F.col("_r").isNotNull() & F.col(f"_r.{CORRUPT}").isNull()
+                          & F.col(record_col).isNotNull())
 
 
 def field_value(spec_schema: T.StructType, path: str, kind: str, base: str = "_r",
@@ -131,7 +147,7 @@ def feed_rows(spark: SparkSession, folder: str, spec: EntitySpec) -> DataFrame:
     df = read_table(spark, folder, spec.feed)
     if spec.feed == DOCUMENT_FEED:
         df = df.where(F.col("endpoint") == spec.endpoint)
-    return df.select("batch_id", "run_id", "page_no", "position", "received_at", "record")
+    return spread(df.select("batch_id", "run_id", "page_no", "position", "received_at", "record"))
 
 
 @dataclass(frozen=True)
