@@ -1,19 +1,18 @@
-"""Typing rules for loosely shaped JSON values, as Spark column expressions.
+"""Typing rules for loosely shaped JSON values, as Spark SQL expressions.
 
 Records are parsed once with ``from_json`` (Jackson).  Leaves that are read as
 text are declared ``string``: Jackson hands back a JSON string's content and,
 for any other value, its compact JSON text exactly as sent (``16.0`` stays
 ``16.0``, object keys keep their order).  Leaves whose JSON *kind* matters
-(number versus numeric string, boolean versus text, object versus scalar) are
-declared ``variant``.  Every helper here is a built-in expression, so whole-stage
-codegen covers the typing and no Python runs per row.
+(number versus numeric string, boolean versus text) are declared ``variant``.
+
+Every helper takes SQL expression text and returns SQL expression text, so a
+whole typed projection is handed to Spark in one ``selectExpr`` call; all of
+it is built-in expressions under whole-stage codegen, with no Python per row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 DECIMAL = "decimal(18,6)"
 
 # Texts that the lenient boolean rule reads as true (compared in lower case).
@@ -22,142 +21,125 @@ TRUE_WORDS = ("true", "1", "yes", "si")
 _DIGITS_ONLY = r"^[0-9]+\z"
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _JSON_NUMBER = r"^-?[0-9]+(\.[0-9]+)?\z"
+_JSON_SCALAR = r"^(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|null)\z"
+_STRUCT_WRAPPER = r'^[{]"v":|[}]$'
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def lit(text: str) -> str:
+    """A SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def ident(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
 # ---------------------------------------------------------------- variants
 
-def variant_kind(v: Column | str) -> Column:
+def variant_kind(v: str) -> str:
     """Spark's type name of a variant value (``STRING``, ``BIGINT``,
     ``DECIMAL(p,s)``, ``BOOLEAN``, ``OBJECT<..>``, ``ARRAY<..>``, ``VOID``)."""
-    return F.schema_of_variant(_col(v))
-
+    return f"schema_of_variant({v})"
 
-def is_json_null(v: Column | str) -> Column:
-    """True for a JSON ``null`` (which Spark keeps as a non-NULL variant)."""
-    return F.is_variant_null(_col(v))
 
-
-def variant_at(v: Column | str, path: str) -> Column:
+def variant_at(v: str, path: str) -> str:
     """Sub-value at a JSON path; NULL when missing or when a step is not an object."""
-    return F.try_variant_get(_col(v), path, "variant")
+    return f"try_variant_get({v}, {lit(path)}, 'variant')"
 
 
-def variant_text(v: Column | str) -> Column:
+def variant_text(v: str) -> str:
     """Text rule: a string gives its content, any other value its JSON text,
     JSON null and a missing value give NULL."""
-    return F.try_variant_get(_col(v), "$", "string")
-
+    return f"try_variant_get({v}, '$', 'string')"
 
-def variant_json(v: Column | str) -> Column:
-    """JSON text of a value (strings keep their quotes); JSON null gives NULL.
 
-    Variants store ``16.0`` as an integral decimal; the ``.0`` is put back so a
-    float literal prints as it was sent."""
-    v = _col(v)
-    kind = variant_kind(v)
-    text = F.to_json(v)
-    return (
-        F.when(v.isNull() | is_json_null(v), F.lit(None).cast("string"))
-        .when(kind.startswith("DECIMAL(") & kind.endswith(",0)"), F.concat(text, F.lit(".0")))
-        .otherwise(text)
-    )
+def variant_json(v: str) -> str:
+    """JSON text of a variant (strings keep their quotes); JSON null gives NULL.
+    Variants store ``16.0`` as an integral decimal; the ``.0`` is put back."""
+    k = variant_kind(v)
+    return (f"CASE WHEN {v} IS NULL OR is_variant_null({v}) THEN NULL "
+            f"WHEN {k} LIKE 'DECIMAL(%,0)' THEN concat(to_json({v}), '.0') ELSE to_json({v}) END")
 
 
-def variant_numeric(v: Column | str) -> Column:
+def variant_numeric(v: str) -> str:
     """Lenient number: JSON numbers and numeric strings parse, true is 1 and
     false is 0; blank, unparsable, objects and arrays give NULL."""
-    return F.try_variant_get(_col(v), "$", DECIMAL)
+    return f"try_variant_get({v}, '$', '{DECIMAL}')"
 
 
-def variant_boolean(v: Column | str) -> Column:
+def variant_boolean(v: str) -> str:
     """Lenient boolean: a string is true only if its lower case is one of
     ``TRUE_WORDS`` (every other string is false); numbers are true when
     non-zero; arrays and objects when non-empty; JSON null gives NULL."""
-    v = _col(v)
-    kind = variant_kind(v)
-    text = F.try_variant_get(v, "$", "string")
-    return (
-        F.when(kind == "STRING", F.lower(text).isin(*TRUE_WORDS))
-        .when(kind == "BOOLEAN", F.try_variant_get(v, "$", "boolean"))
-        .when(kind.startswith("ARRAY"), F.size(F.try_variant_get(v, "$", "array<variant>")) > 0)
-        .when(kind.startswith("OBJECT"), kind != "OBJECT<>")
-        .when(kind.isin("VOID") | v.isNull(), F.lit(None).cast("boolean"))
-        .otherwise(F.try_variant_get(v, "$", "double") != 0)
-    )
+    k = variant_kind(v)
+    words = ", ".join(lit(w) for w in TRUE_WORDS)
+    return (f"CASE WHEN {k} = 'STRING' THEN lower({variant_text(v)}) IN ({words}) "
+            f"WHEN {k} = 'BOOLEAN' THEN try_variant_get({v}, '$', 'boolean') "
+            f"WHEN {k} LIKE 'ARRAY%' THEN size(try_variant_get({v}, '$', 'array<variant>')) > 0 "
+            f"WHEN {k} LIKE 'OBJECT%' THEN {k} <> 'OBJECT<>' "
+            f"WHEN {v} IS NULL OR {k} = 'VOID' THEN NULL "
+            f"ELSE try_variant_get({v}, '$', 'double') <> 0 END")
 
 
 # ---------------------------------------------------------------- raw text
 
-_JSON_SCALAR = r"^(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|null)\z"
-
-
-def quote_json_string(s: Column | str) -> Column:
+def quote_json_string(s: str) -> str:
     """A text as a JSON string literal (quoted and escaped)."""
-    return F.regexp_replace(F.to_json(F.struct(_col(s).alias("v"))), r'^\{"v":|\}$', "")
+    return f"regexp_replace(to_json(named_struct('v', {s})), {lit(_STRUCT_WRAPPER)}, '')"
 
 
-def json_text(raw: Column | str, kind_of_value: Column) -> Column:
+def json_text(raw: str, kind_of_value: str) -> str:
     """JSON text of a value given its as-sent text ``raw`` (a string's content,
     any other value's JSON text).  Objects, arrays and texts that cannot be a
     JSON number or literal are decided from ``raw`` alone; only a text that
     could be either a string or a number/literal consults ``kind_of_value``
-    (the value's variant kind), which Spark then evaluates for those rows only."""
-    raw = _col(raw)
-    head = F.substring(F.ltrim(raw), 1, 1)
-    return (F.when(raw.isNull(), F.lit(None).cast("string"))
-             .when(head.isin("{", "["), raw)
-             .when(~raw.rlike(_JSON_SCALAR), quote_json_string(raw))
-             .when(kind_of_value == "STRING", quote_json_string(raw))
-             .otherwise(raw))
+    (the value's variant kind), which Spark evaluates for those rows only."""
+    head = f"substring(ltrim({raw}), 1, 1)"
+    quoted = quote_json_string(raw)
+    return (f"CASE WHEN {raw} IS NULL THEN NULL WHEN {head} IN ('{{', '[') THEN {raw} "
+            f"WHEN NOT {raw} RLIKE {lit(_JSON_SCALAR)} THEN {quoted} "
+            f"WHEN {kind_of_value} = 'STRING' THEN {quoted} ELSE {raw} END")
 
 
-def text_date(s: Column | str) -> Column:
+def text_date(s: str) -> str:
     """``YYYY-MM-DD`` text to a date; anything else, including impossible
     days such as ``2025-02-30``, gives NULL."""
-    s = _col(s)
-    return F.when(s.rlike(_ISO_DATE), s.try_cast("date"))
+    return f"CASE WHEN {s} RLIKE {lit(_ISO_DATE)} THEN try_cast({s} AS date) END"
 
 
-def text_timestamp(s: Column | str) -> Column:
+def text_timestamp(s: str) -> str:
     """ISO-8601 instant text (offset honoured) to a timestamp; invalid gives NULL."""
-    return _col(s).try_cast("timestamp")
+    return f"try_cast({s} AS timestamp)"
 
 
-def blank_to_null(s: Column | str) -> Column:
+def blank_to_null(s: str) -> str:
     """``''`` becomes NULL, without trimming."""
-    s = _col(s)
-    return F.when(s != "", s)
+    return f"nullif({s}, '')"
 
 
-def text_numeric(s: Column | str) -> Column:
+def text_numeric(s: str) -> str:
     """Numbers and numeric strings parse; ``''`` and unparsable text give NULL."""
-    return blank_to_null(s).try_cast(DECIMAL)
+    return f"try_cast(nullif({s}, '') AS {DECIMAL})"
 
 
-def guarded_int(s: Column | str) -> Column:
+def guarded_int(s: str) -> str:
     """Text of ASCII digits only (no sign, spaces or trailing newline) that
     fits an int; anything else gives NULL."""
-    s = _col(s)
-    return F.when(s.rlike(_DIGITS_ONLY), s.try_cast("int"))
+    return f"CASE WHEN {s} RLIKE {lit(_DIGITS_ONLY)} THEN try_cast({s} AS int) END"
 
 
-def strict_boolean(s: Column | str) -> Column:
+def strict_boolean(s: str) -> str:
     """Only the texts ``true`` and ``false`` convert; anything else is NULL."""
-    s = _col(s)
-    return F.when(s == "true", F.lit(True)).when(s == "false", F.lit(False))
+    return f"CASE {s} WHEN 'true' THEN true WHEN 'false' THEN false END"
 
 
-def json_number_or_null(json_text: Column | str) -> Column:
+def json_number_or_null(json_text_expr: str) -> str:
     """Keeps a value whose JSON text is a plain number (optional minus, digits,
     optional decimals); strings (quoted), objects and arrays give NULL."""
-    s = _col(json_text)
-    return F.when(s.rlike(_JSON_NUMBER), s.try_cast(DECIMAL))
+    s = json_text_expr
+    return f"CASE WHEN {s} RLIKE {lit(_JSON_NUMBER)} THEN try_cast({s} AS {DECIMAL}) END"
 
 
-def json_array_length_or_zero(json_text: Column | str) -> Column:
+def json_array_length_or_zero(json_text_expr: str) -> str:
     """Length of a JSON array given as text; 0 for NULL or a non-array."""
-    return F.coalesce(F.json_array_length(_col(json_text)), F.lit(0)).cast("int")
+    return f"CAST(coalesce(json_array_length({json_text_expr}), 0) AS int)"

@@ -224,8 +224,8 @@ def _created_date(spec: EntitySpec, schema: T.StructType) -> Column:
         return F.lit(None).cast("date")
     text = L.field_value(schema, spec.created_path, "text")
     if spec.created_path == "created_at":
-        return F.to_date(text.try_cast("timestamp"))
-    return J.text_date(text)
+        return F.expr(f"to_date(try_cast({text} AS timestamp))")
+    return F.expr(J.text_date(text))
 
 
 def sync_cursor(runs: DataFrame, now: dt.datetime) -> dt.date:

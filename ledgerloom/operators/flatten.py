@@ -61,14 +61,14 @@ def element_schema(fields: tuple[Field, ...]) -> T.StructType:
     return build(tree)
 
 
-def _is_number(kind: Column) -> Column:
-    return kind.isin(*_NUMBER_KINDS) | kind.startswith("DECIMAL")
+def _is_number(kind: str) -> str:
+    names = ", ".join(J.lit(n) for n in _NUMBER_KINDS)
+    return f"({kind} IN ({names}) OR {kind} LIKE 'DECIMAL%')"
 
 
-def field_expr(e: Column, f: Field) -> Column:
-    v = e
-    for p in f.path.split("."):
-        v = v[p]
+def field_expr(e: str, f: Field) -> str:
+    """SQL for one typed field of the parsed element ``e``."""
+    v = ".".join([e] + [J.ident(p) for p in f.path.split(".")])
     if f.kind == "text":
         return J.blank_to_null(v)
     if f.kind in ("raw", "json"):
@@ -82,13 +82,13 @@ def field_expr(e: Column, f: Field) -> Column:
     kind = J.variant_kind(v)
     pct = J.text_numeric(J.variant_text(J.variant_at(v, "$.percentage")))
     if f.kind == "disc_pct_sales":
-        return F.when(_is_number(kind), J.variant_numeric(v)).when(kind.startswith("OBJECT"), pct)
+        return f"CASE WHEN {_is_number(kind)} THEN {J.variant_numeric(v)} WHEN {kind} LIKE 'OBJECT%' THEN {pct} END"
     if f.kind == "disc_pct_purchase":
-        return (F.when(_is_number(kind), J.variant_numeric(v)).when(kind.startswith("OBJECT"), pct)
-                 .otherwise(J.text_numeric(J.variant_text(v))))
+        return (f"CASE WHEN {_is_number(kind)} THEN {J.variant_numeric(v)} WHEN {kind} LIKE 'OBJECT%' THEN {pct} "
+                f"ELSE {J.text_numeric(J.variant_text(v))} END")
     if f.kind == "disc_amount":
         value = J.text_numeric(J.variant_text(J.variant_at(v, "$.value")))
-        return F.when(kind.startswith("OBJECT"), value).otherwise(J.text_numeric(e["discountAmount"]))
+        return f"CASE WHEN {kind} LIKE 'OBJECT%' THEN {value} ELSE {J.text_numeric(e + '.discountAmount')} END"
     raise ValueError(f.kind)
 
 
@@ -102,7 +102,8 @@ def explode_json_array(df: DataFrame, keep: list[Column], array_json: Column,
     keep_names = [k for k in exploded.columns if k not in ("_pos", "_elem")]
     parsed = exploded.select(*keep_names, (F.col("_pos") + 1).cast("long").alias(position_name),
                              F.from_json("_elem", schema).alias("_e"))
-    return parsed.select(*keep_names, position_name, *[field_expr(F.col("_e"), f).alias(f.name) for f in fields])
+    return parsed.selectExpr(*[J.ident(k) for k in keep_names], position_name,
+                             *[f"{field_expr('_e', f)} AS {J.ident(f.name)}" for f in fields])
 
 
 def object_member_json(json_text: Column, member: str) -> Column:

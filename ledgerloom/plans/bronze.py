@@ -25,9 +25,9 @@ def landed_rows(spark: SparkSession, folder: str, spec: EntitySpec,
     return L.feed_rows(spark, folder, spec)
 
 
-def bronze_columns(spec: EntitySpec, schema: T.StructType) -> list:
-    return ([F.col("id")] + L.typed_columns(spec, schema)
-            + [F.col("record").alias("datos_originales"), F.col("received_at").alias("sincronizado_en")])
+def bronze_columns(spec: EntitySpec, schema: T.StructType) -> list[str]:
+    """SQL of the bronze projection: key, typed columns, raw record, landing time."""
+    return ["id"] + L.typed_columns(spec, schema) + ["record AS datos_originales", "received_at AS sincronizado_en"]
 
 
 def bronze_table(spark: SparkSession, folder: str, spec: EntitySpec | str,
@@ -37,7 +37,7 @@ def bronze_table(spark: SparkSession, folder: str, spec: EntitySpec | str,
     spec = BY_TABLE[spec] if isinstance(spec, str) else spec
     rows = landed_rows(spark, folder, spec) if rows is None else rows
     recs, schema = L.current_records(spark, folder, spec, scope, rows=rows, runs=runs)
-    return recs.select(*bronze_columns(spec, schema))
+    return recs.selectExpr(*bronze_columns(spec, schema))
 
 
 def empty_bronze(spark: SparkSession, spec: EntitySpec) -> DataFrame:
@@ -45,8 +45,8 @@ def empty_bronze(spark: SparkSession, spec: EntitySpec) -> DataFrame:
     schema = L.record_schema(spec)
     df = spark.createDataFrame([], "batch_id bigint, run_id bigint, page_no int, position int, "
                                    "received_at timestamp, record string")
-    parsed = L.parse_records(df, schema).withColumn("id", L.key_value(spec, schema))
-    return parsed.select(*bronze_columns(spec, schema))
+    parsed = L.parse_records(df, schema).withColumn("id", F.expr(L.key_value(spec, schema)))
+    return parsed.selectExpr(*bronze_columns(spec, schema))
 
 
 # ---------------------------------------------------------------- catalog view

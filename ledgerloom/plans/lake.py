@@ -31,10 +31,18 @@ class Lake:
         self._bronze: dict[str, DataFrame] = dict(bronze or {})
         self._silver: dict[str, DataFrame] = dict(overrides or {})
         self._lines: dict[str, DataFrame] = {}
+        self._runs: DataFrame | None = None
+
+    @property
+    def runs(self) -> DataFrame:
+        if self._runs is None:
+            self._runs = L.sync_runs(self.spark, self.folder)
+        return self._runs
 
     def bronze(self, table: str) -> DataFrame:
         if table not in self._bronze:
-            self._bronze[table] = B.bronze_table(self.spark, self.folder, BY_TABLE[table], self.scope)
+            self._bronze[table] = B.bronze_table(self.spark, self.folder, BY_TABLE[table], self.scope,
+                                                 runs=self.runs)
         return self._bronze[table]
 
     def lines(self, child: str) -> DataFrame:

@@ -12,145 +12,144 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgerloom.functions import cleanse as C
 from ledgerloom.functions import json_values as J
 
+KEY = "id AS api_id"
+SYNC = "sincronizado_en AS api_sync_at"
 
-def _key():
-    return F.col("id").alias("api_id")
 
-
-def _sync():
-    return F.col("sincronizado_en").alias("api_sync_at")
+def _as(expr: str, name: str) -> str:
+    return f"{expr} AS {name}"
 
 
 def contactos(b: DataFrame) -> DataFrame:
-    ident = C.json_field("identificacion", "number", "type")
-    addr = C.json_field("direccion", "description", "municipality", "province", "country")
-    return b.select(
-        _key(), C.trim_spaces("nombre").alias("nombre"),
-        C.default_tax_id(ident["number"]).alias("rnc"), ident["type"].alias("tipo_identificacion"),
-        C.role_flag("tipo", "client").alias("es_cliente"), C.role_flag("tipo", "provider").alias("es_proveedor"),
-        F.col("correo").alias("email"), C.normalize_phone("telefono_principal", "celular").alias("telefono"),
-        C.trimmed_or_null(addr["description"]).alias("dir_descripcion"),
-        C.trimmed_or_null(addr["municipality"]).alias("dir_municipio"),
-        C.trimmed_or_null(addr["province"]).alias("dir_provincia"),
-        C.trimmed_or_null(addr["country"]).alias("dir_pais"),
+    ident = ("number", "type")
+    addr = ("description", "municipality", "province", "country")
+    return b.selectExpr(
+        KEY, _as(C.trim_spaces("nombre"), "nombre"),
+        _as(C.default_tax_id(C.json_field("identificacion", "number", ident)), "rnc"),
+        _as(C.json_field("identificacion", "type", ident), "tipo_identificacion"),
+        _as(C.role_flag("tipo", "client"), "es_cliente"), _as(C.role_flag("tipo", "provider"), "es_proveedor"),
+        "correo AS email", _as(C.normalize_phone("telefono_principal", "celular"), "telefono"),
+        _as(C.trimmed_or_null(C.json_field("direccion", "description", addr)), "dir_descripcion"),
+        _as(C.trimmed_or_null(C.json_field("direccion", "municipality", addr)), "dir_municipio"),
+        _as(C.trimmed_or_null(C.json_field("direccion", "province", addr)), "dir_provincia"),
+        _as(C.trimmed_or_null(C.json_field("direccion", "country", addr)), "dir_pais"),
         "limite_credito", "lista_precio_id", "vendedor_id", "termino_pago_id", "uuid",
-        "fecha_creacion", "fecha_actualizacion", "estado", _sync())
+        "fecha_creacion", "fecha_actualizacion", "estado", SYNC)
 
 
 def productos(b: DataFrame) -> DataFrame:
-    ref = C.json_field("referencia", "reference")
-    inv = C.json_field("inventario", "unitCost", "availableQuantity", "unit")
-    is_list = F.ltrim("precio").startswith("[")
-    return b.select(
-        _key(), F.substring(C.trim_spaces("nombre"), 1, 80).alias("nombre"), "descripcion", "tipo", "tipo_item",
-        "estado", C.trimmed_or_null(ref["reference"]).alias("referencia"),
-        F.coalesce(F.when(is_list, C.first_price("precio", "true")), F.lit(0).cast(J.DECIMAL)).alias("precio_1"),
-        F.when(is_list, C.first_price("precio", "false")).alias("precio_2"),
-        F.coalesce(J.text_numeric(inv["unitCost"]), F.lit(0).cast(J.DECIMAL)).alias("costo"),
-        J.text_numeric(inv["availableQuantity"]).alias("stock_disponible"),
-        C.trimmed_or_null(inv["unit"]).alias("unidad"),
-        C.any_tax_of_type("impuestos", "ITBIS").alias("tiene_itbis"), "categoria_id", _sync())
+    inv = ("unitCost", "availableQuantity", "unit")
+    is_list = "startswith(ltrim(precio), '[')"
+    zero = f"CAST(0 AS {J.DECIMAL})"
+    return b.selectExpr(
+        KEY, _as(f"substring({C.trim_spaces('nombre')}, 1, 80)", "nombre"), "descripcion", "tipo", "tipo_item",
+        "estado", _as(C.trimmed_or_null(C.json_field("referencia", "reference", ("reference",))), "referencia"),
+        _as(f"coalesce(CASE WHEN {is_list} THEN {C.first_price('precio', 'true')} END, {zero})", "precio_1"),
+        _as(f"CASE WHEN {is_list} THEN {C.first_price('precio', 'false')} END", "precio_2"),
+        _as(f"coalesce({J.text_numeric(C.json_field('inventario', 'unitCost', inv))}, {zero})", "costo"),
+        _as(J.text_numeric(C.json_field("inventario", "availableQuantity", inv)), "stock_disponible"),
+        _as(C.trimmed_or_null(C.json_field("inventario", "unit", inv)), "unidad"),
+        _as(C.any_tax_of_type("impuestos", "ITBIS"), "tiene_itbis"), "categoria_id", SYNC)
 
 
 def facturas_venta(b: DataFrame) -> DataFrame:
-    return b.select(
-        _key(), F.col("numero").alias("ncf"), F.col("cliente_id").alias("cliente_api_id"),
-        F.col("vendedor_id").alias("vendedor_api_id"), "fecha", "fecha_vencimiento", "estado", "subtotal",
-        "subtotal_con_descuento", J.json_number_or_null("descuento").alias("descuento_monto"),
-        J.json_number_or_null("impuesto").alias("impuesto_monto"), "total", "total_pagado", "saldo",
+    return b.selectExpr(
+        KEY, "numero AS ncf", "cliente_id AS cliente_api_id", "vendedor_id AS vendedor_api_id", "fecha",
+        "fecha_vencimiento", "estado", "subtotal", "subtotal_con_descuento",
+        _as(J.json_number_or_null("descuento"), "descuento_monto"),
+        _as(J.json_number_or_null("impuesto"), "impuesto_monto"), "total", "total_pagado", "saldo",
         "metodo_pago", "tipo_pago", "tipo_ingreso", "bodega_id", "centro_costo_id", "lista_precio_id",
         "termino_pago_id", "plantilla_numeracion_id", "observaciones",
-        J.json_array_length_or_zero("items").alias("num_items"), _sync())
+        _as(J.json_array_length_or_zero("items"), "num_items"), SYNC)
 
 
 def usuarios(b: DataFrame) -> DataFrame:
-    return b.select(
-        _key(), C.trim_spaces("nombre").alias("nombre"), C.trim_spaces("apellido").alias("apellido"),
-        C.full_name("nombre", "apellido").alias("nombre_completo"), F.col("correo").alias("email"),
-        "nombre_usuario", C.object_name_or_json("rol").alias("rol"), "cargo",
-        C.digits_only(C.trim_spaces("telefono")).alias("telefono"),
-        C.trimmed_or_null("codigo_telefono").alias("codigo_telefono"), "idioma", "estado", _sync())
+    return b.selectExpr(
+        KEY, _as(C.trim_spaces("nombre"), "nombre"), _as(C.trim_spaces("apellido"), "apellido"),
+        _as(C.full_name("nombre", "apellido"), "nombre_completo"), "correo AS email", "nombre_usuario",
+        _as(C.object_name_or_json("rol"), "rol"), "cargo", _as(C.digits_only(C.trim_spaces("telefono")), "telefono"),
+        _as(C.trimmed_or_null("codigo_telefono"), "codigo_telefono"), "idioma", "estado", SYNC)
 
 
 def cotizaciones(b: DataFrame) -> DataFrame:
-    cur = C.json_field("moneda", "code", "symbol", "exchangeRate")
-    return b.select(
-        _key(), "numero", F.col("cliente_id").alias("cliente_api_id"), F.col("vendedor_id").alias("vendedor_api_id"),
-        "fecha", "fecha_vencimiento", "estado", cur["code"].alias("moneda_codigo"),
-        cur["symbol"].alias("moneda_simbolo"),
-        F.coalesce(J.text_numeric(cur["exchangeRate"]), F.lit(1).cast(J.DECIMAL)).alias("tasa_cambio"),
+    cur = ("code", "symbol", "exchangeRate")
+    return b.selectExpr(
+        KEY, "numero", "cliente_id AS cliente_api_id", "vendedor_id AS vendedor_api_id", "fecha",
+        "fecha_vencimiento", "estado", _as(C.json_field("moneda", "code", cur), "moneda_codigo"),
+        _as(C.json_field("moneda", "symbol", cur), "moneda_simbolo"),
+        _as(f"coalesce({J.text_numeric(C.json_field('moneda', 'exchangeRate', cur))}, CAST(1 AS {J.DECIMAL}))",
+            "tasa_cambio"),
         "total", "bodega_id", "centro_costo_id", "lista_precio_id", "plantilla_numeracion_id", "observaciones",
-        J.json_array_length_or_zero("items").alias("num_items"), _sync())
+        _as(J.json_array_length_or_zero("items"), "num_items"), SYNC)
 
 
 def pagos(b: DataFrame) -> DataFrame:
-    return b.select(
-        _key(), "numero", "tipo", "fecha", "monto", "estado", "metodo_pago",
-        F.col("cliente_id").alias("contacto_api_id"), "cuenta_bancaria_id", "centro_costo_id",
-        "plantilla_numeracion_id", "observaciones", _sync())
+    return b.selectExpr(
+        KEY, "numero", "tipo", "fecha", "monto", "estado", "metodo_pago", "cliente_id AS contacto_api_id",
+        "cuenta_bancaria_id", "centro_costo_id", "plantilla_numeracion_id", "observaciones", SYNC)
 
 
 def facturas_compra(b: DataFrame) -> DataFrame:
-    return b.select(
-        _key(), F.col("proveedor_id").alias("proveedor_api_id"), "fecha", "fecha_vencimiento", "estado", "total",
-        "total_pagado", "saldo", "bodega_id", "centro_costo_id", "sujeta_proporcionalidad", "observaciones",
-        J.json_array_length_or_zero("compras").alias("num_items"), _sync())
+    return b.selectExpr(
+        KEY, "proveedor_id AS proveedor_api_id", "fecha", "fecha_vencimiento", "estado", "total", "total_pagado",
+        "saldo", "bodega_id", "centro_costo_id", "sujeta_proporcionalidad", "observaciones",
+        _as(J.json_array_length_or_zero("compras"), "num_items"), SYNC)
 
 
 def ordenes_compra(b: DataFrame) -> DataFrame:
-    return b.select(
-        _key(), F.col("proveedor_id").alias("proveedor_api_id"), "fecha", "fecha_entrega", "estado", "subtotal",
-        "total", "bodega_id", "centro_costo_id", "observaciones",
-        J.json_array_length_or_zero("compras").alias("num_items"), _sync())
+    return b.selectExpr(
+        KEY, "proveedor_id AS proveedor_api_id", "fecha", "fecha_entrega", "estado", "subtotal", "total",
+        "bodega_id", "centro_costo_id", "observaciones", _as(J.json_array_length_or_zero("compras"), "num_items"),
+        SYNC)
 
 
 def notas_credito(b: DataFrame) -> DataFrame:
-    return b.select(
-        _key(), F.col("cliente_id").alias("cliente_api_id"), "fecha", "estado", "subtotal",
-        J.json_number_or_null("descuento").alias("descuento_monto"),
-        J.json_number_or_null("impuesto").alias("impuesto_monto"), "total", "total_aplicado", "bodega_id",
-        "centro_costo_id", "observaciones", _sync())
+    return b.selectExpr(
+        KEY, "cliente_id AS cliente_api_id", "fecha", "estado", "subtotal",
+        _as(J.json_number_or_null("descuento"), "descuento_monto"),
+        _as(J.json_number_or_null("impuesto"), "impuesto_monto"), "total", "total_aplicado", "bodega_id",
+        "centro_costo_id", "observaciones", SYNC)
 
 
 def notas_debito(b: DataFrame) -> DataFrame:
-    return b.select(
-        _key(), F.col("cliente_id").alias("cliente_api_id"), "fecha", "tipo", F.col("estado_emision").alias("estado"),
-        "total", "saldo", "total_aplicado", "bodega_id", "centro_costo_id", "observaciones", _sync())
+    return b.selectExpr(
+        KEY, "cliente_id AS cliente_api_id", "fecha", "tipo", "estado_emision AS estado", "total", "saldo",
+        "total_aplicado", "bodega_id", "centro_costo_id", "observaciones", SYNC)
 
 
 def categorias_productos(b: DataFrame) -> DataFrame:
-    return b.select(_key(), C.trim_spaces("nombre").alias("nombre"), "descripcion", "estado", _sync())
+    return b.selectExpr(KEY, _as(C.trim_spaces("nombre"), "nombre"), "descripcion", "estado", SYNC)
 
 
 def bodegas(b: DataFrame) -> DataFrame:
-    return b.select(_key(), C.trim_spaces("nombre").alias("nombre"), "es_principal", "centro_costo_id", "estado", _sync())
+    return b.selectExpr(KEY, _as(C.trim_spaces("nombre"), "nombre"), "es_principal", "centro_costo_id", "estado",
+                        SYNC)
 
 
 def centros_costo(b: DataFrame) -> DataFrame:
-    return b.select(_key(), "codigo", C.trim_spaces("nombre").alias("nombre"), "descripcion", "estado", _sync())
+    return b.selectExpr(KEY, "codigo", _as(C.trim_spaces("nombre"), "nombre"), "descripcion", "estado", SYNC)
 
 
 def impuestos(b: DataFrame) -> DataFrame:
-    return b.select(_key(), C.trim_spaces("nombre").alias("nombre"), "porcentaje", "tipo", "estado", _sync())
+    return b.selectExpr(KEY, _as(C.trim_spaces("nombre"), "nombre"), "porcentaje", "tipo", "estado", SYNC)
 
 
 def terminos_pago(b: DataFrame) -> DataFrame:
-    return b.select(_key(), C.trim_spaces("nombre").alias("nombre"), "dias", "estado", _sync())
+    return b.selectExpr(KEY, _as(C.trim_spaces("nombre"), "nombre"), "dias", "estado", SYNC)
 
 
 def retenciones(b: DataFrame) -> DataFrame:
-    return b.select(_key(), C.trim_spaces("nombre").alias("nombre"), "porcentaje", "tipo", "tipo_retencion_606",
-                    "calculado_por", "descripcion", "estado", _sync())
+    return b.selectExpr(KEY, _as(C.trim_spaces("nombre"), "nombre"), "porcentaje", "tipo", "tipo_retencion_606",
+                        "calculado_por", "descripcion", "estado", SYNC)
 
 
 def cuentas_bancarias(b: DataFrame) -> DataFrame:
-    return b.select(_key(), C.trim_spaces("nombre").alias("nombre"), "numero", "tipo", "descripcion",
-                    "saldo_inicial", "fecha_saldo_inicial", "estado", _sync())
+    return b.selectExpr(KEY, _as(C.trim_spaces("nombre"), "nombre"), "numero", "tipo", "descripcion",
+                        "saldo_inicial", "fecha_saldo_inicial", "estado", SYNC)
 
 
 # Silver header tables in build order, each with its bronze source table.

@@ -21,8 +21,27 @@ ARRIVAL_ORDER = ("received_at", "batch_id", "position")
 CORRUPT = "_corrupt"
 
 
+_FEED = ("batch_id bigint, run_id bigint, page_no int, position int, received_at timestamp, record string")
+
+# Layout of the landed tables.  Reading with a known schema skips footer
+# sampling at planning time; any other table is read with its own schema.
+LANDING_SCHEMAS = {
+    "sync_runs": "run_id bigint, endpoint string, mode string, started_at timestamp, finished_at timestamp, "
+                 "status string, source_total bigint",
+    "catalog_pages": "batch_id bigint, run_id bigint, endpoint string, page_no int, received_at timestamp, "
+                     "body string",
+    "feed_documents": "batch_id bigint, run_id bigint, endpoint string, page_no int, position int, "
+                      "received_at timestamp, record string",
+    **{f: _FEED for f in ("feed_contacts", "feed_products", "feed_invoices", "feed_estimates", "feed_bills",
+                          "feed_payments")},
+}
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    reader = spark.read
+    if name in LANDING_SCHEMAS:
+        reader = reader.schema(LANDING_SCHEMAS[name])
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -84,31 +103,26 @@ def parse_records(df: DataFrame, schema: T.StructType, record_col: str = "record
 
 
 def field_value(spec_schema: T.StructType, path: str, kind: str, base: str = "_r",
-                record_col: str = "record") -> Column:
-    """Typed value of a JSON path of a parsed record (see ``specs`` for kinds)."""
+                record_col: str = "record") -> str:
+    """SQL for the typed value of a JSON path of a parsed record (kinds as in ``specs``)."""
     top, _, rest = path.partition(".")
-    leaf = F.col(f"{base}.`{top}`")
-    is_variant = isinstance(spec_schema[top].dataType, T.VariantType)
-    if is_variant:
+    leaf = f"{base}.{J.ident(top)}"
+    if isinstance(spec_schema[top].dataType, T.VariantType):
         v = J.variant_at(leaf, "$." + rest) if rest else leaf
-        if kind == "text":
-            return J.variant_text(v)
-        if kind == "numeric":
-            return J.variant_numeric(v)
-        if kind == "boolean":
-            return J.variant_boolean(v)
+        typed = {"text": J.variant_text, "numeric": J.variant_numeric, "boolean": J.variant_boolean,
+                 "json": J.variant_json}
+        if kind in typed:
+            return typed[kind](v)
         if kind == "date":
             return J.text_date(J.variant_text(v))
         if kind == "timestamp":
             return J.text_timestamp(J.variant_text(v))
-        if kind == "json":
-            return J.variant_json(v)
         raise ValueError(kind)
     if kind == "text":
         return leaf
     if kind == "json":
-        probe = T.StructType([T.StructField(top, T.VariantType())])
-        return J.json_text(leaf, J.variant_kind(F.from_json(F.col(record_col), probe)[top]))
+        probe = J.lit(f"{J.ident(top)} variant")
+        return J.json_text(leaf, J.variant_kind(f"from_json({record_col}, {probe}).{J.ident(top)}"))
     if kind == "date":
         return J.text_date(leaf)
     if kind == "timestamp":
@@ -116,15 +130,15 @@ def field_value(spec_schema: T.StructType, path: str, kind: str, base: str = "_r
     raise ValueError(f"{kind} needs a variant leaf")
 
 
-def key_value(spec: EntitySpec, schema: T.StructType) -> Column:
-    """Record key as text: ``id`` (``code`` for currencies), ``'1'`` for the singleton."""
+def key_value(spec: EntitySpec, schema: T.StructType) -> str:
+    """SQL for the record key as text: ``id`` (``code`` for currencies), ``'1'`` for the singleton."""
     if spec.singleton:
-        return F.lit("1")
+        return "'1'"
     return field_value(schema, spec.key_path, "text")
 
 
-def typed_columns(spec: EntitySpec, schema: T.StructType) -> list[Column]:
-    return [field_value(schema, c.path, c.kind).alias(c.name) for c in spec.columns]
+def typed_columns(spec: EntitySpec, schema: T.StructType) -> list[str]:
+    return [f"{field_value(schema, c.path, c.kind)} AS {J.ident(c.name)}" for c in spec.columns]
 
 
 # ------------------------------------------------------------------ runs
@@ -178,7 +192,7 @@ def valid_records(spark: SparkSession, folder: str, spec: EntitySpec,
     rows = rows.join(scoped_runs(runs, scope), "run_id", "left_semi")
     schema = record_schema(spec, extra_paths)
     parsed = parse_records(rows, schema).where("parsable")
-    keyed = parsed.withColumn("id", key_value(spec, schema)).where(F.col("id").isNotNull())
+    keyed = parsed.withColumn("id", F.expr(key_value(spec, schema))).where(F.col("id").isNotNull())
     return keyed, schema
 
 

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerloom.functions import json_values as J
 from ledgerloom.plans.specs import CATALOGS, EntitySpec
 from ledgerloom.sources import landing as L
 
@@ -27,8 +26,8 @@ def _shape(body: Column) -> tuple[Column, Column, Column, Column, Column]:
     starts = F.substring(F.ltrim(body), 1, 1)
     is_array = v.isNotNull() & (starts == "[")
     is_object = v.isNotNull() & (starts == "{")
-    has_data = is_object & J.variant_at(v, "$.data").isNotNull()
-    has_results = is_object & J.variant_at(v, "$.results").isNotNull()
+    has_data = is_object & F.try_variant_get(v, "$.data", "variant").isNotNull()
+    has_results = is_object & F.try_variant_get(v, "$.results", "variant").isNotNull()
     return v, is_array, is_object, has_data, has_results
 
 
