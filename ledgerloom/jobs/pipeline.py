@@ -230,14 +230,13 @@ def _created_date(spec: EntitySpec, schema: T.StructType) -> Column:
 
 def sync_cursor(runs: DataFrame, now: dt.datetime) -> dt.date:
     """Day an incremental sync loads from: the last finished incremental run,
-    else the last full run, else eight hours before ``now`` (UTC date)."""
+    else the last full run, else eight hours before ``now``; cut to its UTC
+    date (the last incremental run wins even when a full run is newer)."""
     ok = runs.where((F.col("status") == "ok") & (F.col("finished_at") < F.lit(now)))
-    row = ok.agg(F.max(F.when(F.col("mode") == "incremental", F.col("finished_at"))).alias("inc"),
-                 F.max(F.when(F.col("mode") == "full", F.col("finished_at"))).alias("full")).first()
-    cursor = row["inc"] or row["full"] or (now - dt.timedelta(hours=8))
-    if cursor.tzinfo is not None:
-        cursor = cursor.astimezone(dt.timezone.utc)
-    return cursor.date()
+    last = ok.agg(F.max(F.when(F.col("mode") == "incremental", F.col("finished_at"))).alias("inc"),
+                  F.max(F.when(F.col("mode") == "full", F.col("finished_at"))).alias("full"))
+    fallback = F.lit(now) - F.expr("INTERVAL 8 HOURS")
+    return last.select(F.to_date(F.coalesce("inc", "full", fallback)).alias("d")).first()["d"]
 
 
 def incremental_slice(spark: SparkSession, folder: str,
