@@ -57,13 +57,10 @@ def unparsable_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_bronze(spark: SparkSession, folder: str, out: str,
                 specs: tuple[EntitySpec, ...] = ALL_SPECS) -> dict[str, DataFrame]:
-    """Writes every bronze table to ``out/<table>`` and returns them read back.
-    An entity with nothing landed gets a typed empty table."""
+    """Writes every bronze table to ``out/<table>`` (concurrently) and returns
+    them read back."""
     lake = Lake(spark, folder)
-    written = {}
-    for spec in specs:
-        written[spec.table] = W.publish(lake.bronze(spec.table), f"{out}/{spec.table}")
-    return written
+    return W.publish_all({spec.table: lake.bronze(spec.table) for spec in specs}, out)
 
 
 def bronze_full_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,7 +69,8 @@ def bronze_full_load(spark: SparkSession, folder: str) -> DataFrame:
     L.configure(spark)
     out = W.new_run_folder(spark, "bronze")
     written = load_bronze(spark, folder, out)
-    stored = _report(spark, [(s.endpoint, _count(written[s.table])) for s in ALL_SPECS], "endpoint string, rows bigint")
+    counts = W.row_counts(written)
+    stored = _report(spark, [(s.endpoint, counts[s.table]) for s in ALL_SPECS], "endpoint string, rows bigint")
     endpoints = L.sync_runs(spark, folder).select("endpoint").distinct()
     return (endpoints.join(stored, "endpoint", "left").join(unparsable_counts(spark, folder), "endpoint", "left")
             .select("endpoint", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
@@ -82,7 +80,16 @@ def bronze_full_load(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------------ silver
 
 def _publish_all(frames: dict[str, DataFrame], out: str) -> dict[str, DataFrame]:
-    return {name: W.publish(df, f"{out}/{name}") for name, df in frames.items()}
+    return W.publish_all(frames, out)
+
+
+def _bronze_lake(spark: SparkSession, folder: str, out: str, tables) -> Lake:
+    """A lake whose bronze tables are written once and read back, so every
+    silver table built from them reuses one parse of the landed records."""
+    from ledgerloom.plans.specs import BY_TABLE
+
+    written = load_bronze(spark, folder, f"{out}/bronze", tuple(BY_TABLE[t] for t in sorted(set(tables))))
+    return Lake(spark, folder, bronze=written)
 
 
 def _with_total(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
@@ -112,10 +119,7 @@ def build_headers(lake: Lake, out: str) -> dict[str, DataFrame]:
 
 def build_children(lake: Lake, out: str) -> dict[str, DataFrame]:
     """Writes the 11 child tables, with their tax text kept aside for the tax step."""
-    lines = {}
-    for c in SC.CHILDREN:
-        lines[c.table] = W.publish(lake.lines(c.table), f"{out}/lines/{c.table}")
-    return lines
+    return W.publish_all({c.table: lake.lines(c.table) for c in SC.CHILDREN}, f"{out}/lines")
 
 
 def build_taxes(lines: dict[str, DataFrame], out: str) -> dict[str, DataFrame]:
@@ -124,44 +128,48 @@ def build_taxes(lines: dict[str, DataFrame], out: str) -> dict[str, DataFrame]:
 
 def silver_header_build(spark: SparkSession, folder: str) -> DataFrame:
     """Builds the 17 silver header and catalog tables and reports their rows."""
-    lake = Lake(spark, folder)
     out = W.new_run_folder(spark, "silver-headers")
+    lake = _bronze_lake(spark, folder, out, HEADER_TABLES)
     built = build_headers(lake, out)
     verify_keys(built, HEADER_TABLES)
-    return _report(spark, [(t, _count(built[t])) for t in HEADER_TABLES], REPORT_COUNT)
+    counts = W.row_counts(built)
+    return _report(spark, [(t, counts[t]) for t in HEADER_TABLES], REPORT_COUNT)
 
 
 def silver_child_build(spark: SparkSession, folder: str) -> DataFrame:
     """Builds the 11 child tables from bronze arrays, checks keys and parents."""
-    lake = Lake(spark, folder)
     out = W.new_run_folder(spark, "silver-children")
+    lake = _bronze_lake(spark, folder, out, [c.header for c in SC.CHILDREN])
     lines = build_children(lake, out)
     children = {t: df.drop(SC.TAX_TEXT) if SC.TAX_TEXT in df.columns else df for t, df in lines.items()}
     headers = {c.header: lake.silver(c.header) for c in SC.CHILDREN}
     verify_keys(children, CHILD_TABLES)
     verify_links({**children, **headers}, CHILD_TABLES)
-    return _with_total(spark, [(t, _count(children[t])) for t in CHILD_TABLES])
+    counts = W.row_counts(children)
+    return _with_total(spark, [(t, counts[t]) for t in CHILD_TABLES])
 
 
 def silver_tax_build(spark: SparkSession, folder: str) -> DataFrame:
     """Builds the 5 tax tables from the line tables and checks their keys."""
-    lake = Lake(spark, folder)
     out = W.new_run_folder(spark, "silver-taxes")
-    lines = {t.lines: lake.lines(t.lines) for t in SC.TAXES}
+    lake = _bronze_lake(spark, folder, out, [SC.CHILD_BY_TABLE[t.lines].header for t in SC.TAXES])
+    lines = W.publish_all({t.lines: lake.lines(t.lines) for t in SC.TAXES}, f"{out}/lines")
     taxes = build_taxes(lines, out)
     verify_keys(taxes, TAX_TABLES)
     verify_links({**taxes, **{k: v.drop(SC.TAX_TEXT) for k, v in lines.items()}}, TAX_TABLES)
-    return _with_total(spark, [(t, _count(taxes[t])) for t in TAX_TABLES])
+    counts = W.row_counts(taxes)
+    return _with_total(spark, [(t, counts[t]) for t in TAX_TABLES])
 
 
 def silver_fk_repair(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls orphan references in silver tables, rewrites them, reports per relation."""
-    lake = Lake(spark, folder)
-    tables = lake.silver_tables(sorted({r.child for r in I.REFERENCES} | {r.parent for r in I.REFERENCES}))
-    repaired, report = I.nullify_orphans(spark, tables)
     out = W.new_run_folder(spark, "silver-repaired")
+    names = sorted({r.child for r in I.REFERENCES} | {r.parent for r in I.REFERENCES})
+    lake = _bronze_lake(spark, folder, out, names)
+    tables = lake.silver_tables(names)
+    repaired, report = I.nullify_orphans(spark, tables)
     changed = sorted({r.child for r in I.REFERENCES})
-    _publish_all({t: repaired[t] for t in changed}, out)
+    _publish_all({t: repaired[t] for t in changed}, f"{out}/silver")
     return report
 
 
@@ -177,13 +185,15 @@ def build_silver(spark: SparkSession, lake: Lake, out: str) -> dict[str, DataFra
 
 def silver_full_build(spark: SparkSession, folder: str) -> DataFrame:
     """Whole silver dataflow with a census of the 33 tables and their JSON columns left."""
-    lake = Lake(spark, folder)
-    built = build_silver(spark, lake, W.new_run_folder(spark, "silver"))
+    out = W.new_run_folder(spark, "silver")
+    lake = _bronze_lake(spark, folder, out, HEADER_TABLES)
+    built = build_silver(spark, lake, out)
+    counts = W.row_counts(built)
     rows = []
     for t in SILVER_TABLES:
         df = built[t]
         json_cols = sum(1 for f in df.schema.fields if isinstance(f.dataType, T.VariantType) or f.name == SC.TAX_TEXT)
-        rows.append((t, _count(df), json_cols))
+        rows.append((t, counts[t], json_cols))
     return _report(spark, rows, "table_name string, rows bigint, json_columns int")
 
 
@@ -194,8 +204,9 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     bronze = load_bronze(spark, folder, f"{out}/bronze")
     lake = Lake(spark, folder, bronze=bronze)
     silver = build_silver(spark, lake, out)
-    rows = [("bronze", s.endpoint, _count(bronze[s.table])) for s in ALL_SPECS]
-    rows += [("silver", t, _count(silver[t])) for t in SILVER_TABLES]
+    b_counts, s_counts = W.row_counts(bronze), W.row_counts(silver)
+    rows = [("bronze", s.endpoint, b_counts[s.table]) for s in ALL_SPECS]
+    rows += [("silver", t, s_counts[t]) for t in SILVER_TABLES]
     return _report(spark, rows, "layer string, table_name string, rows bigint")
 
 

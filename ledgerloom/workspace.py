@@ -8,6 +8,8 @@ run takes a fresh sub-folder so a table being read is never overwritten.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,3 +38,27 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint into the shared checkpoint folder (survives lost executors)."""
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def run_concurrently(tasks: Iterable[tuple[str, Callable[[], object]]], workers: int = 8) -> dict[str, object]:
+    """Runs independent Spark actions from a small pool of driver threads.
+
+    Each action is its own Spark job; submitting them together lets the
+    scheduler fill the cluster with tasks of several small tables at once
+    instead of running their stages one after another."""
+    tasks = list(tasks)
+    if not tasks:
+        return {}
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks}
+        return {name: f.result() for name, f in futures.items()}
+
+
+def publish_all(frames: dict[str, DataFrame], out: str) -> dict[str, DataFrame]:
+    """Publishes several tables, each to ``out/<name>``, concurrently."""
+    return run_concurrently((name, lambda df=df, name=name: publish(df, f"{out}/{name}"))
+                            for name, df in frames.items())
+
+
+def row_counts(frames: dict[str, DataFrame]) -> dict[str, int]:
+    return run_concurrently((name, df.count) for name, df in frames.items())
