@@ -18,10 +18,19 @@ def _needed(relations=I.REFERENCES) -> list[str]:
     return sorted({r.child for r in relations} | {r.parent for r in relations})
 
 
+def reference_columns(relations=I.REFERENCES) -> dict[str, list[str]]:
+    """Columns of each table that the declared references read."""
+    cols: dict[str, list[str]] = {}
+    for r in relations:
+        cols.setdefault(r.child, []).append(r.column)
+        cols.setdefault(r.parent, []).append(r.parent_column)
+    return cols
+
+
 def orphan_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per declared reference whose non-NULL key has no parent row."""
     lake = Lake(spark, folder)
-    return I.orphan_audit(spark, lake.silver_tables(_needed()))
+    return I.orphan_audit(spark, lake.narrow(reference_columns()))
 
 
 def silver_keys() -> dict[str, list[str]]:
@@ -37,7 +46,7 @@ def silver_keys() -> dict[str, list[str]]:
 def primary_key_violations(spark: SparkSession, folder: str) -> DataFrame:
     """NULL or duplicated keys in every silver table (empty on a correct build)."""
     lake = Lake(spark, folder)
-    return I.primary_key_violations(lake.silver_tables(), silver_keys())
+    return I.primary_key_violations(lake.narrow(silver_keys()), silver_keys())
 
 
 def structural_links() -> list[I.Link]:
@@ -55,7 +64,12 @@ def foreign_key_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Each orphan key value per reference, child-to-header and tax-to-line link."""
     lake = Lake(spark, folder)
     links = [I.Link(r.label, r.child, (r.column,), r.parent, (r.parent_column,)) for r in I.REFERENCES]
-    return I.foreign_key_violations(lake.silver_tables(), links + structural_links())
+    links += structural_links()
+    cols: dict[str, list[str]] = {}
+    for ln in links:
+        cols.setdefault(ln.child, []).extend(ln.child_cols)
+        cols.setdefault(ln.parent, []).extend(ln.parent_cols)
+    return I.foreign_key_violations(lake.narrow(cols), links)
 
 
 def cascade_delete(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,7 +145,9 @@ def business_kpis(spark: SparkSession, folder: str) -> DataFrame:
 
 def data_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
     lake = Lake(spark, folder)
-    return R.data_quality_summary(spark, lake.silver_tables(_needed()), lake.bronze("contactos"))
+    cols = reference_columns()
+    cols["contactos"] = cols["contactos"] + ["rnc", "telefono"]
+    return R.data_quality_summary(spark, lake.narrow(cols), lake.bronze("contactos"))
 
 
 def invoice_line_consistency(spark: SparkSession, folder: str) -> DataFrame:

@@ -182,21 +182,37 @@ class Link:
 
 def foreign_key_violations(tables: dict[str, DataFrame], links: list[Link]) -> DataFrame:
     """``(relation, key_text, rows)``: each distinct orphan key value per link.
-    A child key with any NULL part passes.  Child keys are counted before the
-    anti-join, so the join sees distinct keys only."""
-    parts = []
+
+    A child key with any NULL part passes.  All links of one child table are
+    stacked into one ``(relation, parent, key)`` column set and counted in a
+    single partially aggregated pass; every parent key set is reduced to
+    distinct keys once; one anti-join then finds the orphans of all links."""
+    def sig(ln: Link) -> str:
+        return f"{ln.parent}:{','.join(ln.parent_cols)}"
+
+    def all_set(cols) -> Column:
+        ok = F.lit(True)
+        for c in cols:
+            ok = ok & F.col(c).isNotNull()
+        return ok
+
+    by_child: dict[str, list[Link]] = defaultdict(list)
     for ln in links:
-        cols = [f"_k{i}" for i in range(len(ln.child_cols))]
-        child = tables[ln.child].select(*[F.col(c).cast("string").alias(k) for c, k in zip(ln.child_cols, cols)])
-        nonnull = F.lit(True)
-        for k in cols:
-            nonnull = nonnull & F.col(k).isNotNull()
-        counted = child.where(nonnull).groupBy(*cols).agg(F.count(F.lit(1)).alias("rows"))
-        parent = tables[ln.parent].select(*[F.col(c).cast("string").alias(k)
-                                            for c, k in zip(ln.parent_cols, cols)]).distinct()
-        orphan = counted.join(parent, cols, "left_anti")
-        parts.append(orphan.select(F.lit(ln.label).alias("relation"), key_text(cols).alias("key_text"), "rows"))
-    return union_all(parts)
+        by_child[ln.child].append(ln)
+    counted = []
+    for child, lns in by_child.items():
+        stacked = tables[child].select(F.inline(F.array(*[
+            F.struct(F.lit(ln.label).alias("relation"), F.lit(sig(ln)).alias("parent_sig"),
+                     F.when(all_set(ln.child_cols), key_text(list(ln.child_cols))).alias("key_text"))
+            for ln in lns])))
+        counted.append(stacked.where(F.col("key_text").isNotNull())
+                       .groupBy("relation", "parent_sig", "key_text").agg(F.count(F.lit(1)).alias("rows")))
+    parents = {sig(ln): ln for ln in links}
+    keys = union_all([tables[ln.parent].select(F.lit(s).alias("parent_sig"),
+                                               key_text(list(ln.parent_cols)).alias("key_text"))
+                      for s, ln in parents.items()]).distinct()
+    return (union_all(counted).join(keys, ["parent_sig", "key_text"], "left_anti")
+            .select("relation", "key_text", "rows"))
 
 
 def delete_with_children(tables: dict[str, DataFrame], header: str, deleted: Column,

@@ -70,3 +70,16 @@ class Lake:
 
     def silver_tables(self, names=SILVER_TABLES) -> dict[str, DataFrame]:
         return {n: self.silver(n) for n in names}
+
+    def narrow(self, columns: dict[str, list[str]]) -> dict[str, DataFrame]:
+        """Only the named columns of several silver tables, each computed once
+        and checkpointed to the shared checkpoint folder (concurrently).
+
+        Checks that touch many tables but few columns (keys and references)
+        then plan and run over small, lineage-free inputs instead of re-deriving
+        every table from the landed JSON inside one very large plan."""
+        from ledgerloom import workspace as W
+
+        return W.run_concurrently(
+            (t, lambda t=t, cols=tuple(dict.fromkeys(cols)): W.cut_lineage(self.silver(t).select(*cols)))
+            for t, cols in columns.items())

@@ -64,6 +64,7 @@ def configure(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.json.enablePartialResults", "true")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
 
 
 # ------------------------------------------------------------------ parsing
