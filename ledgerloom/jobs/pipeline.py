@@ -378,10 +378,14 @@ def bronze_incremental_load(spark: SparkSession, folder: str, day: dt.date = dt.
                                    "upserted bigint, rows_after bigint")
 
 
-def silver_incremental_refresh(spark: SparkSession, folder: str, day: dt.date = dt.date(2026, 6, 15)) -> DataFrame:
-    """Refreshes sales invoices, their lines and line taxes for the keys that
-    changed on ``day`` only: other rows are kept as they were."""
-    L.configure(spark)
+REFRESHED = {"facturas_venta": "api_id", "facturas_venta_items": "factura_api_id",
+             "facturas_venta_items_impuestos": "factura_api_id"}
+
+
+def refreshed_invoices(spark: SparkSession, folder: str, day: dt.date) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Sales invoices, lines and line taxes as stored before ``day`` with the
+    keys that changed on ``day`` replaced by their newest state (lines that
+    disappeared go with them).  Returns the tables and the changed keys."""
     start = F.lit(dt.datetime.combine(day, dt.time()))
     end = F.lit(dt.datetime.combine(day + dt.timedelta(days=1), dt.time()))
     spec = BY_ENDPOINT["/invoices"]
@@ -390,16 +394,24 @@ def silver_incremental_refresh(spark: SparkSession, folder: str, day: dt.date =
     changed, _ = L.valid_records(spark, folder, spec, L.RowScope(
         run_filter=(F.col("started_at") >= start) & (F.col("started_at") < end)))
     keys = changed.select("id").distinct()
-    new_bronze = upto.bronze("facturas_venta").join(keys, "id", "left_semi")
-    fresh = Lake(spark, folder, bronze={"facturas_venta": new_bronze})
-    names = {"facturas_venta": "api_id", "facturas_venta_items": "factura_api_id",
-             "facturas_venta_items_impuestos": "factura_api_id"}
-    out = W.new_run_folder(spark, "invoices-refresh")
+    fresh = Lake(spark, folder, bronze={"facturas_venta": upto.bronze("facturas_venta").join(keys, "id", "left_semi")})
     k = keys.select(F.col("id").alias("_k"))
-    refreshed = {}
-    for table, key in names.items():
+    tables = {}
+    for table, key in REFRESHED.items():
         kept = before.silver(table).join(k, F.col(key) == F.col("_k"), "left_anti")
-        refreshed[table] = W.publish(kept.unionByName(fresh.silver(table)), f"{out}/{table}")
+        tables[table] = kept.unionByName(fresh.silver(table))
+    return tables, keys
+
+
+def silver_incremental_refresh(spark: SparkSession, folder: str, day: dt.date = dt.date(2026, 6, 15)) -> DataFrame:
+    """Refreshes sales invoices, their lines and line taxes for the keys that
+    changed on ``day`` only (other rows are kept as they were) and publishes
+    the three tables together, in one run folder."""
+    L.configure(spark)
+    tables, keys = refreshed_invoices(spark, folder, day)
+    out = W.new_run_folder(spark, "invoices-refresh")
+    refreshed = W.publish_all(tables, out)
     n_keys = _count(keys)
-    return _report(spark, [(t, _count(df), n_keys) for t, df in refreshed.items()],
+    counts = W.row_counts(refreshed)
+    return _report(spark, [(t, counts[t], n_keys) for t in REFRESHED],
                    "table_name string, rows bigint, changed_keys bigint")
