@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.plans import bronze as B
 from ledgerloom.plans.lake import Lake
-from ledgerloom.plans.specs import BY_TABLE
+from ledgerloom.plans.specs import BY_ENDPOINT, Column, EntitySpec
 from ledgerloom.sources import landing as L
 from ledgerloom.sources import pages as P
 
@@ -36,32 +36,40 @@ bronze_notas_debito = _bronze("notas_debito")
 bronze_ordenes_compra = _bronze("ordenes_compra")
 
 
-# Endpoints without a silver layer, shown in one shape: which path feeds each column.
+# Endpoints without a silver layer, shown in one shape: the JSON path of each column.
 OTHER_DOCUMENTS = {
-    "remisiones": {"fecha": "fecha", "cliente_id": "cliente_id", "total": "total", "estado": "estado",
-                   "detalle": "items"},
-    "ajustes_inventario": {"fecha": "fecha", "cliente_id": None, "total": "total_costo", "estado": None,
-                           "detalle": "items"},
-    "pagos_recurrentes": {"fecha": "fecha_inicio", "cliente_id": "cliente_id", "total": "monto", "estado": None,
-                          "detalle": "repetir_cada"},
-    "comprobantes_contables": {"fecha": "fecha", "cliente_id": "cliente_id", "total": "total", "estado": "estado",
-                               "detalle": "asientos"},
+    "/remissions": {"fecha": "date", "cliente_id": "client.id", "total": "total", "detalle": "items"},
+    "/inventory-adjustments": {"fecha": "date", "cliente_id": None, "total": "totalCostOnlyAdjustment",
+                               "detalle": "items"},
+    "/recurring-payments": {"fecha": "startDate", "cliente_id": "client.id", "total": "amount",
+                            "detalle": "repeatEvery"},
+    "/journals": {"fecha": "date", "cliente_id": "client.id", "total": "total", "detalle": "entries"},
 }
 
 
+def other_document_spec(endpoint: str) -> EntitySpec:
+    paths = OTHER_DOCUMENTS[endpoint]
+    cols = [Column("fecha", paths["fecha"], "date")]
+    if paths["cliente_id"]:
+        cols.append(Column("cliente_id", paths["cliente_id"]))
+    cols += [Column("total", paths["total"], "numeric"), Column("estado", "status"),
+             Column("detalle", paths["detalle"], "json")]
+    return EntitySpec(f"other{endpoint}", endpoint, tuple(cols), feed=BY_ENDPOINT[endpoint].feed)
+
+
 def bronze_other_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Remissions, inventory adjustments, recurring payments and journals in
     one shape: ``endpoint, id, fecha, cliente_id, total, estado, detalle``."""
-    lake = Lake(spark, folder)
-    types = {"fecha": "date", "cliente_id": "string", "total": "decimal(18,6)", "estado": "string",
-             "detalle": "string"}
+    L.configure(spark)
+    runs = L.sync_runs(spark, folder)
     parts = []
-    for table, cols in OTHER_DOCUMENTS.items():
-        b = lake.bronze(table)
-        parts.append(b.select(F.lit(BY_TABLE[table].endpoint).alias("endpoint"), "id",
-                              *[(F.col(src) if src else F.lit(None)).cast(types[name]).alias(name)
-                                for name, src in cols.items()],
-                              "datos_originales", "sincronizado_en"))
+    for endpoint in OTHER_DOCUMENTS:
+        spec = other_document_spec(endpoint)
+        b = B.bronze_table(spark, folder, spec, runs=runs)
+        if "cliente_id" not in b.columns:
+            b = b.withColumn("cliente_id", F.lit(None).cast("string"))
+        parts.append(b.select(F.lit(endpoint).alias("endpoint"), "id", "fecha", "cliente_id", "total", "estado",
+                              "detalle", "datos_originales", "sincronizado_en"))
     return L.union_all(parts)
 
 

@@ -37,11 +37,22 @@ LANDING_SCHEMAS = {
 }
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    reader = spark.read
+    """A landed table; a landing table that was never written reads as empty
+    (with its known schema), so an endpoint with nothing landed yields empty
+    typed tables downstream instead of a failure."""
+    path = f"{folder.rstrip('/')}/{name}.parquet"
     if name in LANDING_SCHEMAS:
-        reader = reader.schema(LANDING_SCHEMAS[name])
-    return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+        if not _exists(spark, path):
+            return spark.createDataFrame([], LANDING_SCHEMAS[name])
+        return spark.read.schema(LANDING_SCHEMAS[name]).parquet(path)
+    return spark.read.parquet(path)
 
 
 def spread(df: DataFrame) -> DataFrame:

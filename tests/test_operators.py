@@ -118,3 +118,19 @@ def test_orphan_count_and_repair(spark):
     again, report2 = I.nullify_orphans(spark, {"child": repaired["child"], "parent": parent}, rel)
     assert [r.repaired for r in report2.collect()] == [0]
     assert I.orphan_audit(spark, {"child": repaired["child"], "parent": parent}, rel).collect()[0].orphans == 0
+
+
+def test_missing_feed_gives_empty_typed_tables(spark, data_dir, tmp_path):
+    import shutil
+
+    from ledgerloom.plans.lake import Lake
+
+    # a landing folder where only the sync log and the contact feed exist
+    src = data_dir + "/sf0.001"
+    for name in ("sync_runs", "feed_contacts"):
+        shutil.copy(f"{src}/{name}.parquet", tmp_path / f"{name}.parquet")
+    lake = Lake(spark, str(tmp_path))
+    assert lake.silver("facturas_venta").count() == 0
+    assert lake.silver("facturas_venta_items_impuestos").count() == 0
+    assert lake.silver("usuarios").count() == 0
+    assert lake.silver("contactos").count() > 0
