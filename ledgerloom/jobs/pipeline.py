@@ -342,40 +342,54 @@ def landing_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 def bronze_incremental_load(spark: SparkSession, folder: str, day: dt.date = dt.date(2026, 6, 15)) -> DataFrame:
     """One day's incremental sync: each run of the day is gated on its
-    reported total, its records are upserted into the bronze table stored
-    before the day, and the cursor advances once every table is written."""
+    reported total against the keys stored before the day, its records are
+    upserted into that bronze table, and the cursor advances once every
+    table is written.  The gate figures of all endpoints come from one query
+    over distinct keys; the merged tables are then written concurrently."""
     L.configure(spark)
     runs = L.sync_runs(spark, folder)
     start = F.lit(dt.datetime.combine(day, dt.time()))
     end = F.lit(dt.datetime.combine(day + dt.timedelta(days=1), dt.time()))
-    out = W.new_run_folder(spark, "incremental")
-    reports = []
+    on_day = (F.col("started_at") >= start) & (F.col("started_at") < end) & (F.col("mode") == "incremental")
+    before = L.RowScope(run_filter=F.col("started_at") < start)
+    stored_parts, batch_parts = [], []
     for spec in INCREMENTAL:
         rows = B.landed_rows(spark, folder, spec)
-        before = L.RowScope(run_filter=F.col("started_at") < start)
-        stored = B.bronze_table(spark, folder, spec, before, rows=rows, runs=runs)
-        day_runs = runs.where((F.col("endpoint") == spec.endpoint) & (F.col("mode") == "incremental")
-                              & (F.col("started_at") >= start) & (F.col("started_at") < end))
-        stored_n = _count(stored)
-        batch_ids = []
-        for run in day_runs.select("run_id", "status", "source_total").collect():
-            skipped = run["source_total"] is not None and run["source_total"] <= stored_n
-            if run["status"] != "ok" or skipped:
-                reports.append((spec.endpoint, run["run_id"], stored_n, skipped, 0, stored_n))
-                continue
-            only = L.RowScope(run_filter=F.col("run_id") == run["run_id"])
-            batch = B.bronze_table(spark, folder, spec, only, rows=rows, runs=runs)
-            batch_ids.append(run["run_id"])
-            n_batch = _count(batch)
-            after = _count(upsert_by_key(stored.select("id"), batch.select("id"), ["id"]))
-            reports.append((spec.endpoint, run["run_id"], stored_n, False, n_batch, after))
-        if batch_ids:
-            scope = L.RowScope(run_filter=F.col("run_id").isin(batch_ids))
-            batch = B.bronze_table(spark, folder, spec, scope, rows=rows, runs=runs)
-            W.publish(upsert_by_key(stored, batch, ["id"]), f"{out}/bronze/{spec.table}")
+        stored, _ = L.valid_records(spark, folder, spec, before, runs=runs, rows=rows)
+        stored_parts.append(stored.select(F.lit(spec.endpoint).alias("endpoint"), "id"))
+        batch, _ = L.valid_records(spark, folder, spec, L.RowScope(run_filter=on_day), runs=runs, rows=rows)
+        batch_parts.append(batch.select(F.lit(spec.endpoint).alias("endpoint"), "run_id", "id"))
+    stored_ids = L.union_all(stored_parts).distinct()
+    batch_ids = L.union_all(batch_parts).distinct()
+    stored_n = stored_ids.groupBy("endpoint").agg(F.count(F.lit(1)).alias("stored_before"))
+    per_run = (batch_ids.join(stored_ids.withColumn("_known", F.lit(True)), ["endpoint", "id"], "left")
+               .groupBy("run_id").agg(F.count(F.lit(1)).alias("ids"), F.count_if(F.col("_known").isNull()).alias("new")))
+    day_runs = runs.where(on_day & F.col("endpoint").isin(*[s.endpoint for s in INCREMENTAL]))
+    gated = (day_runs.join(stored_n, "endpoint", "left").join(per_run, "run_id", "left")
+             .withColumn("stored_before", F.coalesce("stored_before", F.lit(0)).cast("long"))
+             .withColumn("skipped", F.col("source_total").isNotNull() & (F.col("source_total") <= F.col("stored_before")))
+             .withColumn("applied", F.coalesce(F.col("status") == "ok", F.lit(False)) & ~F.col("skipped")))
+    report = gated.select(
+        "endpoint", "run_id", "stored_before", "skipped",
+        F.when(F.col("applied"), F.coalesce("ids", F.lit(0))).otherwise(0).cast("long").alias("upserted"),
+        (F.col("stored_before") + F.when(F.col("applied"), F.coalesce("new", F.lit(0))).otherwise(0))
+        .cast("long").alias("rows_after"))
+    report = W.cut_lineage(report)
+    applied = {r.endpoint: [] for r in report.collect()}
+    for r in gated.where("applied").select("endpoint", "run_id").collect():
+        applied[r.endpoint].append(r.run_id)
+    out = W.new_run_folder(spark, "incremental")
+    merged = {}
+    for spec in INCREMENTAL:
+        if applied.get(spec.endpoint):
+            rows = B.landed_rows(spark, folder, spec)
+            stored = B.bronze_table(spark, folder, spec, before, rows=rows, runs=runs)
+            batch = B.bronze_table(spark, folder, spec, L.RowScope(run_filter=F.col("run_id").isin(applied[spec.endpoint])),
+                                   rows=rows, runs=runs)
+            merged[spec.table] = upsert_by_key(stored, batch, ["id"])
+    W.publish_all(merged, f"{out}/bronze")
     W.publish(spark.createDataFrame([(day,)], "last_incr date"), f"{out}/cursor")
-    return _report(spark, reports, "endpoint string, run_id bigint, stored_before bigint, skipped boolean, "
-                                   "upserted bigint, rows_after bigint")
+    return report
 
 
 REFRESHED = {"facturas_venta": "api_id", "facturas_venta_items": "factura_api_id",
