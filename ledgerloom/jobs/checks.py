@@ -162,6 +162,12 @@ def invoice_payment_reconciliation(spark: SparkSession, folder: str) -> DataFram
                                             lake.silver("facturas_venta_pagos_aplicados"), lake.silver("pagos"))
 
 
+def bill_payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    lake = Lake(spark, folder)
+    return R.bill_payment_reconciliation(lake.silver("facturas_compra"), lake.silver("facturas_compra_pagos_aplicados"),
+                                         lake.silver("pagos"))
+
+
 def receivables_aging(spark: SparkSession, folder: str, as_of: dt.date = dt.date(2026, 6, 30)) -> DataFrame:
     lake = Lake(spark, folder)
     out = R.aging(lake.silver("facturas_venta"), "cliente_api_id", lake.silver("contactos"), as_of, "invoices")

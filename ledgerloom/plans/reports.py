@@ -143,6 +143,21 @@ def invoice_payment_reconciliation(facturas: DataFrame, applied: DataFrame, pago
                     F.coalesce(F.col("unknown_payments"), F.lit(0)).cast("long").alias("unknown_payments"))
 
 
+def bill_payment_reconciliation(bills: DataFrame, applied: DataFrame, pagos: DataFrame) -> DataFrame:
+    """Per purchase bill: paid amount against the payments applied to it, and
+    applied payments that are missing from the payments table."""
+    known = pagos.select(F.col("api_id").alias("_pid")).distinct().withColumn("_known", F.lit(True))
+    a = applied.join(known, F.col("pago_id").cast("string") == F.col("_pid"), "left")
+    per = a.groupBy("factura_compra_api_id").agg(
+        F.count(F.lit(1)).alias("applied_n"), _sum0("monto").alias("applied_amount"),
+        F.count_if(F.col("_known").isNull()).alias("unknown_payments"))
+    j = bills.select("api_id", "total_pagado").join(per, F.col("api_id") == F.col("factura_compra_api_id"), "left")
+    amount = F.coalesce(F.col("applied_amount"), F.lit(0)).cast(SUM)
+    return j.select("api_id", "total_pagado", F.coalesce(F.col("applied_n"), F.lit(0)).cast("long").alias("applied_n"),
+                    amount.alias("applied_amount"), (F.col("total_pagado") - amount).cast(SUM).alias("difference"),
+                    F.coalesce(F.col("unknown_payments"), F.lit(0)).cast("long").alias("unknown_payments"))
+
+
 AGING_BUCKETS = ("corriente", "d1_30", "d31_60", "d61_90", "d90_plus", "no_date")
 
 

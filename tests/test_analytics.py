@@ -181,3 +181,21 @@ def test_incremental_refresh_equals_full_build_up_to_the_day(spark, folder):
     for name, df in tables.items():
         ok, diff = same_bag(rows_of_spark(df), rows_of_spark(full.silver(name).select(*df.columns)))
         assert ok, (name, diff)
+
+
+def test_bill_payment_reconciliation_matches_brute_force(spark, folder):
+    lake = Lake(spark, folder)
+    known = {r.api_id for r in lake.silver("pagos").select("api_id").collect()}
+    applied = defaultdict(list)
+    for r in lake.silver("facturas_compra_pagos_aplicados").collect():
+        applied[r.factura_compra_api_id].append(r)
+    got = {r.api_id: r for r in checks.bill_payment_reconciliation(spark, folder).collect()}
+    bills = lake.silver("facturas_compra").collect()
+    assert set(got) == {b.api_id for b in bills}
+    for b in bills:
+        rows = applied[b.api_id]
+        amount = sum((r.monto for r in rows if r.monto is not None), Decimal(0))
+        g = got[b.api_id]
+        assert (g.applied_n, g.applied_amount) == (len(rows), amount)
+        assert g.difference == (None if b.total_pagado is None else b.total_pagado - amount)
+        assert g.unknown_payments == sum(1 for r in rows if r.pago_id is None or str(r.pago_id) not in known)
