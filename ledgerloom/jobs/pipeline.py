@@ -60,7 +60,9 @@ def load_bronze(spark: SparkSession, folder: str, out: str,
     """Writes every bronze table to ``out/<table>`` (concurrently) and returns
     them read back."""
     lake = Lake(spark, folder)
-    return W.publish_all({spec.table: lake.bronze(spec.table) for spec in specs}, out)
+    _ = lake.runs  # shared by every table, read once before the threads start
+    return W.run_concurrently((spec.table, lambda t=spec.table: W.publish(lake.bronze(t), f"{out}/{t}"))
+                              for spec in specs)
 
 
 def bronze_full_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -174,11 +176,12 @@ def silver_fk_repair(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_silver(spark: SparkSession, lake: Lake, out: str) -> dict[str, DataFrame]:
-    """Headers, child tables, tax tables, then orphan repair; all 33 written."""
+    """Headers, child tables, tax tables, then orphan repair; all 33 tables
+    are written in one concurrent batch (child and tax tables both read the
+    bronze written once, so the lines are not written twice)."""
     headers = {t: lake.silver(t) for t in HEADER_TABLES}
-    lines = build_children(lake, out)
-    children = {t: df.drop(SC.TAX_TEXT) if SC.TAX_TEXT in df.columns else df for t, df in lines.items()}
-    taxes = {t.table: SC.tax_table(lines[t.lines], t) for t in SC.TAXES}
+    children = {t: lake.silver(t) for t in CHILD_TABLES}
+    taxes = {t: lake.silver(t) for t in TAX_TABLES}
     repaired, _ = I.nullify_orphans(spark, headers)
     return _publish_all({**repaired, **children, **taxes}, f"{out}/silver")
 
