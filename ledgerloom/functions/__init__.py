@@ -1,0 +1 @@
+"""Typing and cleansing rules as Spark SQL expressions."""

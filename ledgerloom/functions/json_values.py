@@ -67,6 +67,12 @@ def variant_numeric(v: str) -> str:
     return f"try_variant_get({v}, '$', '{DECIMAL}')"
 
 
+def variant_number(v: str) -> str:
+    """Strict number: JSON numbers and numeric strings parse; booleans, blank,
+    unparsable, objects and arrays give NULL."""
+    return f"CASE WHEN {variant_kind(v)} = 'BOOLEAN' THEN NULL ELSE {variant_numeric(v)} END"
+
+
 def variant_boolean(v: str) -> str:
     """Lenient boolean: a string is true only if its lower case is one of
     ``TRUE_WORDS`` (every other string is false); numbers are true when

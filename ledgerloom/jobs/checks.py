@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerloom.operators import integrity as I
 from ledgerloom.plans import reports as R
 from ledgerloom.plans import silver_children as SC
-from ledgerloom.plans.lake import CHILD_TABLES, HEADER_TABLES, SILVER_TABLES, TAX_TABLES, Lake
+from ledgerloom.plans.lake import HEADER_TABLES, Lake
 from ledgerloom.sources.landing import union_all
 
 
@@ -221,7 +221,3 @@ def client_statement(spark: SparkSession, folder: str) -> DataFrame:
     return R.client_statement(lake.silver("contactos"), lake.silver("facturas_venta"), lake.silver("notas_credito"),
                               lake.silver("pagos"))
 
-
-SILVER = SILVER_TABLES
-CHILDREN = CHILD_TABLES
-TAXES = TAX_TABLES

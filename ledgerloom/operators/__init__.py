@@ -1,0 +1 @@
+"""Reusable DataFrame operators: flattening, keyed upsert, integrity, graph rounds."""

@@ -1,0 +1 @@
+"""Bronze and silver table builders, the lazy lake and the reports."""

@@ -40,15 +40,6 @@ def bronze_table(spark: SparkSession, folder: str, spec: EntitySpec | str,
     return recs.selectExpr(*bronze_columns(spec, schema))
 
 
-def empty_bronze(spark: SparkSession, spec: EntitySpec) -> DataFrame:
-    """A typed empty bronze table, used when nothing has landed for an entity."""
-    schema = L.record_schema(spec)
-    df = spark.createDataFrame([], "batch_id bigint, run_id bigint, page_no int, position int, "
-                                   "received_at timestamp, record string")
-    parsed = L.parse_records(df, schema).withColumn("id", F.expr(L.key_value(spec, schema)))
-    return parsed.selectExpr(*bronze_columns(spec, schema))
-
-
 # ---------------------------------------------------------------- catalog view
 
 _CATALOG_VIEW = T.StructType([T.StructField(k, T.StringType()) for k in ("id", "code", "name", "status")]

@@ -7,6 +7,7 @@ Column kinds:
 
 * ``text``      string content; any other JSON value as its JSON text
 * ``numeric``   lenient decimal(18,6): numbers, numeric strings, true=1, false=0
+* ``number``    strict decimal(18,6): numbers and numeric strings only (catalogs)
 * ``boolean``   lenient boolean (see ``variant_boolean``)
 * ``date``      ``YYYY-MM-DD`` text, invalid gives NULL
 * ``timestamp`` ISO instant with offset
@@ -15,7 +16,7 @@ Column kinds:
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 
 @dataclass(frozen=True)
@@ -46,7 +47,6 @@ class EntitySpec:
     feed: str = ""
     # JSON path of the creation date used by incremental syncs (None: always loaded).
     created_path: str | None = "date"
-    extra: dict = field(default_factory=dict, compare=False, hash=False)
 
     @property
     def names(self) -> list[str]:
@@ -75,20 +75,20 @@ CATALOGS: tuple[EntitySpec, ...] = (
         ("nombre", "name"), ("prefijo", "prefix"), ("tipo_documento", "documentType"),
         ("tipo_subdocumento", "subDocumentType", "json"), ("es_principal", "isDefault", "boolean"),
         ("es_electronica", "isElectronic", "boolean"), ("autoincremento", "autoincrement", "boolean"),
-        ("siguiente_numero", "nextInvoiceNumber", "numeric"), ("numero_maximo", "maxInvoiceNumber", "numeric"),
+        ("siguiente_numero", "nextInvoiceNumber", "number"), ("numero_maximo", "maxInvoiceNumber", "number"),
         ("fecha_inicio", "startDate", "date"), ("fecha_fin", "endDate", "date"), ("estado", "status")),
         catalog=True),
     EntitySpec("impuestos", "/taxes", _cols(
-        ("nombre", "name"), ("porcentaje", "percentage", "numeric"), ("tipo", "type"),
+        ("nombre", "name"), ("porcentaje", "percentage", "number"), ("tipo", "type"),
         ("estado", "status")), catalog=True),
     EntitySpec("retenciones", "/retentions", _cols(
-        ("nombre", "name"), ("porcentaje", "percentage", "numeric"), ("tipo", "type"),
+        ("nombre", "name"), ("porcentaje", "percentage", "number"), ("tipo", "type"),
         ("tipo_retencion_606", "retentionType606"), ("calculado_por", "calculatedBy"),
         ("descripcion", "description"), ("estado", "status")), catalog=True),
     EntitySpec("terminos_pago", "/terms", _cols(
-        ("nombre", "name"), ("dias", "days", "numeric"), ("estado", "status")), catalog=True),
+        ("nombre", "name"), ("dias", "days", "number"), ("estado", "status")), catalog=True),
     EntitySpec("monedas", "/currencies", _cols(
-        ("nombre", "name"), ("simbolo", "symbol"), ("tasa_cambio", "exchangeRate", "numeric"),
+        ("nombre", "name"), ("simbolo", "symbol"), ("tasa_cambio", "exchangeRate", "number"),
         ("estado", "status")), key_path="code", catalog=True),
     EntitySpec("usuarios", "/users", _cols(
         ("nombre", "name"), ("apellido", "lastName"), ("correo", "email"),
@@ -105,14 +105,14 @@ CATALOGS: tuple[EntitySpec, ...] = (
         catalog=True),
     EntitySpec("cuentas_bancarias", "/bank-accounts", _cols(
         ("nombre", "name"), ("numero", "number"), ("tipo", "type"), ("descripcion", "description"),
-        ("saldo_inicial", "initialBalance", "numeric"), ("fecha_saldo_inicial", "initialBalanceDate", "date"),
+        ("saldo_inicial", "initialBalance", "number"), ("fecha_saldo_inicial", "initialBalanceDate", "date"),
         ("estado", "status")), catalog=True),
     EntitySpec("empresa", "/company", _cols(
         ("nombre", "name"), ("nombre_comercial", "tradeName"), ("identificacion", "identification", "json"),
         ("tipo_identificacion", "identificationType"), ("correo", "email"), ("telefono", "phone"),
         ("direccion", "address", "json"), ("sitio_web", "website"), ("moneda", "currency", "json"),
         ("zona_horaria", "timezone"), ("regimen", "regime"), ("sector", "sector"),
-        ("numero_empleados", "employeesNumber", "numeric"), ("configuracion", "settings", "json")),
+        ("numero_empleados", "employeesNumber", "number"), ("configuracion", "settings", "json")),
         singleton=True, catalog=True),
 )
 

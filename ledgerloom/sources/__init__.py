@@ -1,0 +1 @@
+"""Readers for the landed tables and catalog response pages."""

@@ -93,7 +93,7 @@ def record_schema(spec: EntitySpec, extra_paths: tuple[str, ...] = ()) -> T.Stru
 
     want(spec.key_path, False)
     for c in spec.columns:
-        want(c.top, c.nested or c.kind in ("numeric", "boolean"))
+        want(c.top, c.nested or c.kind in ("numeric", "number", "boolean"))
     for p in extra_paths:
         want(p.split(".", 1)[0], "." in p)
     fields = [T.StructField(k, T.VariantType() if v else T.StringType()) for k, v in as_variant.items()]
@@ -121,8 +121,8 @@ def field_value(spec_schema: T.StructType, path: str, kind: str, base: str = "_r
     leaf = f"{base}.{J.ident(top)}"
     if isinstance(spec_schema[top].dataType, T.VariantType):
         v = J.variant_at(leaf, "$." + rest) if rest else leaf
-        typed = {"text": J.variant_text, "numeric": J.variant_numeric, "boolean": J.variant_boolean,
-                 "json": J.variant_json}
+        typed = {"text": J.variant_text, "numeric": J.variant_numeric, "number": J.variant_number,
+                 "boolean": J.variant_boolean, "json": J.variant_json}
         if kind in typed:
             return typed[kind](v)
         if kind == "date":

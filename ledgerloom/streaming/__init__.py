@@ -1,0 +1 @@
+"""Structured Streaming sinks that commit versioned keyed snapshots."""

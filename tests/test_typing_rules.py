@@ -146,3 +146,9 @@ def test_spaces_only_trim(spark):
     got = _exprs(spark, [("\t a \t",)], "s string", [C.trim_spaces("s")])
     assert got == [("\t a \t",)]
     assert _exprs(spark, [("  a  ",)], "s string", [C.trim_spaces("s")]) == [("a",)]
+
+
+def test_strict_number_rule_for_catalogs(spark):
+    recs = ['{"v":"12.5"}', '{"v":true}', '{"v":""}', '{"v":18}', '{"v":"x"}']
+    got = values(spark, recs, ("x", "v", "number"))
+    assert got == [Decimal("12.5"), None, None, Decimal(18), None]
