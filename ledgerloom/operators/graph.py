@@ -50,23 +50,25 @@ def expand_paths(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     return out
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """``(node, component)`` where ``component`` is the smallest node id reachable.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(node, component)`` where ``component`` is the smallest node id reachable over ``edges(a, b)``.
 
-    Minimum-label propagation: each round every node takes the smallest label
-    among itself and its neighbours; it stops when no label changes."""
-    both = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        edges.select(F.col("b").alias("src"), F.col("a").alias("dst")))
-    labels = both.select(F.col("src").alias("node")).distinct().withColumn("component", F.col("node"))
-    labels = W.cut_lineage(labels)
-    for _ in range(max_rounds):
-        offers = both.join(labels.select(F.col("node").alias("src"), F.col("component").alias("offer")), "src")
-        best = offers.groupBy(F.col("dst").alias("node")).agg(F.min("offer").alias("offer"))
-        nxt = (labels.join(best, "node", "left")
-               .select("node", F.least("component", F.coalesce("offer", "component")).alias("component"),
-                       (F.col("offer") < F.col("component")).alias("_moved")))
-        nxt = W.cut_lineage(nxt)
-        if nxt.where("_moved").limit(1).count() == 0:
-            return nxt.drop("_moved")
-        labels = nxt.drop("_moved")
-    raise RuntimeError(f"components not settled after {max_rounds} rounds")
+    Alternates two steps until nothing changes: every node links its larger
+    neighbours, then its smaller ones, to the smallest of them.  Chains halve in
+    each round, so the number of rounds follows the logarithm of their length."""
+    def settled(e: DataFrame) -> tuple:
+        return tuple(e.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b")), F.sum(F.xxhash64("a", "b") % 1_000_003)).first())
+
+    now = W.cut_lineage(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct())
+    mark = settled(now)
+    while True:
+        both = now.unionByName(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        low = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+        large = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        low = large.groupBy("a").agg(F.min("b").alias("low"))
+        small = large.join(low, "a").select(F.explode(F.array(F.struct("a", "low"), F.struct(F.col("b").alias("a"), "low"))).alias("e"))
+        now = W.cut_lineage(small.select("e.a", F.col("e.low").alias("b")).where("a <> b").distinct())
+        before, mark = mark, settled(now)
+        if mark == before:
+            return (now.select(F.col("a").alias("node"), F.col("b").alias("component"))
+                    .unionByName(now.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()))
