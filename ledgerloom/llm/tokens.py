@@ -1,24 +1,31 @@
 """Batch tokenisation with a ``tokenizers`` file, encoding every distinct word once.
 
 Tokenizers that split at white space before merging give a word the same ids
-wherever it stands.  So a batch is cut at single spaces and line feeds, equal
-chunks are encoded once per worker, and the ids are gathered for all places.
-Texts where that does not hold (runs of white space, control marks, strings of
-special tokens) go to the library whole.
+wherever it stands.  So texts are cut before every single space or line feed
+between two words, equal chunks are encoded once per worker, and the ids are
+gathered for all places.  Longer runs of white space stay inside a chunk.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_START, _END = "\x01", "\x02"
-_MOST_CHUNKS = 400_000
+from ledgerloom.llm.word_scan import scan
+
+#: Chunks remembered by a worker; beyond that it keeps those of the current batch.
+MOST_CHUNKS = 1_000_000
+#: Words whose letters have one lower-case form and no combining marks, after a space.
+_PLAIN = re.compile(" [A-Za-zÀ-ÖØ-öø-ÿ]+")
+#: Byte-level vocabularies write printable Latin-1 characters as themselves and the other bytes from character 256 on.
+_SHOWN = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTES = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _SHOWN)}
 
 
 class WordCachingTokenizer:
@@ -26,71 +33,67 @@ class WordCachingTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.library = Tokenizer.from_file(path)
-        self.end = np.array([end_id], np.uint32).tobytes()
-        self.known: dict[str, bytes | None] = {}
+        self.library, self.end_id = Tokenizer.from_file(path), end_id
+        self.model, self.known = self.library.model, {}
+        self.marks = dict(zip(".,", self._whole([".", ","])))
+        sample = " Aé"
+        split = self.library.normalizer.normalize_str(sample) if self.library.normalizer else sample
+        split = [piece for piece, _ in self.library.pre_tokenizer.pre_tokenize_str(split)]
+        #: How the model wants a plain word: with its space, without and in lower case, or None if it must go through the whole library.
+        self.form = {sample.encode().decode("latin-1").translate(_BYTES): lambda w: w, "aÃ©": lambda w: w[1:].lower()}.get("|".join(split))
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
+    def _whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, np.uint32).tobytes() for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _plain(self, word: str) -> bytes:
+        word = self.form(word)
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(_BYTES)
+        return array("I", [t.id for t in self.model.tokenize(word.replace(" ", "Ġ"))]).tobytes()
+
     def _learn(self, chunks: list[str]) -> None:
-        """Encodes new chunks; None marks those that cannot be encoded on their own."""
-        if len(self.known) + len(chunks) > _MOST_CHUNKS:
-            self.known.clear()
-        known = self.known
-        known[_START], known[_END] = b"", self.end
-        for mark in ".,":
-            if mark not in known:
-                known["\x03" + mark] = self._ids([mark])[0]
-        split = {}
+        known, plain, other = self.known, self.form and _PLAIN.fullmatch, []
         for c in chunks:
-            body = c[1:] if c[:1] in (_START, "\n") else c
-            if c in known:
+            head = c[:-1] if c[-1] in self.marks else c
+            if not plain or not plain(head):
+                other.append(c)
                 continue
-            if not body or "<|" in body or re.search(r"[\s\x01\x02\x03]", body):
-                known[c] = None
-            else:
-                split[c] = c[:-1] if c[-1] in ".," and body[:-1].isalpha() else c
-        new = [c for c in dict.fromkeys(split.values()) if c not in known]
-        literal = [c[1:] if c[0] == _START else c if c[0] == "\n" else " " + c for c in new]
-        known.update(zip(new, self._ids(literal)))
-        for c, head in split.items():
-            if c != head:
-                known[c] = known[head] + known["\x03" + c[-1]]
+            if head not in known:
+                known[head] = self._plain(head)
+            if head is not c:
+                known[c] = known[head] + self.marks[c[-1]]
+        known.update(zip(other, self._whole(other)))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each followed by the end id, and the offsets of the texts in them."""
-        texts = texts.cast(pa.large_string()).fill_null("")
-        marked = pc.binary_join_element_wise(*[pa.scalar(x, pa.large_string()) if isinstance(x, str) else x
-                                             for x in (_START, pc.replace_substring(texts, "\n", " \n"), " " + _END, "")])
-        lists = pc.split_pattern(marked, " ")
-        coded = lists.flatten().dictionary_encode()
-        chunks = coded.dictionary.to_pylist()
+        words = scan(texts)
+        if not len(words.data):
+            return np.full(len(texts), self.end_id, np.uint32), np.arange(len(texts) + 1)
+        single = np.flatnonzero((words.start[1:] - words.end[:-1] == 1) & np.isin(words.data[words.end[:-1]], (10, 32)))
+        cut = np.zeros(len(words.data), bool)
+        cut[words.end[single]] = cut[words.offsets[:-1][np.diff(words.offsets) > 0]] = True
+        cuts = np.flatnonzero(cut)
+        borders = np.append(cuts, len(words.data)).astype(np.int32)
+        coded = pa.Array.from_buffers(pa.string(), len(cuts), [None, pa.py_buffer(borders), pa.py_buffer(words.data)]).dictionary_encode()
+        chunks = pa.ListArray.from_arrays(pa.array([0, len(coded.dictionary)], pa.int32()), coded.dictionary)
+        chunks = pc.binary_join(chunks, "\0\1\0")[0].as_py().split("\0\1\0")
+        if len(chunks) != len(coded.dictionary):  # the texts hold the separator
+            chunks = coded.dictionary.to_pylist()
+        if len(self.known) + len(chunks) > MOST_CHUNKS:
+            self.known = {c: self.known[c] for c in chunks if c in self.known}
         known = self.known
-        missing = [c for c in chunks if c not in known]
-        if missing:
-            self._learn(missing if len(known) + len(missing) <= _MOST_CHUNKS else chunks)
+        self._learn([c for c in chunks if c not in known])
         found = [known[c] for c in chunks]
-        odd = np.array([x is None for x in found], bool)
-        found = [x or b"" for x in found]
-        size = np.array([len(x) // 4 for x in found], np.int64)
-        flat = np.frombuffer(b"".join(found), np.uint32)
-        at = np.concatenate(([0], np.cumsum(size)))[:-1]
+        size = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        at = np.cumsum(size) - size
         index = coded.indices.to_numpy()
         n = size[index]
         ends = np.concatenate(([0], np.cumsum(n)))
-        ids = flat[np.repeat(at[index] - ends[:-1], n) + np.arange(ends[-1])]
-        borders = np.concatenate(([0], np.cumsum(pc.list_value_length(lists).to_numpy())))
-        offsets = ends[borders]
-        if odd.any():
-            ids, offsets = self._whole(texts, ids, offsets, np.flatnonzero(np.add.reduceat(odd[index], borders[:-1])))
-        return ids, offsets
-
-    def _whole(self, texts: pa.Array, ids: np.ndarray, offsets: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        parts = np.split(ids, offsets[1:-1])
-        for row, own in zip(rows, self._ids(texts.take(pa.array(rows)).to_pylist())):
-            parts[row] = np.frombuffer(own + self.end, np.uint32)
-        return np.concatenate(parts), np.concatenate(([0], np.cumsum([len(p) for p in parts])))
+        ids = np.frombuffer(b"".join(found), np.uint32)[np.repeat(at[index] - ends[:-1], n) + np.arange(ends[-1])]
+        before = ends[np.searchsorted(cuts, words.offsets)]
+        out = np.full(len(ids) + len(texts), self.end_id, np.uint32)
+        out[np.arange(len(ids)) + np.repeat(np.arange(len(texts)), np.diff(before))] = ids
+        return out, before + np.arange(len(texts) + 1)
 
 
 @lru_cache(maxsize=2)

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -27,9 +28,11 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Words:
-    """Words of a batch of texts; ``first[d]:first[d + 1]`` are those of text ``d``."""
+    """Words of a batch of texts; ``first[d]:first[d + 1]`` are those of text ``d``,
+    whose bytes are ``offsets[d]:offsets[d + 1]`` of ``data``."""
 
     data: np.ndarray
+    offsets: np.ndarray
     first: np.ndarray
     start: np.ndarray
     end: np.ndarray
@@ -60,12 +63,12 @@ def scan(texts: pa.Array) -> Words:
     first[cuts] = inside[cuts]
     last[cuts - 1] = inside[cuts - 1]
     start = np.flatnonzero(first)
-    return Words(data, np.searchsorted(start, offsets), start, np.flatnonzero(last) + 1)
+    return Words(data, offsets, np.searchsorted(start, offsets), start, np.flatnonzero(last) + 1)
 
 
-def slices(texts: pa.Array, most_bytes: int = 4 << 20):
+def slices(texts: pa.Array, most_bytes: int = 8 << 20):
     """Cuts a column into runs of rows of about ``most_bytes`` of text each, to bound temporary arrays."""
-    size = np.zeros(len(texts), np.int64) if not len(texts) else np.asarray(pa.compute.binary_length(texts).fill_null(0)).astype(np.int64)
+    size = np.zeros(len(texts), np.int64) if not len(texts) else np.asarray(pc.binary_length(texts).fill_null(0)).astype(np.int64)
     group = np.cumsum(size) // most_bytes
     at = np.concatenate(([0], np.flatnonzero(np.diff(group)) + 1, [len(texts)])) if len(texts) else np.array([0])
     for a, b in zip(at[:-1], at[1:]):
