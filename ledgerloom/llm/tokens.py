@@ -69,7 +69,8 @@ class WordCachingTokenizer:
         words = scan(texts)
         if not len(words.data):
             return np.full(len(texts), self.end_id, np.uint32), np.arange(len(texts) + 1)
-        single = np.flatnonzero((words.start[1:] - words.end[:-1] == 1) & np.isin(words.data[words.end[:-1]], (10, 32)))
+        gap = words.data[words.end[:-1]]
+        single = np.flatnonzero((words.start[1:] - words.end[:-1] == 1) & ((gap == 32) | (gap == 10)))
         cut = np.zeros(len(words.data), bool)
         cut[words.end[single]] = cut[words.offsets[:-1][np.diff(words.offsets) > 0]] = True
         cuts = np.flatnonzero(cut)
@@ -90,10 +91,12 @@ class WordCachingTokenizer:
         n = size[index]
         ends = np.concatenate(([0], np.cumsum(n)))
         ids = np.frombuffer(b"".join(found), np.uint32)[np.repeat(at[index] - ends[:-1], n) + np.arange(ends[-1])]
-        before = ends[np.searchsorted(cuts, words.offsets)]
-        out = np.full(len(ids) + len(texts), self.end_id, np.uint32)
-        out[np.arange(len(ids)) + np.repeat(np.arange(len(texts)), np.diff(before))] = ids
-        return out, before + np.arange(len(texts) + 1)
+        offsets = ends[np.searchsorted(cuts, words.offsets)] + np.arange(len(texts) + 1)
+        own = np.ones(len(ids) + len(texts), bool)
+        own[offsets[1:] - 1] = False
+        out = np.full(len(own), self.end_id, np.uint32)
+        out[own] = ids
+        return out, offsets
 
 
 @lru_cache(maxsize=2)

@@ -31,7 +31,7 @@ def build(ids: np.ndarray) -> bytes:
         ones = np.add.reduceat(bit, np.arange(0, len(bit), BLOCK), dtype=np.uint64) if len(bit) else np.zeros(0, np.uint64)
         ends = np.cumsum([len(b) for b in blocks], dtype=np.uint64) if blocks else np.zeros(0, np.uint64)
         out += [np.cumsum(ones, dtype=np.uint64).tobytes(), ends.tobytes(), *blocks]
-        left = np.concatenate((left[~bit], left[bit]))
+        left = np.concatenate((np.compress(~bit, left), np.compress(bit, left)))
     return b"".join(out)
 
 
@@ -114,6 +114,6 @@ class WaveletMatrix:
             bit, below = self._plane(plane), out
             zeros = self._zeros(plane)
             out = np.empty_like(below)
-            out[~bit] = below[:zeros]
-            out[bit] = below[zeros:] | out.dtype.type(1 << (len(self._planes) - 1 - plane))
+            out[np.flatnonzero(~bit)] = below[:zeros]
+            out[np.flatnonzero(bit)] = below[zeros:] | out.dtype.type(1 << (len(self._planes) - 1 - plane))
         return out.astype(np.uint32)
