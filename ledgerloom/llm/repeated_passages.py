@@ -124,10 +124,11 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``(doc_id, start, windows)``: the runs of windows that a smaller ``doc_id`` also has."""
-    runs = W.cut_lineage(docs.mapInArrow(_runs, "bucket long, a long, b long, doc_id long, start int, windows int").where("doc_id IS NOT NULL"))
+    runs = docs.mapInArrow(_runs, "bucket long, a long, b long, doc_id long, start int, windows int").where("doc_id IS NOT NULL")
+    shared = runs.groupBy("bucket").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("bucket")
+    runs = W.cut_lineage(runs.join(shared, "bucket"))
     first = runs.groupBy("bucket", "a", "b").agg(F.min("doc_id").alias("first"))
-    mixed = (runs.groupBy("bucket").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.min("a").alias("a0"), F.max("a").alias("a1"))
-             .where("low < high AND a0 < a1").select("bucket"))
+    mixed = runs.groupBy("bucket").agg(F.min("a").alias("a0"), F.max("a").alias("a1")).where("a0 < a1").select("bucket")
     known = runs.join(first, ["bucket", "a", "b"])
     whole = known.where("doc_id > first").select("doc_id", "start", "windows")
     unsure = known.where("doc_id = first").join(mixed, "bucket", "left_semi")
