@@ -2,8 +2,9 @@
 
 Records are parsed once with ``from_json`` (Jackson).  Leaves that are read as
 text are declared ``string``: Jackson hands back a JSON string's content and,
-for any other value, its compact JSON text exactly as sent (``16.0`` stays
-``16.0``, object keys keep their order).  Leaves whose JSON *kind* matters
+for any other value, its compact JSON text (``16.0`` stays ``16.0``, object keys
+keep their order).  It writes decimals from ten million on and below a
+thousandth with an exponent; those are read again as variants.  Leaves whose JSON *kind* matters
 (number versus numeric string, boolean versus text) are declared ``variant``.
 
 Every helper takes SQL expression text and returns SQL expression text, so a
@@ -13,6 +14,8 @@ it is built-in expressions under whole-stage codegen, with no Python per row.
 
 from __future__ import annotations
 
+import re
+
 DECIMAL = "decimal(18,6)"
 
 # Texts that the lenient boolean rule reads as true (compared in lower case).
@@ -22,6 +25,8 @@ _DIGITS_ONLY = r"^[0-9]+\z"
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _JSON_NUMBER = r"^-?[0-9]+(\.[0-9]+)?\z"
 _JSON_SCALAR = r"^(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|null)\z"
+_ISO_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}.*)?\z"
+_EXPONENT = r"^-?[0-9]+(\.[0-9]+)?E-?[0-9]+\z"
 _STRUCT_WRAPPER = r'^[{]"v":|[}]$'
 
 
@@ -94,17 +99,30 @@ def quote_json_string(s: str) -> str:
     return f"regexp_replace(to_json(named_struct('v', {s})), {lit(_STRUCT_WRAPPER)}, '')"
 
 
-def json_text(raw: str, kind_of_value: str) -> str:
-    """JSON text of a value given its as-sent text ``raw`` (a string's content,
-    any other value's JSON text).  Objects, arrays and texts that cannot be a
-    JSON number or literal are decided from ``raw`` alone; only a text that
-    could be either a string or a number/literal consults ``kind_of_value``
-    (the value's variant kind), which Spark evaluates for those rows only."""
-    head = f"substring(ltrim({raw}), 1, 1)"
+def holds_json_string(source: str, key: str) -> str:
+    """Whether a JSON text may give ``key`` a string that itself looks like an
+    object or array.  Cheap, and true only for the few texts worth a second parse."""
+    pattern = '"' + re.escape(key) + r'"\s*:\s*"\s*[\[{]'
+    return f"{source} RLIKE {lit(pattern)}"
+
+
+def json_text(raw: str, value: str, suspect: str) -> str:
+    """JSON text of a value given its text ``raw`` (a string's content, any
+    other value's JSON text).  Most values are decided from ``raw`` alone; a text
+    that could be either a string or something else (``suspect`` says so for
+    objects and arrays) consults ``value``, the same value as a variant, which
+    Spark computes for those rows only."""
+    container = f"substring(ltrim({raw}), 1, 1) IN ('{{', '[')"
     quoted = quote_json_string(raw)
-    return (f"CASE WHEN {raw} IS NULL THEN NULL WHEN {head} IN ('{{', '[') THEN {raw} "
-            f"WHEN NOT {raw} RLIKE {lit(_JSON_SCALAR)} THEN {quoted} "
-            f"WHEN {kind_of_value} = 'STRING' THEN {quoted} ELSE {raw} END")
+    return (f"CASE WHEN {raw} IS NULL THEN NULL WHEN {container} AND NOT ({suspect}) THEN {raw} "
+            f"WHEN NOT {container} AND NOT {raw} RLIKE {lit(_JSON_SCALAR)} THEN {quoted} "
+            f"WHEN {variant_kind(value)} = 'STRING' THEN {quoted} "
+            f"WHEN {raw} RLIKE {lit(_EXPONENT)} THEN to_json({value}) ELSE {raw} END")
+
+
+def plain_text(raw: str, value: str) -> str:
+    """Text of a value as sent: a number that ``raw`` gives with an exponent is taken from the variant."""
+    return f"CASE WHEN {raw} RLIKE {lit(_EXPONENT)} THEN {variant_text(value)} ELSE {raw} END"
 
 
 def text_date(s: str) -> str:
@@ -114,8 +132,9 @@ def text_date(s: str) -> str:
 
 
 def text_timestamp(s: str) -> str:
-    """ISO-8601 instant text (offset honoured) to a timestamp; invalid gives NULL."""
-    return f"try_cast({s} AS timestamp)"
+    """ISO-8601 date or instant text (offset honoured) to a timestamp; anything
+    else, such as a bare year or time of day, gives NULL."""
+    return f"CASE WHEN {s} RLIKE {lit(_ISO_TIME)} THEN try_cast({s} AS timestamp) END"
 
 
 def blank_to_null(s: str) -> str:

@@ -42,7 +42,7 @@ def unparsable_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per endpoint: landed rows of ok runs whose text is not a JSON object
     (for catalogs: whole pages whose body does not parse)."""
     runs = L.ok_run_ids(L.sync_runs(spark, folder))
-    probe = T.StructType([T.StructField("id", T.StringType()), T.StructField(L.CORRUPT, T.StringType())])
+    probe = T.StructType([T.StructField("id", T.StringType())])
     parts = []
     for feed in FEEDS:
         df = L.read_table(spark, folder, feed).join(runs, "run_id", "left_semi")
@@ -321,7 +321,7 @@ def landing_validation(spark: SparkSession, folder: str) -> DataFrame:
     writes the clean rows, one copy each, for bronze loading."""
     L.configure(spark)
     runs = L.sync_runs(spark, folder).select("run_id", F.col("status").alias("_status"))
-    probe = T.StructType([T.StructField("id", T.VariantType()), T.StructField(L.CORRUPT, T.StringType())])
+    probe = T.StructType([T.StructField("id", T.VariantType())])
     out = W.new_run_folder(spark, "landing")
     bad_parts = []
     for feed in FEEDS:

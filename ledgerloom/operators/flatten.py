@@ -72,7 +72,9 @@ def field_expr(e: str, f: Field) -> str:
     if f.kind == "text":
         return J.blank_to_null(v)
     if f.kind in ("raw", "json"):
-        return v
+        value = f"try_variant_get(try_parse_json(_elem), {J.lit('$.' + f.path)}, 'variant')"
+        return (f"CASE WHEN {J.holds_json_string('_elem', f.path.split('.')[-1])} AND {J.variant_kind(value)} = 'STRING' "
+                f"THEN {J.quote_json_string(v)} ELSE {v} END")
     if f.kind == "num":
         return J.text_numeric(v)
     if f.kind == "int":
@@ -101,12 +103,14 @@ def explode_json_array(df: DataFrame, keep: list[Column], array_json: Column,
                          .alias("_pos", "_elem"))
     keep_names = [k for k in exploded.columns if k not in ("_pos", "_elem")]
     parsed = exploded.select(*keep_names, (F.col("_pos") + 1).cast("long").alias(position_name),
-                             F.from_json("_elem", schema).alias("_e"))
+                             "_elem", F.from_json("_elem", schema).alias("_e"))
     return parsed.selectExpr(*[J.ident(k) for k in keep_names], position_name,
                              *[f"{field_expr('_e', f)} AS {J.ident(f.name)}" for f in fields])
 
 
 def object_member_json(json_text: Column, member: str) -> Column:
-    """JSON text of ``member`` when ``json_text`` is an object, else NULL."""
+    """JSON text of ``member`` when ``json_text`` is an object, else NULL; NULL for a string that holds JSON."""
     env = F.from_json(json_text, T.StructType([T.StructField(member, T.StringType())]))
-    return F.when(F.ltrim(json_text).startswith("{"), env[member])
+    text = F.schema_of_variant(F.try_variant_get(F.try_parse_json(json_text), f"$.{member}", "variant")) == "STRING"
+    suspect = json_text.rlike('"' + member + r'"\s*:\s*"\s*[\[{]')
+    return F.when(F.ltrim(json_text).startswith("{") & ~F.when(suspect, F.coalesce(text, F.lit(False))).otherwise(False), env[member])

@@ -16,7 +16,7 @@ from ledgerloom import workspace as W
 QTY = "decimal(28,6)"
 
 
-def expand_paths(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def expand_paths(edges: DataFrame) -> DataFrame:
     """Expands every parent of ``edges(parent, child, qty)`` to the leaves it reaches.
 
     A child that is itself a parent is expanded; any other child is a leaf.  A
@@ -28,7 +28,7 @@ def expand_paths(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
                             F.col("qty").cast(QTY).alias("qty"), F.lit(1).alias("depth"),
                             F.array(F.col("parent")).alias("path"))
     leaves = []
-    for _ in range(max_rounds):
+    while True:
         marked = (frontier.join(parents, F.col("node") == F.col("_p"), "left")
                   .withColumn("cycle", F.coalesce(F.array_contains("path", F.col("node")), F.lit(False)))
                   .withColumn("expand", F.col("_expandable").isNotNull() & ~F.col("cycle")))
@@ -42,8 +42,6 @@ def expand_paths(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
         frontier = grow.join(step, "node").select(
             "root", F.col("_next").alias("node"), (F.col("qty") * F.col("_q")).cast(QTY).alias("qty"),
             (F.col("depth") + 1).alias("depth"), F.concat("path", F.array(F.col("node"))).alias("path"))
-    else:
-        raise RuntimeError(f"paths longer than {max_rounds} edges")
     out = leaves[0]
     for df in leaves[1:]:
         out = out.unionByName(df)

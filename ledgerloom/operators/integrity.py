@@ -104,20 +104,14 @@ def orphan_audit(spark: SparkSession, tables: dict[str, DataFrame], relations=RE
                     F.coalesce(F.col("orphans"), F.lit(0)).cast("long").alias("orphans")))
 
 
-# Orphan key sets at most this many rows are broadcast to the child tables;
-# larger sets are joined with a shuffle instead.
-BROADCAST_KEYS_MAX = 2_000_000
-
-
 def nullify_orphans(spark: SparkSession, tables: dict[str, DataFrame],
                     relations=REFERENCES) -> tuple[dict[str, DataFrame], DataFrame]:
     """Sets orphan references to NULL, keeping every row and every other column.
 
     Returns the repaired tables and a report ``(child_table, column_name,
     parent_table, repaired, skipped)``.  A relation whose child, parent or
-    column is missing is skipped.  The orphan key sets are materialised once
-    (they are tiny next to the tables) and their sizes are checked before
-    choosing a broadcast or a shuffle join per relation."""
+    column is missing is skipped.  The orphan key sets are materialised once;
+    adaptive execution picks each join from their measured sizes."""
     present, skipped = [], []
     for r in relations:
         ok = (r.child in tables and r.parent in tables and r.column in tables[r.child].columns
@@ -136,8 +130,6 @@ def nullify_orphans(spark: SparkSession, tables: dict[str, DataFrame],
                 continue
             bad = (orphans.where((F.col("child_table") == r.child) & (F.col("column_name") == r.column))
                    .select(F.col("key").alias("_orphan_key")).withColumn("_orphan", F.lit(True)))
-            if n_keys <= BROADCAST_KEYS_MAX:
-                bad = F.broadcast(bad)
             cols = df.columns
             joined = df.join(bad, F.col(r.column).cast("string") == F.col("_orphan_key"), "left")
             df = joined.select(*[F.when(F.col("_orphan").isNull(), F.col(c)).alias(c) if c == r.column

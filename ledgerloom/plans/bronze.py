@@ -42,8 +42,7 @@ def bronze_table(spark: SparkSession, folder: str, spec: EntitySpec | str,
 
 # ---------------------------------------------------------------- catalog view
 
-_CATALOG_VIEW = T.StructType([T.StructField(k, T.StringType()) for k in ("id", "code", "name", "status")]
-                             + [T.StructField(L.CORRUPT, T.StringType())])
+_CATALOG_VIEW = T.StructType([T.StructField(k, T.StringType()) for k in ("id", "code", "name", "status")])
 
 
 def catalog_bronze_rows(spark: SparkSession, folder: str, scope: L.RowScope | None = None) -> DataFrame:

@@ -55,17 +55,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spreads a landing batch that arrives in fewer input splits than the
-    cluster has cores (one small file is one split) over all cores before the
-    CPU-heavy JSON parse.  A large landing folder already has more splits than
-    cores and is left as it is, so this never adds a shuffle at scale."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def configure(spark: SparkSession) -> None:
     """Session settings the typing rules rely on: UTC calendar days, the last
     of duplicated JSON keys wins (as in the source's JSON library), adaptive
@@ -97,7 +86,6 @@ def record_schema(spec: EntitySpec, extra_paths: tuple[str, ...] = ()) -> T.Stru
     for p in extra_paths:
         want(p.split(".", 1)[0], "." in p)
     fields = [T.StructField(k, T.VariantType() if v else T.StringType()) for k, v in as_variant.items()]
-    fields.append(T.StructField(CORRUPT, T.StringType()))
     return T.StructType(fields)
 
 
@@ -107,11 +95,13 @@ def parse_records(df: DataFrame, schema: T.StructType, record_col: str = "record
     The parse is produced by a one-element ``inline`` so that filters on its
     fields stay above it: the optimizer would otherwise push them below the
     projection and copy the ``from_json`` call into every predicate, parsing
-    each record several times."""
-    parsed = F.from_json(F.col(record_col), schema, {"columnNameOfCorruptRecord": CORRUPT})
-    out = df.select("*", F.inline(F.array(F.struct(parsed.alias("_r")))))
-    return out.withColumn("parsable", F.col("_r").isNotNull() & F.col(f"_r.{CORRUPT}").isNull()
-                          & F.col(record_col).isNotNull())
+    each record several times.  The record is parsed as the member of an object,
+    so that text after its end makes it invalid."""
+    whole = T.StructType([T.StructField("r", schema), T.StructField(CORRUPT, T.StringType())])
+    parsed = F.from_json(F.concat(F.lit('{"r":'), F.col(record_col), F.lit("}")), whole,
+                         {"columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    out = df.select("*", F.inline(F.array(F.struct(parsed.alias("_w")))))
+    return out.withColumns({"_r": F.col("_w.r"), "parsable": F.col("_w.r").isNotNull() & F.col(f"_w.{CORRUPT}").isNull()}).drop("_w")
 
 
 def field_value(spec_schema: T.StructType, path: str, kind: str, base: str = "_r",
@@ -130,11 +120,11 @@ def field_value(spec_schema: T.StructType, path: str, kind: str, base: str = "_r
         if kind == "timestamp":
             return J.text_timestamp(J.variant_text(v))
         raise ValueError(kind)
+    again = f"from_json({record_col}, {J.lit(J.ident(top) + ' variant')}).{J.ident(top)}"
     if kind == "text":
-        return leaf
+        return J.plain_text(leaf, again)
     if kind == "json":
-        probe = J.lit(f"{J.ident(top)} variant")
-        return J.json_text(leaf, J.variant_kind(f"from_json({record_col}, {probe}).{J.ident(top)}"))
+        return J.json_text(leaf, again, J.holds_json_string(record_col, top))
     if kind == "date":
         return J.text_date(leaf)
     if kind == "timestamp":
@@ -173,7 +163,7 @@ def feed_rows(spark: SparkSession, folder: str, spec: EntitySpec) -> DataFrame:
     df = read_table(spark, folder, spec.feed)
     if spec.feed == DOCUMENT_FEED:
         df = df.where(F.col("endpoint") == spec.endpoint)
-    return spread(df.select("batch_id", "run_id", "page_no", "position", "received_at", "record"))
+    return df.select("batch_id", "run_id", "page_no", "position", "received_at", "record")
 
 
 @dataclass(frozen=True)

@@ -199,3 +199,19 @@ def test_bill_payment_reconciliation_matches_brute_force(spark, folder):
         assert (g.applied_n, g.applied_amount) == (len(rows), amount)
         assert g.difference == (None if b.total_pagado is None else b.total_pagado - amount)
         assert g.unknown_payments == sum(1 for r in rows if r.pago_id is None or str(r.pago_id) not in known)
+
+
+def test_theta_counts_groups_of_any_size(spark):
+    from ledgerloom.jobs.analytics import count_distinct_approx
+
+    df = spark.range(120_000).selectExpr("CASE WHEN id < 1000 THEN 'small' WHEN id < 9000 THEN 'middle' ELSE 'large' END AS g", "CAST(id AS string) AS v")
+    got = {r.g: r.payers for r in count_distinct_approx(df.unionByName(df), ["g"], "v", "payers").collect()}
+    assert got["small"] == 1000 and got["middle"] == 8000
+    assert abs(got["large"] - 111_000) < 0.03 * 111_000
+
+
+def test_components_of_a_long_chain(spark):
+    edges = spark.range(1, 201).selectExpr("(id * 77) % 211 AS a", "((id + 1) * 77) % 211 AS b")
+    got = G.connected_components(edges).collect()
+    assert len(got) == 201 and len({r.component for r in got}) == 1
+    assert got[0].component == min(r.node for r in got)

@@ -152,3 +152,47 @@ def test_strict_number_rule_for_catalogs(spark):
     recs = ['{"v":"12.5"}', '{"v":true}', '{"v":""}', '{"v":18}', '{"v":"x"}']
     got = values(spark, recs, ("x", "v", "number"))
     assert got == [Decimal("12.5"), None, None, Decimal(18), None]
+
+
+def test_amounts_of_any_size_keep_their_digits(spark):
+    recs = ['{"v":12345678.9}', '{"v":0.0005}', '{"v":-98765432.25}', '{"v":"12345678.9"}', '{"v":16.0}']
+    texts = values(spark, recs, ("x", "v", "json"))
+    assert texts == ["12345678.9", "0.0005", "-98765432.25", '"12345678.9"', "16.0"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "n int, t string")
+    got = [r[0] for r in df.orderBy("n").selectExpr(J.json_number_or_null("t")).collect()]
+    assert got == [Decimal("12345678.9"), Decimal("0.0005"), Decimal("-98765432.25"), None, Decimal(16)]
+    assert values(spark, recs[:2], ("x", "v")) == ["12345678.9", "0.0005"]
+
+
+def test_a_string_that_holds_json_stays_a_string(spark):
+    recs = ['{"items":"[{\\"id\\":\\"1\\"}]"}', '{"items":[{"id":"1"}]}', '{"items":"{}"}', '{"items":[{"items":"[1]"}]}']
+    got = values(spark, recs, ("x", "items", "json"))
+    assert [json.loads(g) for g in got] == ['[{"id":"1"}]', [{"id": "1"}], "{}", [{"items": "[1]"}]]
+
+
+def test_lines_and_taxes_held_in_strings_give_no_rows(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerloom.operators import flatten as X
+
+    df = spark.createDataFrame([('{"categories":"[{}]"}',), ('{"categories":[{"id":"1"}]}',), ('{"categories":[{"categories":"[1]"}]}',)], "p string")
+    got = [r[0] for r in df.select(X.object_member_json(F.col("p"), "categories")).collect()]
+    assert got == [None, '[{"id":"1"}]', '[{"categories":"[1]"}]']
+    lines = spark.createDataFrame([('[{"tax":"[{}]"},{"tax":[{"id":"2"}]}]',)], "items string")
+    rows = X.explode_json_array(lines, [], F.col("items"), (X.Field("tax", "tax", "json"),)).orderBy("linea").collect()
+    assert [json.loads(r.tax) for r in rows] == ["[{}]", [{"id": "2"}]]
+
+
+def test_only_whole_json_objects_are_records(spark):
+    recs = ['{"id":"3"}', ' {"id":"3"} ', '{"id":"3"} trailing', '{"id":"3"}{"id":"4"}', "{'id':'3'}", '{"id":NaN}', '[{"id":"3"}]', '"x"', "null", "", None]
+    L.configure(spark)
+    df = spark.createDataFrame([(i, r) for i, r in enumerate(recs)], "n int, record string")
+    spec = EntitySpec("t", "/t", (Column("x", "v"),))
+    got = L.parse_records(df, L.record_schema(spec)).orderBy("n").collect()
+    assert [r.parsable for r in got] == [True, True] + [False] * 9
+
+
+def test_only_iso_times_become_timestamps(spark):
+    recs = ['{"v":"10:30"}', '{"v":"2025"}', '{"v":"2025-03-01T10:00:00-04:00"}', '{"v":"2025-03-01"}', '{"v":"soon"}']
+    got = values(spark, recs, ("x", "v", "timestamp"))
+    assert got[:2] == [None, None] and got[4] is None and None not in got[2:4]
