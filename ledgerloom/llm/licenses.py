@@ -70,8 +70,8 @@ def differences(template: str, block: str) -> tuple[list[str], int]:
 
 
 @lru_cache(maxsize=20_000)
-def match(block: str) -> tuple[str, float, str] | None:
-    """``(licence, size reduction, differences)`` of the best template that the wording confirms."""
+def match(block: str) -> tuple[int, tuple[str, float, str]] | None:
+    """Length and ``(licence, size reduction, differences)`` of the best template that the wording confirms."""
     ranked = []
     for name, templates in TEMPLATES.items():
         for template in templates:
@@ -83,7 +83,7 @@ def match(block: str) -> tuple[str, float, str] | None:
             return None
         changed, words = differences(template, block[: len(template) + len(template) // 5])
         if len(changed) <= MAX_DIFFERENCE * words:
-            return name, reduction, " ".join(changed)
+            return len(template), (name, reduction, " ".join(changed))
     return None
 
 
@@ -95,12 +95,14 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-            start = 0
+            start = covered = 0
             for number, line in enumerate(text.split("\n")):
                 if word.search(line):
                     for sentence in re.finditer(r"[^.!?\s][^!?]*?(?:[.!?](?=\s|$)|$)", line):
-                        if word.search(sentence[0]) and (found := match(text[start + sentence.start() :][:_LONGEST])):
-                            rows.append((doc_id, number, start + sentence.start(), *found))
+                        at = start + sentence.start()
+                        if at >= covered and word.search(sentence[0]) and (found := match(text[at : at + _LONGEST])):
+                            rows.append((doc_id, number, at, *found[1]))
+                            covered = at + found[0]
                 start += len(line) + 1
         if rows:
             yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.string(), pa.float64(), pa.string()))],

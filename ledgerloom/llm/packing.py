@@ -31,7 +31,8 @@ from ledgerloom.llm.word_scan import slices
 
 TIERS = (512, 1024, 2048, 4096)
 STEP_TOKENS = 16 * 4096
-BUFFER_TOKENS = 2_000_000
+BUFFER_TOKENS = 1_000_000
+KNOWN_WORDS = 350_000
 SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids binary, sequence_id long, offset long, window int, step long"
 ARROW = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("doc_tokens", pa.int64()), ("ids", pa.binary()),
                    ("sequence_id", pa.int64()), ("offset", pa.int64()), ("window", pa.int32()), ("step", pa.int64())])
@@ -90,7 +91,7 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int = 2, tiers: tuple[int
     """One row per piece of a document: ``ids`` (little-endian unsigned 32-bit) from ``start`` on
     stand at ``offset`` of sequence ``sequence_id``, which has ``window`` tokens and belongs to ``step``."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = tokenizer(tokenizer_path, end_id), Packer(TaskContext.get().partitionId(), tiers)
+        encoder, packer = tokenizer(tokenizer_path, end_id, KNOWN_WORDS), Packer(TaskContext.get().partitionId(), tiers)
 
         def packed(last: bool) -> Iterator[pa.RecordBatch]:
             rows = list(packer.windows(last))

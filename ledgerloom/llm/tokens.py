@@ -29,11 +29,11 @@ _BYTES = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _SH
 
 
 class WordCachingTokenizer:
-    def __init__(self, path: str, end_id: int):
+    def __init__(self, path: str, end_id: int, most_chunks: int = MOST_CHUNKS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.library, self.end_id = Tokenizer.from_file(path), end_id
+        self.library, self.end_id, self.most_chunks = Tokenizer.from_file(path), end_id, most_chunks
         self.model, self.known = self.library.model, {}
         self.marks = dict(zip(".,", self._whole([".", ","])))
         sample = " Aé"
@@ -80,7 +80,7 @@ class WordCachingTokenizer:
         chunks = pc.binary_join(chunks, "\0\1\0")[0].as_py().split("\0\1\0")
         if len(chunks) != len(coded.dictionary):  # the texts hold the separator
             chunks = coded.dictionary.to_pylist()
-        if len(self.known) + len(chunks) > MOST_CHUNKS:
+        if len(self.known) + len(chunks) > self.most_chunks:
             self.known = {c: self.known[c] for c in chunks if c in self.known}
         known = self.known
         self._learn([c for c in chunks if c not in known])
@@ -100,6 +100,6 @@ class WordCachingTokenizer:
 
 
 @lru_cache(maxsize=2)
-def tokenizer(path: str, end_id: int) -> WordCachingTokenizer:
+def tokenizer(path: str, end_id: int, most_chunks: int = MOST_CHUNKS) -> WordCachingTokenizer:
     """One per worker process; its chunks stay known between tasks."""
-    return WordCachingTokenizer(path, end_id)
+    return WordCachingTokenizer(path, end_id, most_chunks)
