@@ -32,6 +32,8 @@ from ledgerloom.llm.word_scan import slices
 TIERS = (512, 1024, 2048, 4096)
 STEP_TOKENS = 16 * 4096
 BUFFER_TOKENS = 1_000_000
+#: Text encoded at a time: the encoder's temporary arrays take some 25 times as much.
+ENCODED_BYTES = 2 << 20
 KNOWN_WORDS = 350_000
 SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids binary, sequence_id long, offset long, window int, step long"
 ARROW = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("doc_tokens", pa.int64()), ("ids", pa.binary()),
@@ -99,7 +101,7 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int = 2, tiers: tuple[int
                 yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows), ARROW)], schema=ARROW)
 
         for batch in batches:
-            for a, b in slices(batch["text"]):
+            for a, b in slices(batch["text"], ENCODED_BYTES):
                 ids, offsets = encoder.encode(batch["text"].slice(a, b - a))
                 for i, doc_id in enumerate(batch["doc_id"].slice(a, b - a).to_pylist()):
                     packer.add(doc_id, ids[offsets[i] : offsets[i + 1]])
