@@ -168,6 +168,12 @@ def bill_payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
                                          lake.silver("pagos"))
 
 
+def payment_application_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Outgoing payments whose amount differs from the bills they settle, or that settle unknown bills."""
+    lake = Lake(spark, folder)
+    return R.payment_application_check(lake.silver("pagos"), lake.silver("pagos_facturas_aplicadas"), lake.silver("facturas_compra"))
+
+
 def receivables_aging(spark: SparkSession, folder: str, as_of: dt.date = dt.date(2026, 6, 30)) -> DataFrame:
     lake = Lake(spark, folder)
     out = R.aging(lake.silver("facturas_venta"), "cliente_api_id", lake.silver("contactos"), as_of, "invoices")

@@ -178,12 +178,16 @@ def silver_fk_repair(spark: SparkSession, folder: str) -> DataFrame:
 def build_silver(spark: SparkSession, lake: Lake, out: str) -> dict[str, DataFrame]:
     """Headers, child tables, tax tables, then orphan repair; all 33 tables
     are written in one concurrent batch (child and tax tables both read the
-    bronze written once, so the lines are not written twice)."""
+    bronze written once, so the lines are not written twice).  Fails when the
+    written tables break a primary key or hold a row without its parent."""
     headers = {t: lake.silver(t) for t in HEADER_TABLES}
     children = {t: lake.silver(t) for t in CHILD_TABLES}
     taxes = {t: lake.silver(t) for t in TAX_TABLES}
     repaired, _ = I.nullify_orphans(spark, headers)
-    return _publish_all({**repaired, **children, **taxes}, f"{out}/silver")
+    built = _publish_all({**repaired, **children, **taxes}, f"{out}/silver")
+    verify_keys(built, SILVER_TABLES)
+    verify_links(built, CHILD_TABLES + TAX_TABLES)
+    return built
 
 
 def silver_full_build(spark: SparkSession, folder: str) -> DataFrame:

@@ -130,32 +130,36 @@ def invoice_line_consistency(facturas: DataFrame, items: DataFrame, item_taxes:
         (F.col("header_tax").isNotNull() & (F.abs(F.col("header_tax") - tx) <= 0.01)).alias("tax_ok"))
 
 
+def against_applied(docs: DataFrame, paid: str, applied: DataFrame, parent: str, other_id: str, amount: str,
+                    others: DataFrame, names: tuple[str, str]) -> DataFrame:
+    """Per document: its ``paid`` amount against the sum of its ``applied`` rows.
+
+    ``names`` are the columns for the number of applied rows and for those whose
+    ``other_id`` is missing from ``others``.  Documents without applied rows stay."""
+    n, unknown = names
+    known = others.select(F.col("api_id").alias("_id")).distinct().withColumn("_known", F.lit(True))
+    per = (applied.join(known, F.col(other_id).cast("string") == F.col("_id"), "left").groupBy(F.col(parent).alias("_parent"))
+           .agg(F.count(F.lit(1)).alias(n), _sum0(amount).alias("applied_amount"), F.count_if(F.col("_known").isNull()).alias(unknown)))
+    total = F.coalesce(F.col("applied_amount"), F.lit(0)).cast(SUM)
+    return docs.select("api_id", paid).join(per, F.col("api_id") == F.col("_parent"), "left").select(
+        "api_id", paid, F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n), total.alias("applied_amount"),
+        (F.col(paid) - total).cast(SUM).alias("difference"), F.coalesce(F.col(unknown), F.lit(0)).cast("long").alias(unknown))
+
+
 def invoice_payment_reconciliation(facturas: DataFrame, applied: DataFrame, pagos: DataFrame) -> DataFrame:
-    known = pagos.select(F.col("api_id").alias("_pid")).distinct().withColumn("_known", F.lit(True))
-    a = applied.join(known, F.col("pago_id").cast("string") == F.col("_pid"), "left")
-    per = a.groupBy("factura_api_id").agg(
-        F.count(F.lit(1)).alias("applied_n"), _sum0("monto").alias("applied_amount"),
-        F.count_if(F.col("_known").isNull()).alias("unknown_payments"))
-    j = facturas.select("api_id", "total_pagado").join(per, F.col("api_id") == F.col("factura_api_id"), "left")
-    amount = F.coalesce(F.col("applied_amount"), F.lit(0)).cast(SUM)
-    return j.select("api_id", "total_pagado", F.coalesce(F.col("applied_n"), F.lit(0)).cast("long").alias("applied_n"),
-                    amount.alias("applied_amount"), (F.col("total_pagado") - amount).cast(SUM).alias("difference"),
-                    F.coalesce(F.col("unknown_payments"), F.lit(0)).cast("long").alias("unknown_payments"))
+    return against_applied(facturas, "total_pagado", applied, "factura_api_id", "pago_id", "monto", pagos,
+                           ("applied_n", "unknown_payments"))
 
 
 def bill_payment_reconciliation(bills: DataFrame, applied: DataFrame, pagos: DataFrame) -> DataFrame:
-    """Per purchase bill: paid amount against the payments applied to it, and
-    applied payments that are missing from the payments table."""
-    known = pagos.select(F.col("api_id").alias("_pid")).distinct().withColumn("_known", F.lit(True))
-    a = applied.join(known, F.col("pago_id").cast("string") == F.col("_pid"), "left")
-    per = a.groupBy("factura_compra_api_id").agg(
-        F.count(F.lit(1)).alias("applied_n"), _sum0("monto").alias("applied_amount"),
-        F.count_if(F.col("_known").isNull()).alias("unknown_payments"))
-    j = bills.select("api_id", "total_pagado").join(per, F.col("api_id") == F.col("factura_compra_api_id"), "left")
-    amount = F.coalesce(F.col("applied_amount"), F.lit(0)).cast(SUM)
-    return j.select("api_id", "total_pagado", F.coalesce(F.col("applied_n"), F.lit(0)).cast("long").alias("applied_n"),
-                    amount.alias("applied_amount"), (F.col("total_pagado") - amount).cast(SUM).alias("difference"),
-                    F.coalesce(F.col("unknown_payments"), F.lit(0)).cast("long").alias("unknown_payments"))
+    return against_applied(bills, "total_pagado", applied, "factura_compra_api_id", "pago_id", "monto", pagos,
+                           ("applied_n", "unknown_payments"))
+
+
+def payment_application_check(pagos: DataFrame, applied: DataFrame, bills: DataFrame) -> DataFrame:
+    """Outgoing payments against the purchase bills they settle."""
+    return against_applied(pagos.where(F.col("tipo") == "out"), "monto", applied, "pago_api_id", "factura_id",
+                           "monto_aplicado", bills, ("bills_n", "unknown_bills"))
 
 
 AGING_BUCKETS = ("corriente", "d1_30", "d31_60", "d61_90", "d90_plus", "no_date")
