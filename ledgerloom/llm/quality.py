@@ -103,10 +103,14 @@ def rules_for(text: Column) -> dict[str, Column]:
         text, n, count_word_chars(text), count_symbols(text), count_duplicate_lines(text))
 
 
-def rule_order(docs: DataFrame, rules: dict[str, Column], sample_rows: int = SAMPLE_ROWS) -> list[str]:
-    """Names of the rules by falling rejections per second, measured on about ``sample_rows`` rows."""
-    rows = docs.count()
-    sample = docs.sample(min(1.0, sample_rows / max(rows, 1)), seed=7).persist()
+def sampled(docs: DataFrame, rows: int = SAMPLE_ROWS) -> DataFrame:
+    """About ``rows`` rows to try rules on."""
+    return docs.sample(min(1.0, rows / max(docs.count(), 1)), seed=7)
+
+
+def rule_order(sample: DataFrame, rules: dict[str, Column]) -> list[str]:
+    """Names of the rules by falling rejections per second, measured on ``sample``."""
+    sample = sample.persist()
 
     def seconds(rule: Column) -> tuple[float, int]:
         began = time.perf_counter()
@@ -122,10 +126,10 @@ def rule_order(docs: DataFrame, rules: dict[str, Column], sample_rows: int = SAM
     return sorted(rules, key=lambda name: (-found[name][1] / max(found[name][0] - idle, 1e-3), name))
 
 
-def rejected(docs: DataFrame, rules: dict[str, Column]) -> Column:
-    """True where a rule rejects; later rules are not computed once one has."""
+def rejected(sample: DataFrame, rules: dict[str, Column]) -> Column:
+    """True where a rule rejects; later rules, as ordered on ``sample``, are not computed once one has."""
     verdict = F.lit(False)
-    for name in reversed(rule_order(docs, rules)):
+    for name in reversed(rule_order(sample, rules)):
         verdict = F.when(F.coalesce(rules[name], F.lit(False)), True).otherwise(verdict)
     return verdict
 
@@ -144,9 +148,9 @@ def judge(docs: DataFrame, text: str = "text") -> DataFrame:
     n = [F.col(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
     failed = measure(docs, text).withColumn("base_failed", F.greatest(*base_rules(n[0], n[4]).values()))
     rest = content_rules(F.col(text), *n[:4])
-    return failed.withColumn("kept", F.when(F.col("base_failed"), False).otherwise(~rejected(failed, rest)))
+    return failed.withColumn("kept", F.when(F.col("base_failed"), False).otherwise(~rejected(measure(sampled(docs), text), rest)))
 
 
 def keep_good(docs: DataFrame, text: str = "text") -> DataFrame:
     """The rows of ``docs`` that no rule rejects."""
-    return docs.where(~rejected(docs, rules_for(F.col(text))))
+    return docs.where(~rejected(sampled(docs), rules_for(F.col(text))))
