@@ -1,0 +1,136 @@
+"""Named tables that outlive a job: bronze, silver and the sync cursor.
+
+A store is a folder.  A keyed table lies in buckets of its key, each a Parquet
+folder that is written once and never changed.  A small state file lists the
+folders that make up every table.  A commit writes data first and the next state
+file last, so readers see all tables of a commit or none, and a failed job leaves
+the state before it in force.
+
+A change to some keys rewrites their buckets only.  Folders that no longer belong
+to a table stay on disk for readers that still use them, and for going back;
+:meth:`TableStore.folders` names those in use, so a clean-up job can tell the rest.
+
+One job writes to a store at a time (its threads take turns); any number read.
+"""
+
+from __future__ import annotations
+
+import json
+import threading
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ledgerloom import workspace as W
+
+BUCKETS = 16
+_BUCKET = "_bucket"
+
+
+class TableStore:
+    """``buckets`` is how finely keyed tables are cut when first written.  A bucket
+    may hold many files, so it bounds what an update rewrites, not parallelism."""
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS):
+        self.spark, self.root, self.buckets = spark, root.rstrip("/"), buckets
+        self._lock = threading.Lock()
+
+    def _path(self, *parts: str):
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path("/".join((self.root, *parts)))
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
+
+    def _names(self, *parts: str) -> list[str]:
+        fs, path = self._path(*parts)
+        return sorted(s.getPath().getName() for s in fs.listStatus(path)) if fs.exists(path) else []
+
+    def _state(self) -> tuple[int, dict]:
+        states = [n for n in self._names("states") if n.endswith(".json")]
+        if not states:
+            return 0, {"tables": {}, "values": {}}
+        text = self.spark.read.text(f"{self.root}/states/{states[-1]}", wholetext=True).first()[0]
+        return int(states[-1].split(".")[0]), json.loads(text)
+
+    def __contains__(self, table: str) -> bool:
+        return table in self._state()[1]["tables"]
+
+    def value(self, name: str) -> str | None:
+        """A value kept with the tables, such as a sync cursor."""
+        return self._state()[1]["values"].get(name)
+
+    def folders(self, table: str) -> dict[int, str]:
+        """The folder of every bucket that holds rows (a table without key has one bucket)."""
+        return {int(b): f"{self.root}/{p}" for b, p in self._state()[1]["tables"][table]["folders"].items()}
+
+    def read(self, table: str) -> DataFrame:
+        return self._read(self._state()[1]["tables"][table])
+
+    def _read(self, entry: dict, buckets: list[int] | None = None) -> DataFrame:
+        schema = T.StructType.fromJson(entry["schema"])
+        paths = [f"{self.root}/{p}" for b, p in entry["folders"].items() if buckets is None or int(b) in buckets]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def _bucket(self, key: str, buckets: int) -> Column:
+        return F.pmod(F.hash(F.col(key)), F.lit(buckets))
+
+    def _write(self, df: DataFrame, key: str | None, buckets: int) -> dict[str, str]:
+        folder = f"data/{uuid.uuid4().hex}"
+        if key is None:
+            df.write.parquet(f"{self.root}/{folder}")
+            return {"0": folder}
+        df.withColumn(_BUCKET, self._bucket(key, buckets)).write.partitionBy(_BUCKET).parquet(f"{self.root}/{folder}")
+        return {n.split("=")[1]: f"{folder}/{n}" for n in self._names(folder) if n.startswith(f"{_BUCKET}=")}
+
+    def prepare(self, table: str, df: DataFrame, key: str | None = None) -> dict[str, dict]:
+        """Writes a whole table; it takes effect when committed."""
+        entry = {"schema": df.schema.jsonValue(), "key": key, "buckets": self.buckets}
+        return {table: entry | {"folders": self._write(df, key, self.buckets)}}
+
+    def prepare_change(self, table: str, changed: DataFrame, rows: DataFrame) -> dict[str, dict]:
+        """Replaces all rows whose key is in ``changed`` (one column, named like the table's key) by ``rows``.
+
+        Only the buckets of changed keys are read and written."""
+        entry = self._state()[1]["tables"][table]
+        key, buckets = entry["key"], entry["buckets"]
+        touched = [r[0] for r in changed.select(self._bucket(key, buckets)).distinct().collect()]
+        if not touched:
+            return {table: entry}
+        old = self._read(entry, touched)
+        new = old.join(changed.select(key), key, "left_anti").select(old.columns).unionByName(rows.select(old.columns))
+        untouched = {b: p for b, p in entry["folders"].items() if int(b) not in touched}
+        return {table: entry | {"folders": untouched | self._write(new, key, buckets)}}
+
+    def commit(self, *prepared: dict[str, dict], **values: str) -> None:
+        """Makes prepared tables and values current, all at once."""
+        with self._lock:
+            number, state = self._state()
+            for tables in prepared:
+                state["tables"].update(tables)
+            state["values"].update(values)
+            fs, new = self._path("states", f"{number + 1:012d}.new")
+            out = fs.create(new, False)
+            out.write(bytearray(json.dumps(state).encode()))
+            out.close()
+            if not fs.rename(new, self._path("states", f"{number + 1:012d}.json")[1]):
+                raise OSError(f"another job has committed to {self.root}")
+
+    def save_each(self, frames: dict[str, DataFrame], key: str | None = None) -> dict[str, DataFrame]:
+        """Writes tables concurrently and commits each as soon as it is written."""
+        W.run_concurrently((t, lambda t=t, df=df: self.commit(self.prepare(t, df, key))) for t, df in frames.items())
+        return {t: self.read(t) for t in frames}
+
+    def save_together(self, frames: dict[str, DataFrame], keys: dict[str, str] | None = None, check=None) -> dict[str, DataFrame]:
+        """Writes tables concurrently and commits them at once, after ``check`` has seen them as written."""
+        keys = keys or {}
+        done = W.run_concurrently((t, lambda t=t, df=df: self.prepare(t, df, keys.get(t))) for t, df in frames.items())
+        written = {t: self._read(p[t]) for t, p in done.items()}
+        if check:
+            check(written)
+        self.commit(*done.values())
+        return written
+
+
+def open_store(spark: SparkSession, root: str | None, job: str) -> TableStore:
+    """The store at ``root``, or a new one for this run under the shared checkpoint folder."""
+    return TableStore(spark, root or W.new_run_folder(spark, job))
