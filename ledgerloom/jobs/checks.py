@@ -72,54 +72,6 @@ def foreign_key_violations(spark: SparkSession, folder: str) -> DataFrame:
     return I.foreign_key_violations(lake.narrow(cols), links)
 
 
-def cascade_delete(spark: SparkSession, folder: str) -> DataFrame:
-    """Deletes void sales invoices with their lines, applied payments and line taxes."""
-    lake = Lake(spark, folder)
-    names = ["facturas_venta", "facturas_venta_items", "facturas_venta_pagos_aplicados",
-             "facturas_venta_items_impuestos"]
-    before = lake.silver_tables(names)
-    after = I.delete_with_children(
-        before, "facturas_venta", F.col("estado") == "void",
-        [("facturas_venta_items", "factura_api_id"), ("facturas_venta_pagos_aplicados", "factura_api_id")],
-        [("facturas_venta_items_impuestos", "factura_api_id")])
-    return side_by_side([(n, "rows_before", before[n]) for n in names] + [(n, "rows_after", after[n]) for n in names],
-                        ["rows_before", "rows_after"])
-
-
-def side_by_side(counted: list[tuple[str, str, DataFrame]], measures: list[str]) -> DataFrame:
-    """Row counts of several tables as one row per table and one column per measure."""
-    parts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(t).alias("table_name"), F.lit(m).alias("m"), "n")
-             for t, m, df in counted]
-    return union_all(parts).groupBy("table_name").pivot("m", measures).agg(F.first("n"))
-
-
-def set_null_on_delete(spark: SparkSession, folder: str) -> DataFrame:
-    """Deletes inactive contacts and clears the references to them."""
-    lake = Lake(spark, folder)
-    contactos = lake.silver("contactos")
-    gone = contactos.where(F.col("estado") == "inactive").select(F.col("api_id").alias("_gone")).distinct()
-    kept = contactos.where(F.coalesce(F.col("estado") != "inactive", F.lit(True))).agg(
-        F.count(F.lit(1)).alias("contactos_after")).withColumn("_one", F.lit(1))
-    rels = [r for r in I.REFERENCES if r.parent == "contactos"]
-    counts = I.key_counts(lake.silver_tables(sorted({r.child for r in rels})), rels)
-    cleared = (counts.join(gone, F.col("key") == F.col("_gone"), "left_semi")
-               .groupBy("child_table", "column_name").agg(F.sum("rows").alias("cleared")))
-    base = I.relations_frame(spark, rels).select("child_table", "column_name")
-    return (base.join(cleared, ["child_table", "column_name"], "left").withColumn("_one", F.lit(1))
-            .join(F.broadcast(kept), "_one")
-            .select("child_table", "column_name", F.coalesce(F.col("cleared"), F.lit(0)).cast("long").alias("cleared"),
-                    "contactos_after"))
-
-
-def reconcile_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Bronze versus silver row counts of the 17 header and catalog tables."""
-    lake = Lake(spark, folder)
-    counted = ([(t, "bronze_n", lake.bronze(t)) for t in HEADER_TABLES]
-               + [(t, "silver_n", lake.silver(t)) for t in HEADER_TABLES])
-    return side_by_side(counted, ["bronze_n", "silver_n"]).withColumn(
-        "status", F.when(F.col("bronze_n") == F.col("silver_n"), "OK").otherwise("REVISAR"))
-
-
 # ------------------------------------------------------------------ reports
 
 def contact_profile(spark: SparkSession, folder: str) -> DataFrame:

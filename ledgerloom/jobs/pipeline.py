@@ -1,8 +1,10 @@
 """Load and build jobs that publish tables: full and incremental bronze loads,
 the silver build steps, orphan repair and the daily full refresh.
 
-Published tables go to a fresh folder under the shared checkpoint folder
-(``workspace``).  Each job returns its report as a DataFrame.
+Tables go to a :class:`~ledgerloom.store.TableStore`, as ``bronze/<table>`` and
+``silver/<table>``.  Give jobs the same ``root`` to have each go on from what the
+others stored; without one, a run has a store of its own.  Each job returns its
+report as a DataFrame.
 """
 
 from __future__ import annotations
@@ -21,15 +23,15 @@ from ledgerloom.operators.upsert import upsert_by_key
 from ledgerloom.plans import bronze as B
 from ledgerloom.plans import silver_children as SC
 from ledgerloom.plans.lake import CHILD_TABLES, HEADER_TABLES, SILVER_TABLES, TAX_TABLES, Lake
-from ledgerloom.plans.specs import ALL_SPECS, BY_ENDPOINT, DOCUMENTS, FEEDS, EntitySpec
+from ledgerloom.plans.specs import ALL_SPECS, BY_ENDPOINT, BY_TABLE, DOCUMENTS, FEEDS, EntitySpec
 from ledgerloom.sources import landing as L
 from ledgerloom.sources import pages as P
+from ledgerloom.store import TableStore, open_store
 
 REPORT_COUNT = "table_name string, rows bigint"
-
-
-def _count(df: DataFrame) -> int:
-    return df.count()
+#: Tables that follow single invoices, with the key by which they are bucketed.
+REFRESHED = {"facturas_venta": "api_id", "facturas_venta_items": "factura_api_id",
+             "facturas_venta_items_impuestos": "factura_api_id"}
 
 
 def _report(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
@@ -55,23 +57,29 @@ def unparsable_counts(spark: SparkSession, folder: str) -> DataFrame:
     return L.union_all(parts)
 
 
-def load_bronze(spark: SparkSession, folder: str, out: str,
-                specs: tuple[EntitySpec, ...] = ALL_SPECS) -> dict[str, DataFrame]:
-    """Writes every bronze table to ``out/<table>`` (concurrently) and returns
-    them read back."""
-    lake = Lake(spark, folder)
+def load_bronze(spark: SparkSession, folder: str, store: TableStore, specs: tuple[EntitySpec, ...] = ALL_SPECS,
+                scope: L.RowScope | None = None) -> dict[str, DataFrame]:
+    """Upserts every bronze table in the store (concurrently, each committed once
+    written) and returns them as stored.  Stored keys that are no longer landed stay."""
+    lake = Lake(spark, folder, scope)
     _ = lake.runs  # shared by every table, read once before the threads start
-    return W.run_concurrently((spec.table, lambda t=spec.table: W.publish(lake.bronze(t), f"{out}/{t}"))
-                              for spec in specs)
+
+    def load(table: str) -> DataFrame:
+        name = f"bronze/{table}"
+        landed = store.prepare(name, lake.bronze(table), "id")
+        if name in store:
+            landed = store.prepare(name, upsert_by_key(store.read(name), store.read_prepared(landed), ["id"]), "id")
+        store.commit(landed)
+        return store.read(name)
+
+    return W.run_concurrently((spec.table, lambda t=spec.table: load(t)) for spec in specs)
 
 
-def bronze_full_load(spark: SparkSession, folder: str) -> DataFrame:
+def bronze_full_load(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Lands every endpoint into keyed bronze tables and reports, per endpoint
     of the sync log, the keys stored and the unparsable rows seen."""
     L.configure(spark)
-    out = W.new_run_folder(spark, "bronze")
-    written = load_bronze(spark, folder, out)
-    counts = W.row_counts(written)
+    counts = W.row_counts(load_bronze(spark, folder, open_store(spark, root, "bronze")))
     stored = _report(spark, [(s.endpoint, counts[s.table]) for s in ALL_SPECS], "endpoint string, rows bigint")
     endpoints = L.sync_runs(spark, folder).select("endpoint").distinct()
     return (endpoints.join(stored, "endpoint", "left").join(unparsable_counts(spark, folder), "endpoint", "left")
@@ -81,17 +89,22 @@ def bronze_full_load(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------------ silver
 
-def _publish_all(frames: dict[str, DataFrame], out: str) -> dict[str, DataFrame]:
-    return W.publish_all(frames, out)
+def stored_lake(spark: SparkSession, folder: str, store: TableStore, tables) -> Lake:
+    """A lake over the stored bronze tables; those not stored yet are loaded first."""
+    L.configure(spark)
+    tables = sorted(set(tables))
+    load_bronze(spark, folder, store, tuple(BY_TABLE[t] for t in tables if f"bronze/{t}" not in store))
+    return Lake(spark, folder, bronze={t: store.read(f"bronze/{t}") for t in tables})
 
 
-def _bronze_lake(spark: SparkSession, folder: str, out: str, tables) -> Lake:
-    """A lake whose bronze tables are written once and read back, so every
-    silver table built from them reuses one parse of the landed records."""
-    from ledgerloom.plans.specs import BY_TABLE
+def save_silver(store: TableStore, tables: dict[str, DataFrame], check=None) -> dict[str, DataFrame]:
+    """Stores silver tables in one commit, unless ``check`` of the written tables fails."""
+    def strip(written: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        return {t.removeprefix("silver/"): df for t, df in written.items()}
 
-    written = load_bronze(spark, folder, f"{out}/bronze", tuple(BY_TABLE[t] for t in sorted(set(tables))))
-    return Lake(spark, folder, bronze=written)
+    return strip(store.save_together({f"silver/{t}": df for t, df in tables.items()},
+                                     {f"silver/{t}": key for t, key in REFRESHED.items()},
+                                     check and (lambda written: check(strip(written)))))
 
 
 def _with_total(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
@@ -115,108 +128,134 @@ def verify_links(tables: dict[str, DataFrame], names) -> None:
         raise ValueError(f"rows without parent: {bad}")
 
 
-def build_headers(lake: Lake, out: str) -> dict[str, DataFrame]:
-    return _publish_all({t: lake.silver(t) for t in HEADER_TABLES}, f"{out}/silver")
-
-
-def build_children(lake: Lake, out: str) -> dict[str, DataFrame]:
-    """Writes the 11 child tables, with their tax text kept aside for the tax step."""
-    return W.publish_all({c.table: lake.lines(c.table) for c in SC.CHILDREN}, f"{out}/lines")
-
-
-def build_taxes(lines: dict[str, DataFrame], out: str) -> dict[str, DataFrame]:
-    return _publish_all({t.table: SC.tax_table(lines[t.lines], t) for t in SC.TAXES}, f"{out}/silver")
-
-
-def silver_header_build(spark: SparkSession, folder: str) -> DataFrame:
+def silver_header_build(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Builds the 17 silver header and catalog tables and reports their rows."""
-    out = W.new_run_folder(spark, "silver-headers")
-    lake = _bronze_lake(spark, folder, out, HEADER_TABLES)
-    built = build_headers(lake, out)
-    verify_keys(built, HEADER_TABLES)
+    store = open_store(spark, root, "silver-headers")
+    lake = stored_lake(spark, folder, store, HEADER_TABLES)
+    built = save_silver(store, lake.silver_tables(HEADER_TABLES), lambda t: verify_keys(t, HEADER_TABLES))
     counts = W.row_counts(built)
     return _report(spark, [(t, counts[t]) for t in HEADER_TABLES], REPORT_COUNT)
 
 
-def silver_child_build(spark: SparkSession, folder: str) -> DataFrame:
+def silver_child_build(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Builds the 11 child tables from bronze arrays, checks keys and parents."""
-    out = W.new_run_folder(spark, "silver-children")
-    lake = _bronze_lake(spark, folder, out, [c.header for c in SC.CHILDREN])
-    lines = build_children(lake, out)
-    children = {t: df.drop(SC.TAX_TEXT) if SC.TAX_TEXT in df.columns else df for t, df in lines.items()}
-    headers = {c.header: lake.silver(c.header) for c in SC.CHILDREN}
-    verify_keys(children, CHILD_TABLES)
-    verify_links({**children, **headers}, CHILD_TABLES)
-    counts = W.row_counts(children)
+    store = open_store(spark, root, "silver-children")
+    lake = stored_lake(spark, folder, store, [c.header for c in SC.CHILDREN])
+    headers = lake.silver_tables({c.header for c in SC.CHILDREN})
+
+    def check(built: dict[str, DataFrame]) -> None:
+        verify_keys(built, CHILD_TABLES)
+        verify_links({**built, **headers}, CHILD_TABLES)
+
+    counts = W.row_counts(save_silver(store, lake.silver_tables(CHILD_TABLES), check))
     return _with_total(spark, [(t, counts[t]) for t in CHILD_TABLES])
 
 
-def silver_tax_build(spark: SparkSession, folder: str) -> DataFrame:
-    """Builds the 5 tax tables from the line tables and checks their keys."""
-    out = W.new_run_folder(spark, "silver-taxes")
-    lake = _bronze_lake(spark, folder, out, [SC.CHILD_BY_TABLE[t.lines].header for t in SC.TAXES])
-    lines = W.publish_all({t.lines: lake.lines(t.lines) for t in SC.TAXES}, f"{out}/lines")
-    taxes = build_taxes(lines, out)
-    verify_keys(taxes, TAX_TABLES)
-    verify_links({**taxes, **{k: v.drop(SC.TAX_TEXT) for k, v in lines.items()}}, TAX_TABLES)
-    counts = W.row_counts(taxes)
+def silver_tax_build(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Builds the 5 tax tables from the taxes of the lines, checks keys and parents."""
+    store = open_store(spark, root, "silver-taxes")
+    lake = stored_lake(spark, folder, store, [SC.CHILD_BY_TABLE[t.lines].header for t in SC.TAXES])
+    lines = lake.silver_tables([t.lines for t in SC.TAXES])
+
+    def check(built: dict[str, DataFrame]) -> None:
+        verify_keys(built, TAX_TABLES)
+        verify_links({**built, **lines}, TAX_TABLES)
+
+    counts = W.row_counts(save_silver(store, lake.silver_tables(TAX_TABLES), check))
     return _with_total(spark, [(t, counts[t]) for t in TAX_TABLES])
 
 
-def silver_fk_repair(spark: SparkSession, folder: str) -> DataFrame:
-    """Nulls orphan references in silver tables, rewrites them, reports per relation."""
-    out = W.new_run_folder(spark, "silver-repaired")
-    names = sorted({r.child for r in I.REFERENCES} | {r.parent for r in I.REFERENCES})
-    lake = _bronze_lake(spark, folder, out, names)
-    tables = lake.silver_tables(names)
+def silver_fk_repair(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Nulls orphan references in silver tables and reports per relation.
+
+    Each repaired table is committed by itself, so one that fails leaves the others repaired."""
+    store = open_store(spark, root, "silver-repaired")
+    tables = stored_silver(spark, folder, store, sorted({r.child for r in I.REFERENCES} | {r.parent for r in I.REFERENCES}))
     repaired, report = I.nullify_orphans(spark, tables)
-    changed = sorted({r.child for r in I.REFERENCES})
-    _publish_all({t: repaired[t] for t in changed}, f"{out}/silver")
+    W.run_concurrently((t, lambda t=t: save_silver(store, {t: repaired[t]})) for t in sorted({r.child for r in I.REFERENCES}))
     return report
 
 
-def build_silver(spark: SparkSession, lake: Lake, out: str) -> dict[str, DataFrame]:
-    """Headers, child tables, tax tables, then orphan repair; all 33 tables
-    are written in one concurrent batch (child and tax tables both read the
-    bronze written once, so the lines are not written twice).  Fails when the
-    written tables break a primary key or hold a row without its parent."""
-    headers = {t: lake.silver(t) for t in HEADER_TABLES}
-    children = {t: lake.silver(t) for t in CHILD_TABLES}
-    taxes = {t: lake.silver(t) for t in TAX_TABLES}
-    repaired, _ = I.nullify_orphans(spark, headers)
-    built = _publish_all({**repaired, **children, **taxes}, f"{out}/silver")
-    verify_keys(built, SILVER_TABLES)
-    verify_links(built, CHILD_TABLES + TAX_TABLES)
-    return built
+def stored_silver(spark: SparkSession, folder: str, store: TableStore, names) -> dict[str, DataFrame]:
+    """Silver tables as stored; those not stored yet are derived from bronze."""
+    missing = [n for n in names if f"silver/{n}" not in store]
+    sources = {n: n if n in HEADER_TABLES else SC.CHILD_BY_TABLE[SC.TAX_BY_TABLE[n].lines if n in SC.TAX_BY_TABLE else n].header
+               for n in missing}
+    derived = stored_lake(spark, folder, store, sources.values()).silver_tables(missing) if missing else {}
+    return {n: derived[n] if n in derived else store.read(f"silver/{n}") for n in names}
+
+
+def build_silver(spark: SparkSession, lake: Lake, store: TableStore) -> dict[str, DataFrame]:
+    """Headers with orphan references repaired, child tables and tax tables: all 33
+    tables are written concurrently and committed at once, unless they break a
+    primary key or hold a row without its parent."""
+    def check(built: dict[str, DataFrame]) -> None:
+        verify_keys(built, SILVER_TABLES)
+        verify_links(built, CHILD_TABLES + TAX_TABLES)
+
+    repaired, _ = I.nullify_orphans(spark, lake.silver_tables(HEADER_TABLES))
+    return save_silver(store, {**repaired, **lake.silver_tables(CHILD_TABLES + TAX_TABLES)}, check)
 
 
-def silver_full_build(spark: SparkSession, folder: str) -> DataFrame:
+def silver_full_build(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Whole silver dataflow with a census of the 33 tables and their JSON columns left."""
-    out = W.new_run_folder(spark, "silver")
-    lake = _bronze_lake(spark, folder, out, HEADER_TABLES)
-    built = build_silver(spark, lake, out)
+    store = open_store(spark, root, "silver")
+    built = build_silver(spark, stored_lake(spark, folder, store, HEADER_TABLES), store)
     counts = W.row_counts(built)
     rows = []
     for t in SILVER_TABLES:
-        df = built[t]
-        json_cols = sum(1 for f in df.schema.fields if isinstance(f.dataType, T.VariantType) or f.name == SC.TAX_TEXT)
+        json_cols = sum(1 for f in built[t].schema.fields if isinstance(f.dataType, T.VariantType) or f.name == SC.TAX_TEXT)
         rows.append((t, counts[t], json_cols))
     return _report(spark, rows, "table_name string, rows bigint, json_columns int")
 
 
-def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily full run: bronze load, then silver built from the written bronze."""
+def full_refresh(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Daily full run: bronze load, then silver built from the stored bronze."""
     L.configure(spark)
-    out = W.new_run_folder(spark, "refresh")
-    bronze = load_bronze(spark, folder, f"{out}/bronze")
-    lake = Lake(spark, folder, bronze=bronze)
-    silver = build_silver(spark, lake, out)
+    store = open_store(spark, root, "refresh")
+    bronze = load_bronze(spark, folder, store)
+    silver = build_silver(spark, Lake(spark, folder, bronze=bronze), store)
     b_counts, s_counts = W.row_counts(bronze), W.row_counts(silver)
     rows = [("bronze", s.endpoint, b_counts[s.table]) for s in ALL_SPECS]
     rows += [("silver", t, s_counts[t]) for t in SILVER_TABLES]
     return _report(spark, rows, "layer string, table_name string, rows bigint")
 
 
+def reconcile_counts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Rows of the 17 header and catalog tables as stored in bronze and in silver.
+
+    Tables that the store lacks are built first, so on a new store this checks the build."""
+    store = open_store(spark, root, "reconciled")
+    lake = stored_lake(spark, folder, store, HEADER_TABLES)
+    save_silver(store, lake.silver_tables([t for t in HEADER_TABLES if f"silver/{t}" not in store]))
+    counts = W.row_counts({f"{layer}/{t}": store.read(f"{layer}/{t}") for layer in ("bronze", "silver") for t in HEADER_TABLES})
+    rows = [(t, counts[f"bronze/{t}"], counts[f"silver/{t}"]) for t in HEADER_TABLES]
+    return _report(spark, [(*r, "OK" if r[1] == r[2] else "REVISAR") for r in rows],
+                   "table_name string, bronze_n bigint, silver_n bigint, status string")
+
+
+def cascade_delete(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Deletes void sales invoices with their lines, applied payments and line taxes, in one commit."""
+    store = open_store(spark, root, "cascade-delete")
+    children = ["facturas_venta_items", "facturas_venta_pagos_aplicados", "facturas_venta_items_impuestos"]
+    before = stored_silver(spark, folder, store, ["facturas_venta", *children])
+    had = W.row_counts(before)
+    after = I.delete_with_children(before, "facturas_venta", F.col("estado") == "void", [(c, "factura_api_id") for c in children])
+    left = W.row_counts(save_silver(store, after))
+    return _report(spark, [(t, had[t], left[t]) for t in before], "table_name string, rows_before bigint, rows_after bigint")
+
+
+def set_null_on_delete(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Deletes inactive contacts and clears the references to them, in one commit."""
+    store = open_store(spark, root, "contacts-delete")
+    relations = [r for r in I.REFERENCES if r.parent == "contactos"]
+    before = stored_silver(spark, folder, store, ["contactos", *(r.child for r in relations)])
+    after, cleared = I.delete_and_clear(before, "contactos", F.col("estado") == "inactive", relations)
+    report = W.cut_lineage(cleared)
+    left = save_silver(store, after)["contactos"].count()
+    return report.withColumn("contactos_after", F.lit(left))
+
+
 # ------------------------------------------------------------------ upserts
 
 def keyed_upsert(spark: SparkSession, folder: str, cut: dt.datetime = dt.datetime(2026, 1, 1)) -> DataFrame:
@@ -347,92 +386,87 @@ def landing_validation(spark: SparkSession, folder: str) -> DataFrame:
     return W.publish(L.union_all(bad_parts), f"{out}/quarantine")
 
 
-def bronze_incremental_load(spark: SparkSession, folder: str, day: dt.date = dt.date(2026, 6, 15)) -> DataFrame:
-    """One day's incremental sync: each run of the day is gated on its
-    reported total against the keys stored before the day, its records are
-    upserted into that bronze table, and the cursor advances once every
-    table is written.  The gate figures of all endpoints come from one query
-    over distinct keys; the merged tables are then written concurrently."""
+def day_runs(runs: DataFrame, day: dt.date) -> DataFrame:
+    """Sync runs started on a day (UTC)."""
+    start = dt.datetime.combine(day, dt.time())
+    return runs.where((F.col("started_at") >= F.lit(start)) & (F.col("started_at") < F.lit(start + dt.timedelta(days=1))))
+
+
+def rows_of(run_ids: list[int]) -> L.RowScope:
+    """Only rows of these runs; the list reaches the scan, which skips files and row groups of other runs."""
+    return L.RowScope(row_filter=F.col("run_id").isin(run_ids))
+
+
+def before_day(day: dt.date) -> L.RowScope:
+    return L.RowScope(run_filter=F.col("started_at") < F.lit(dt.datetime.combine(day, dt.time())))
+
+
+def bronze_incremental_load(spark: SparkSession, folder: str, day: dt.date | None = dt.date(2026, 6, 15),
+                            root: str | None = None) -> DataFrame:
+    """One day's incremental sync: each run of the day is gated on its reported
+    total against the keys stored before, its records are upserted into that
+    bronze table, and the cursor advances once every table is written.
+
+    Reads the stored tables (loaded from earlier runs where missing) and the
+    day's landed rows, and rewrites the buckets of their keys.  Without ``day``
+    it loads the day after the stored cursor."""
     L.configure(spark)
+    store = open_store(spark, root, "incremental")
+    day = day or dt.date.fromisoformat(store.value("incremental_cursor")) + dt.timedelta(days=1)
     runs = L.sync_runs(spark, folder)
-    start = F.lit(dt.datetime.combine(day, dt.time()))
-    end = F.lit(dt.datetime.combine(day + dt.timedelta(days=1), dt.time()))
-    on_day = (F.col("started_at") >= start) & (F.col("started_at") < end) & (F.col("mode") == "incremental")
-    before = L.RowScope(run_filter=F.col("started_at") < start)
-    stored_parts, batch_parts = [], []
-    for spec in INCREMENTAL:
-        rows = B.landed_rows(spark, folder, spec)
-        stored, _ = L.valid_records(spark, folder, spec, before, runs=runs, rows=rows)
-        stored_parts.append(stored.select(F.lit(spec.endpoint).alias("endpoint"), "id"))
-        batch, _ = L.valid_records(spark, folder, spec, L.RowScope(run_filter=on_day), runs=runs, rows=rows)
-        batch_parts.append(batch.select(F.lit(spec.endpoint).alias("endpoint"), "run_id", "id"))
-    stored_ids = L.union_all(stored_parts).distinct()
-    batch_ids = L.union_all(batch_parts).distinct()
-    stored_n = stored_ids.groupBy("endpoint").agg(F.count(F.lit(1)).alias("stored_before"))
-    per_run = (batch_ids.join(stored_ids.withColumn("_known", F.lit(True)), ["endpoint", "id"], "left")
-               .groupBy("run_id").agg(F.count(F.lit(1)).alias("ids"), F.count_if(F.col("_known").isNull()).alias("new")))
-    day_runs = runs.where(on_day & F.col("endpoint").isin(*[s.endpoint for s in INCREMENTAL]))
-    gated = (day_runs.join(stored_n, "endpoint", "left").join(per_run, "run_id", "left")
-             .withColumn("stored_before", F.coalesce("stored_before", F.lit(0)).cast("long"))
+    load_bronze(spark, folder, store, tuple(s for s in INCREMENTAL if f"bronze/{s.table}" not in store), before_day(day))
+    today = W.cut_lineage(day_runs(runs, day).where((F.col("mode") == "incremental") & F.col("endpoint").isin([s.endpoint for s in INCREMENTAL])))
+    ids = [r.run_id for r in today.select("run_id").distinct().collect()]
+
+    def keys(spec: EntitySpec) -> DataFrame:
+        landed, _ = L.valid_records(spark, folder, spec, rows_of(ids), runs=runs)
+        known = store.read(f"bronze/{spec.table}").select("id", F.lit(True).alias("known"))
+        return landed.select("run_id", "id").distinct().join(known, "id", "left")
+
+    per_run = L.union_all([keys(s) for s in INCREMENTAL]).groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("ids"), F.count_if(F.col("known").isNull()).alias("new"))
+    counts = W.row_counts({s.endpoint: store.read(f"bronze/{s.table}") for s in INCREMENTAL})
+    gated = (today.join(_report(spark, list(counts.items()), "endpoint string, stored_before bigint"), "endpoint")
+             .join(per_run, "run_id", "left")
              .withColumn("skipped", F.col("source_total").isNotNull() & (F.col("source_total") <= F.col("stored_before")))
              .withColumn("applied", F.coalesce(F.col("status") == "ok", F.lit(False)) & ~F.col("skipped")))
-    report = gated.select(
-        "endpoint", "run_id", "stored_before", "skipped",
-        F.when(F.col("applied"), F.coalesce("ids", F.lit(0))).otherwise(0).cast("long").alias("upserted"),
-        (F.col("stored_before") + F.when(F.col("applied"), F.coalesce("new", F.lit(0))).otherwise(0))
-        .cast("long").alias("rows_after"))
-    report = W.cut_lineage(report)
-    applied = {r.endpoint: [] for r in report.collect()}
-    for r in gated.where("applied").select("endpoint", "run_id").collect():
-        applied[r.endpoint].append(r.run_id)
-    out = W.new_run_folder(spark, "incremental")
-    merged = {}
-    for spec in INCREMENTAL:
-        if applied.get(spec.endpoint):
-            rows = B.landed_rows(spark, folder, spec)
-            stored = B.bronze_table(spark, folder, spec, before, rows=rows, runs=runs)
-            batch = B.bronze_table(spark, folder, spec, L.RowScope(run_filter=F.col("run_id").isin(applied[spec.endpoint])),
-                                   rows=rows, runs=runs)
-            merged[spec.table] = upsert_by_key(stored, batch, ["id"])
-    W.publish_all(merged, f"{out}/bronze")
-    W.publish(spark.createDataFrame([(day,)], "last_incr date"), f"{out}/cursor")
-    return report
+    taken = lambda c: F.when(F.col("applied"), F.coalesce(c, F.lit(0))).otherwise(0).cast("long")
+    report = W.cut_lineage(gated.select("endpoint", "run_id", "stored_before", "skipped", taken("ids").alias("upserted"),
+                                        (F.col("stored_before") + taken("new")).alias("rows_after"), "applied"))
+    applied: dict[str, list[int]] = {}
+    for r in report.where("applied").select("endpoint", "run_id").distinct().collect():
+        applied.setdefault(r.endpoint, []).append(r.run_id)
 
+    def merge(spec: EntitySpec) -> None:
+        batch = W.cut_lineage(B.bronze_table(spark, folder, spec, rows_of(applied[spec.endpoint]), runs=runs))
+        store.commit(store.prepare_change(f"bronze/{spec.table}", batch.select("id"), batch))
 
-REFRESHED = {"facturas_venta": "api_id", "facturas_venta_items": "factura_api_id",
-             "facturas_venta_items_impuestos": "factura_api_id"}
+    W.run_concurrently((s.table, lambda s=s: merge(s)) for s in INCREMENTAL if s.endpoint in applied)
+    store.commit(incremental_cursor=day.isoformat())
+    return report.drop("applied")
 
 
-def refreshed_invoices(spark: SparkSession, folder: str, day: dt.date) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Sales invoices, lines and line taxes as stored before ``day`` with the
-    keys that changed on ``day`` replaced by their newest state (lines that
-    disappeared go with them).  Returns the tables and the changed keys."""
-    start = F.lit(dt.datetime.combine(day, dt.time()))
-    end = F.lit(dt.datetime.combine(day + dt.timedelta(days=1), dt.time()))
-    spec = BY_ENDPOINT["/invoices"]
-    before = Lake(spark, folder, L.RowScope(run_filter=F.col("started_at") < start))
-    upto = Lake(spark, folder, L.RowScope(run_filter=F.col("started_at") < end))
-    changed, _ = L.valid_records(spark, folder, spec, L.RowScope(
-        run_filter=(F.col("started_at") >= start) & (F.col("started_at") < end)))
-    keys = changed.select("id").distinct()
-    fresh = Lake(spark, folder, bronze={"facturas_venta": upto.bronze("facturas_venta").join(keys, "id", "left_semi")})
-    k = keys.select(F.col("id").alias("_k"))
-    tables = {}
-    for table, key in REFRESHED.items():
-        kept = before.silver(table).join(k, F.col(key) == F.col("_k"), "left_anti")
-        tables[table] = kept.unionByName(fresh.silver(table))
-    return tables, keys
-
-
-def silver_incremental_refresh(spark: SparkSession, folder: str, day: dt.date = dt.date(2026, 6, 15)) -> DataFrame:
-    """Refreshes sales invoices, their lines and line taxes for the keys that
-    changed on ``day`` only (other rows are kept as they were) and publishes
-    the three tables together, in one run folder."""
+def silver_incremental_refresh(spark: SparkSession, folder: str, day: dt.date = dt.date(2026, 6, 15),
+                               root: str | None = None) -> DataFrame:
+    """Refreshes sales invoices, their lines and line taxes for the keys that changed on ``day``.
+
+    Reads the stored tables (built from earlier runs where missing) and the day's
+    landed rows, rewrites the buckets of changed keys and commits the three
+    tables together.  An invoice whose stored state arrived later keeps it."""
     L.configure(spark)
-    tables, keys = refreshed_invoices(spark, folder, day)
-    out = W.new_run_folder(spark, "invoices-refresh")
-    refreshed = W.publish_all(tables, out)
-    n_keys = _count(keys)
-    counts = W.row_counts(refreshed)
+    store = open_store(spark, root, "invoices-refresh")
+    if any(f"silver/{t}" not in store for t in REFRESHED):
+        save_silver(store, Lake(spark, folder, before_day(day)).silver_tables(REFRESHED))
+    runs = L.sync_runs(spark, folder)
+    ids = [r.run_id for r in day_runs(runs, day).select("run_id").distinct().collect()]
+    landed = W.cut_lineage(B.bronze_table(spark, folder, "facturas_venta", rows_of(ids), runs=runs))
+    later = (store.read("silver/facturas_venta").select(F.col("api_id").alias("id"), "api_sync_at").join(landed, "id")
+             .where(F.col("api_sync_at") > F.col("sincronizado_en")).select("id"))
+    fresh = Lake(spark, folder, bronze={"facturas_venta": W.cut_lineage(landed.join(later, "id", "left_anti"))})
+    changed = fresh.bronze("facturas_venta")
+    parts = W.run_concurrently((t, lambda t=t, key=key: store.prepare_change(f"silver/{t}", changed.select(F.col("id").alias(key)), fresh.silver(t)))
+                               for t, key in REFRESHED.items())
+    store.commit(*parts.values())
+    n_keys, counts = landed.count(), W.row_counts({t: store.read(f"silver/{t}") for t in REFRESHED})
     return _report(spark, [(t, counts[t], n_keys) for t in REFRESHED],
                    "table_name string, rows bigint, changed_keys bigint")

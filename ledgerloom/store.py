@@ -36,6 +36,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS):
         self.spark, self.root, self.buckets = spark, root.rstrip("/"), buckets
         self._lock = threading.Lock()
+        self._last = ("", "")
 
     def _path(self, *parts: str):
         path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path("/".join((self.root, *parts)))
@@ -49,7 +50,10 @@ class TableStore:
         states = [n for n in self._names("states") if n.endswith(".json")]
         if not states:
             return 0, {"tables": {}, "values": {}}
-        text = self.spark.read.text(f"{self.root}/states/{states[-1]}", wholetext=True).first()[0]
+        last, text = self._last
+        if last != states[-1]:
+            text = self.spark.read.text(f"{self.root}/states/{states[-1]}", wholetext=True).first()[0]
+            self._last = states[-1], text
         return int(states[-1].split(".")[0]), json.loads(text)
 
     def __contains__(self, table: str) -> bool:
@@ -66,6 +70,10 @@ class TableStore:
     def read(self, table: str) -> DataFrame:
         return self._read(self._state()[1]["tables"][table])
 
+    def read_prepared(self, prepared: dict[str, dict]) -> DataFrame:
+        """The one table that :meth:`prepare` wrote."""
+        return self._read(*prepared.values())
+
     def _read(self, entry: dict, buckets: list[int] | None = None) -> DataFrame:
         schema = T.StructType.fromJson(entry["schema"])
         paths = [f"{self.root}/{p}" for b, p in entry["folders"].items() if buckets is None or int(b) in buckets]
@@ -108,18 +116,13 @@ class TableStore:
             for tables in prepared:
                 state["tables"].update(tables)
             state["values"].update(values)
-            fs, new = self._path("states", f"{number + 1:012d}.new")
+            fs, new = self._path("states", f"{uuid.uuid4().hex}.new")
             out = fs.create(new, False)
             out.write(bytearray(json.dumps(state).encode()))
             out.close()
             if not fs.rename(new, self._path("states", f"{number + 1:012d}.json")[1]):
                 raise OSError(f"another job has committed to {self.root}")
 
-    def save_each(self, frames: dict[str, DataFrame], key: str | None = None) -> dict[str, DataFrame]:
-        """Writes tables concurrently and commits each as soon as it is written."""
-        W.run_concurrently((t, lambda t=t, df=df: self.commit(self.prepare(t, df, key))) for t, df in frames.items())
-        return {t: self.read(t) for t in frames}
-
     def save_together(self, frames: dict[str, DataFrame], keys: dict[str, str] | None = None, check=None) -> dict[str, DataFrame]:
         """Writes tables concurrently and commits them at once, after ``check`` has seen them as written."""
         keys = keys or {}

@@ -167,22 +167,6 @@ def test_keyed_upsert_equals_current_records(spark, folder):
     assert {v[2] for v in merged.values()} <= {"stored", "batch"}
 
 
-def test_incremental_refresh_equals_full_build_up_to_the_day(spark, folder):
-    import datetime as dt
-
-    from pyspark.sql import functions as F
-    from tests.helpers import rows_of_spark, same_bag
-
-    day = dt.date(2026, 6, 14)  # a day on which invoice states landed in the sf0.01 tables
-    tables, keys = pipeline.refreshed_invoices(spark, folder, day)
-    assert keys.count() > 0
-    end = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
-    full = Lake(spark, folder, L.RowScope(run_filter=F.col("started_at") < F.lit(end)))
-    for name, df in tables.items():
-        ok, diff = same_bag(rows_of_spark(df), rows_of_spark(full.silver(name).select(*df.columns)))
-        assert ok, (name, diff)
-
-
 def test_bill_payment_reconciliation_matches_brute_force(spark, folder):
     lake = Lake(spark, folder)
     known = {r.api_id for r in lake.silver("pagos").select("api_id").collect()}

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ledgerloom.jobs import checks
+from ledgerloom.jobs import checks, pipeline
 from ledgerloom.operators import integrity as I
 from ledgerloom.plans import silver_children as SC
 from ledgerloom.plans.lake import Lake
@@ -51,7 +51,7 @@ def test_child_and_tax_rows_have_parents(spark, data_dir):
 
 
 def test_reconcile_counts_all_ok(spark, data_dir):
-    rows = checks.reconcile_counts(spark, os.path.join(data_dir, "sf0.01")).collect()
+    rows = pipeline.reconcile_counts(spark, os.path.join(data_dir, "sf0.01")).collect()
     assert len(rows) == 17 and all(r.status == "OK" for r in rows)
 
 

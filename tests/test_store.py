@@ -1,0 +1,115 @@
+"""Stored tables: commits are whole, changes stay in their buckets, and jobs go on from what others stored."""
+
+import datetime as dt
+import os
+
+import pytest
+from pyspark.sql import functions as F
+
+from ledgerloom import workspace as W
+from ledgerloom.jobs import pipeline
+from ledgerloom.operators import integrity as I
+from ledgerloom.plans.lake import HEADER_TABLES, Lake
+from ledgerloom.sources import landing as L
+from ledgerloom.store import TableStore
+from tests.helpers import rows_of_spark, same_bag
+
+
+@pytest.fixture
+def store(spark):
+    return TableStore(spark, W.new_run_folder(spark, "test"))
+
+
+@pytest.fixture(scope="module")
+def loaded(spark, data_dir):
+    """Root of a store with all bronze and silver tables, and the report of its bronze load."""
+    root, folder = W.new_run_folder(spark, "test"), os.path.join(data_dir, "sf0.001")
+    report = pipeline.bronze_full_load(spark, folder, root).collect()
+    return root, folder, report
+
+
+def test_a_change_rewrites_only_its_buckets(spark, store):
+    store.commit(store.prepare("t", spark.range(1000).selectExpr("id", "'old' AS v"), "id"), cursor="monday")
+    before = store.folders("t")
+    new = spark.createDataFrame([(7, "new"), (5000, "new")], "id bigint, v string")
+    gone = spark.createDataFrame([(7,), (5000,), (8,)], "id bigint")
+    store.commit(store.prepare_change("t", gone, new))
+    after = TableStore(spark, store.root).folders("t")
+    assert 1 <= sum(after[b] != before.get(b) for b in after) <= 3
+    rows = {r.id: r.v for r in store.read("t").collect()}
+    assert len(rows) == 1000 and rows[7] == rows[5000] == "new" and 8 not in rows and rows[9] == "old"
+    assert store.value("cursor") == "monday"
+
+
+def test_tables_that_fail_their_check_never_show(spark, store):
+    def refuse(tables):
+        raise ValueError("made to fail")
+
+    store.save_together({"a": spark.range(3), "b": spark.range(0)}, {"b": "id"})
+    with pytest.raises(ValueError):
+        store.save_together({"a": spark.range(9), "c": spark.range(9)}, check=refuse)
+    assert store.read("a").count() == 3 and store.read("b").count() == 0 and "c" not in store
+
+
+def test_silver_is_built_from_stored_bronze(spark, loaded, tmp_path):
+    root, folder, report = loaded
+    assert {r.endpoint: r.rows for r in pipeline.bronze_full_load(spark, folder, root).collect()} == {r.endpoint: r.rows for r in report}
+    rows = {r.table_name: r.rows for r in pipeline.silver_header_build(spark, str(tmp_path), root).collect()}  # nothing landed here
+    assert rows["contactos"] == Lake(spark, folder).silver("contactos").count() > 0
+
+
+def test_count_comparison_sees_a_lost_row(spark, loaded):
+    root, folder, _ = loaded
+    assert {r.status for r in pipeline.reconcile_counts(spark, folder, root).collect()} == {"OK"}
+    store = TableStore(spark, root)
+    whole = store.read("silver/usuarios")
+    store.commit(store.prepare("silver/usuarios", whole.limit(whole.count() - 1)))
+    got = {r.table_name: r.status for r in pipeline.reconcile_counts(spark, folder, root).collect()}
+    assert {t for t, s in got.items() if s == "REVISAR"} == {"usuarios"} and len(got) == len(HEADER_TABLES)
+
+
+def test_deletes_change_the_stored_tables(spark, loaded):
+    root, folder, _ = loaded
+    report = pipeline.set_null_on_delete(spark, folder, root).collect()
+    store = TableStore(spark, root)
+    assert len(report) == 7 and report[0].contactos_after == store.read("silver/contactos").count()
+    assert store.read("silver/contactos").where("estado = 'inactive'").count() == 0
+    pipeline.cascade_delete(spark, folder, root)
+    assert store.read("silver/facturas_venta").where("estado = 'void'").count() == 0
+    lines = store.read("silver/facturas_venta_items")
+    assert lines.count() > 0
+    assert lines.join(store.read("silver/facturas_venta"), F.col("factura_api_id") == F.col("api_id"), "left_anti").count() == 0
+
+
+def test_deleting_a_parent_clears_references_to_it(spark):
+    people = spark.createDataFrame([("1", "inactive"), ("2", "active"), ("3", None)], "api_id string, estado string")
+    bills = spark.createDataFrame([("a", "1"), ("b", "2"), ("c", None), ("d", "1"), ("e", "9")], "api_id string, who string")
+    out, report = I.delete_and_clear({"people": people, "bills": bills}, "people", F.col("estado") == "inactive",
+                                     [I.Relation("bills", "who", "people")])
+    assert {r.api_id for r in out["people"].collect()} == {"2", "3"}
+    assert {r.api_id: r.who for r in out["bills"].collect()} == {"a": None, "b": "2", "c": None, "d": None, "e": "9"}
+    assert [r.cleared for r in report.collect()] == [2]
+
+
+def test_a_day_is_applied_to_stored_tables(spark, data_dir):
+    folder, root = os.path.join(data_dir, "sf0.01"), W.new_run_folder(spark, "test")
+    day = dt.date(2026, 6, 14)  # a day on which invoice states landed
+    report = pipeline.silver_incremental_refresh(spark, folder, day, root).collect()
+    assert report[0].changed_keys > 0
+    end = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
+    full = Lake(spark, folder, L.RowScope(run_filter=F.col("started_at") < F.lit(end)))
+    for name in pipeline.REFRESHED:
+        df = TableStore(spark, root).read(f"silver/{name}")
+        ok, diff = same_bag(rows_of_spark(df), rows_of_spark(full.silver(name).select(*df.columns)))
+        assert ok, (name, diff)
+
+
+def test_the_cursor_leads_to_the_next_day(spark, data_dir):
+    folder, root = os.path.join(data_dir, "sf0.01"), W.new_run_folder(spark, "test")
+    first = {r.endpoint: r for r in pipeline.bronze_incremental_load(spark, folder, dt.date(2026, 6, 14), root).collect()}
+    store = TableStore(spark, root)
+    assert store.value("incremental_cursor") == "2026-06-14"
+    second = {r.endpoint: r for r in pipeline.bronze_incremental_load(spark, folder, None, root).collect()}
+    assert store.value("incremental_cursor") == "2026-06-15"
+    assert all(second[e].stored_before == r.rows_after for e, r in first.items() if e in second)
+    assert store.read("bronze/facturas_venta").count() == second["/invoices"].rows_after
