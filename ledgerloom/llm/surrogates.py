@@ -3,13 +3,13 @@
 Detected are e-mail addresses, phone and payment card numbers, IPv4 addresses,
 access keys, assigned secrets, and names after a form of address.  A value's
 surrogate follows from a secret key, so the same value gets the same surrogate in
-every document.  Digits become digits and letters letters of their case, marks
+every document.  Secrets without a letter or digit are masked already and stay.  Digits become digits and letters letters of their case, marks
 stay; cards keep a valid check digit, addresses valid parts, names their script
 and the gender of the form of address.
 
 Distinct values must keep distinct surrogates, and no surrogate may be a value that
-occurs.  All values are checked for that at once; those that clash draw again until
-none is left.
+occurs.  All values are checked for that at once; those that clash draw again, longer
+ones after a few draws, until none is left.
 
 Null texts stay null.  Repeated rows get the same result; texts without such data
 are returned unchanged.
@@ -45,6 +45,8 @@ PATTERNS = {
 DETECT = re.compile("|".join(f"(?P<{kind}>{p})" for kind, p in PATTERNS.items()))
 #: What a text must hold to be searched.
 HINT = rf"[0-9@]|password=|token|secret=|api_key=|\b(?:{FEMALE}|{MALE})\b"
+#: Draws in a value's own format before longer surrogates are drawn.
+OWN_FORMAT_DRAWS = 4
 #: Syllables for names, by script; the last two are the endings of female and male names.
 SYLLABLES = {
     "LATIN": ("ba be da do fe ga ka la le li lo ma me mi na ni no ra re ri ro sa se ta te ti va ve vi".split(), "na", "n"),
@@ -67,12 +69,14 @@ def detect(text: str) -> Iterator[tuple[str, str, int, int]]:
             continue
         if kind in ("female", "male"):
             start += m[0].rindex(" ") + 1
+        if kind == "secret" and not any(c.isalpha() or c.isdigit() for c in m[0]):
+            continue
         yield kind, text[start : m.end()], start, m.end()
 
 
 def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
     """A value of the same kind and format that only the key leads to."""
-    stream = hashlib.shake_256(hmac.digest(key, f"{kind}\n{value}\n{attempt}".encode(), "sha256")).digest(4 * len(value) + 64)
+    stream = hashlib.shake_256(hmac.digest(key, f"{kind}\n{value}\n{attempt}".encode(), "sha256")).digest(4 * (len(value) + attempt) + 64)
     draws = (int.from_bytes(stream[i : i + 4]) for i in range(0, len(stream), 4))
 
     def like(c: str) -> str:
@@ -87,13 +91,18 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
         syllables, *ends = SYLLABLES[script]
         name = "".join(syllables[next(draws) % len(syllables)] for _ in range(3 + attempt // 4)) + ends[kind == "male"]
         return name.upper() if value.isupper() else name.capitalize()
+    longer = max(0, attempt - OWN_FORMAT_DRAWS + 1)
     if kind == "email":
         local, _, host = value.partition("@")
-        return "".join(map(like, local)) + "@" + "".join(map(like, host.split(".")[0])) + ".example"
+        return "".join(map(like, local + "a" * longer)) + "@" + "".join(map(like, host.split(".")[0])) + ".example"
+    if kind == "ip" and longer:
+        return "fd00:" + ":".join(f"{next(draws) % 0xFFFF + 1:x}" for _ in range(7))
     if kind == "ip":
         return ".".join(str(next(draws) % 254 + 1) for _ in range(4))
     if kind == "access_key":
         return value[:4] + "".join(like(c) if c.isalpha() else str(next(draws) % 10) for c in value[4:])
+    if kind in ("secret", "phone"):
+        value += next(c for c in reversed(value) if c.isalpha() or c.isdigit()) * longer
     if kind == "secret" and re.fullmatch("[0-9a-f]+", value):
         return "".join("0123456789abcdef"[next(draws) % 16] for _ in value)
     if kind == "phone":
