@@ -1,7 +1,8 @@
 """Replaces personal data and secrets by keyed surrogates of the same kind and format.
 
 Detected are e-mail addresses, phone and payment card numbers, IPv4 addresses,
-access keys, assigned secrets, and names after a form of address.  A value's
+access keys, assigned secrets, and names: all capitalised words after a form of
+address, and every other mention of them in the same document.  A value's
 surrogate follows from a secret key, so the same value gets the same surrogate in
 every document.  Secrets without a letter or digit are masked already and stay.  Digits become digits and letters letters of their case, marks
 stay; cards keep a valid check digit, addresses valid parts, names their script
@@ -30,21 +31,30 @@ from ledgerloom import workspace as W
 
 FEMALE = "Mrs|Ms|Miss|Frau|Sra|Señora|Mme|Madame|Госпожа|Κυρία"
 MALE = "Mr|Herr|Sr|Señor|Monsieur|Господин|Κύριος"
-#: A capitalised word.
-NAME = r"[^\W\d_a-zß-öø-ÿа-яα-ω][^\W\d_]+"
+_LOWER = "".join(filter(str.islower, map(chr, range(0x2000))))
+_CAPITAL = rf"[^\W\d_{_LOWER}]"
+#: A capitalised word that is no form of address or title.
+NAME = rf"\b(?!(?:{FEMALE}|{MALE}|Dr|Prof)\b){_CAPITAL}[^\W\d_]+"
+#: What may stand before a word of a name: titles, initials, "O'" and the like.
+_BEFORE = rf"(?:(?:Dr|Prof)\b\.? ?|{_CAPITAL}\. ?|{_CAPITAL}['’]|(?:von|van|de|der|den|del|la|da|di|du) )*"
+FULL_NAME = rf"{_BEFORE}{NAME}(?:[ -]{_BEFORE}{NAME})*"
+SECRET_NAMES = "password|token|secret|api[_-]?key"
 PATTERNS = {
     "email": r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
     "access_key": r"\b(?:AKIA|ASIA)[0-9A-Z]{16}\b|\bgh[pousr]_[0-9A-Za-z]{36}\b",
-    "secret": r"""(?<=password=)[^\s"',;]+|(?<=token = ")[^"\s]+|(?<=token=)[^\s"',;]+|(?<=secret=)[^\s"',;]+|(?<=api_key=)[^\s"',;]+""",
+    "secret": rf"""(?i:{SECRET_NAMES})["']?[ \t]*[:=]+>?[ \t]*(?:"[^"\n]+"|'[^'\n]+'|["']?[^\s"',;]+)""",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
     "phone": r"(?<![\w+])\+\d{1,3}[ -]?(?:\(\d{1,4}\)[ -]?)?\d{2,4}(?:[ -]?\d{2,4}){1,4}(?!\d)|(?<![\w(])\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<![\w-])\d{3}-\d{3}-\d{4}(?![\w-])",
     "card": r"(?<![\w-])\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,7}(?![\w-])",
-    "female": rf"\b(?:{FEMALE})\.? {NAME}",
-    "male": rf"\b(?:{MALE})\.? {NAME}",
+    "female": rf"\b(?:{FEMALE})\.? {FULL_NAME}",
+    "male": rf"\b(?:{MALE})\.? {FULL_NAME}",
 }
 DETECT = re.compile("|".join(f"(?P<{kind}>{p})" for kind, p in PATTERNS.items()))
+_NAME = re.compile(NAME)
+_ASSIGNED = re.compile(rf"""(?i:{SECRET_NAMES})["']?[ \t]*[:=]+>?[ \t]*["']?""")
+_OWN_KIND = re.compile("|".join(f"(?P<{kind}>{PATTERNS[kind]})" for kind in ("email", "access_key")))
 #: What a text must hold to be searched.
-HINT = rf"[0-9@]|password=|token|secret=|api_key=|\b(?:{FEMALE}|{MALE})\b"
+HINT = rf"[0-9@]|(?i:{SECRET_NAMES})|(?:{FEMALE}|{MALE})\.? "
 #: Draws in a value's own format before longer surrogates are drawn.
 OWN_FORMAT_DRAWS = 4
 #: Syllables for names, by script; the last two are the endings of female and male names.
@@ -62,16 +72,40 @@ def luhn(digits: str) -> bool:
 
 
 def detect(text: str) -> Iterator[tuple[str, str, int, int]]:
-    """``(kind, value, start, end)`` of what is found, in order; of a name without the form of address."""
+    """``(kind, value, start, end)`` of what is found, in order; names word by word, without the form of address."""
+    found, names = [], {}
     for m in DETECT.finditer(text):
-        kind, start = m.lastgroup, m.start()
+        kind, start, end = m.lastgroup, m.start(), m.end()
         if kind == "card" and not luhn(re.sub(r"\D", "", m[0])):
             continue
         if kind in ("female", "male"):
-            start += m[0].rindex(" ") + 1
-        if kind == "secret" and not any(c.isalpha() or c.isdigit() for c in m[0]):
+            for word in _NAME.finditer(text, start, end):
+                names.setdefault(word[0], kind)
+                found.append((kind, word[0], *word.span()))
             continue
-        yield kind, text[start : m.end()], start, m.end()
+        if kind == "secret":
+            start = _ASSIGNED.match(text, start).end()
+            end -= text[start - 1] in "\"'" and text[end - 1] == text[start - 1]
+            if not any(c.isalpha() or c.isdigit() for c in text[start:end]):
+                continue
+            own = _OWN_KIND.fullmatch(text, start, end)
+            kind = own.lastgroup if own else kind
+        found.append((kind, text[start:end], start, end))
+    return _with_mentions(text, found, names) if names else iter(found)
+
+
+def _with_mentions(text: str, found: list[tuple[str, str, int, int]], names: dict[str, str]) -> Iterator[tuple[str, str, int, int]]:
+    """``found`` and the other mentions of ``names``; each is of the kind that the name last had, or has first."""
+    at = 0
+    for item in [*found, None]:
+        for word in _NAME.finditer(text, at, item[2] if item else len(text)):
+            if word[0] in names:
+                yield names[word[0]], word[0], *word.span()
+        if item:
+            yield item
+            at = item[3]
+            if item[1] in names and item[0] in ("female", "male"):
+                names[item[1]] = item[0]
 
 
 def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
