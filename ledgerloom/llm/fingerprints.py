@@ -5,8 +5,9 @@ of neighbouring words inside it, the one with the smallest hash is the first or
 the last.  Whether a run is an anchor depends on its own words alone, so an
 edit elsewhere never moves the anchors of untouched passages.
 
-A fingerprint holds the ``KEPT`` anchors with the smallest hashes: 16 hex digits
-each, ten of the hash and six of the word position.  Equal texts have equal
+A fingerprint holds the ``KEPT`` anchors with the smallest hashes, each hash once
+at its first position: 16 hex digits each, ten of the hash and six of the word
+position.  Equal texts have equal
 fingerprints.  A text without an anchor (null, empty or short) has one, of the
 hash of the whole text at position 0.
 """
@@ -25,7 +26,7 @@ _NONE = (1 << 63) - 1
 
 
 def anchors(text: Column) -> Column:
-    """All anchors of a text, ascending: longs with the hash above the low 24 bits, which hold the position."""
+    """The anchors of a text, ascending: longs with the hash above the low 24 bits, which hold its first position."""
     def pick(h: Column, pairs: Column) -> Column:
         def anchor(first: Column, i: Column) -> Column:
             inner = [F.get(pairs, i + k) for k in range(1, K - 2)]
@@ -37,7 +38,8 @@ def anchors(text: Column) -> Column:
     found = let(F.transform(words(text), lambda w: F.xxhash64(w)),
                 lambda h: let(F.transform(h, lambda x, i: F.xxhash64(x, F.get(h, i + 1))), lambda pairs: pick(h, pairs)))
     whole = F.array(_pack(F.xxhash64(F.coalesce(text, F.lit(""))), F.lit(0)))
-    return let(found, lambda a: F.when(F.size(a) > 0, F.sort_array(a)).otherwise(whole))
+    first = lambda a: F.filter(a, lambda x, i: (i == 0) | (F.shiftright(x, 24) != F.shiftright(F.get(a, i - 1), 24)))
+    return let(F.sort_array(found), lambda a: F.when(F.size(a) > 0, first(a)).otherwise(whole))
 
 
 def _pack(value: Column, position: Column) -> Column:
