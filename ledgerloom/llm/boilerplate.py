@@ -7,7 +7,9 @@ those between get an exact distinct count.
 
 A boilerplate line stays in the document with the smallest ``doc_id`` that holds
 it, so no wording is lost from the corpus; all others lose it.  Lines of fewer
-than ``min_words`` words are never removed.  Lines are compared by 64-bit hash.
+than ``min_words`` words also recur in ordinary prose and must stand on twice as many
+sites.  Such lines without a letter or digit (rules, brackets) always stay.  Lines
+are compared by 64-bit hash.
 A null text stays null; rows with a null site count as no site; a document that
 loses all its lines stays, with an empty text.
 """
@@ -21,18 +23,20 @@ from ledgerloom.llm.columns import WORD
 
 MIN_SITES = 10
 MIN_WORDS = 3
+#: How many times as many sites a line of fewer words must stand on.
+SHORT_SPREAD = 2
 SKETCH_ERROR = 0.15
 
 
-def shared_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
-    """``(line, keeper)`` for the line hashes of ``lines(doc_id, site, line)`` on ``min_sites`` sites or more."""
+def shared_lines(lines: DataFrame) -> DataFrame:
+    """``(line, keeper)`` for the line hashes of ``lines(doc_id, site, line, min_sites)`` on ``min_sites`` sites or more."""
     spread = (lines.groupBy("line")
-              .agg(F.approx_count_distinct("site", SKETCH_ERROR).alias("sites"), F.min("doc_id").alias("keeper"))
-              .where(F.col("sites") * 2 >= min_sites))
-    near = spread.where(F.col("sites") <= 2 * min_sites)
-    exact = (lines.join(near, "line", "left_semi").groupBy("line").agg(F.countDistinct("site").alias("sites"))
-             .where(F.col("sites") >= min_sites))
-    return (spread.where(F.col("sites") > 2 * min_sites).select("line", "keeper")
+              .agg(F.approx_count_distinct("site", SKETCH_ERROR).alias("sites"), F.min("doc_id").alias("keeper"), F.max("min_sites").alias("min_sites"))
+              .where("sites * 2 >= min_sites"))
+    near = spread.where("sites <= 2 * min_sites")
+    exact = (lines.join(near.select("line"), "line", "left_semi").groupBy("line").agg(F.countDistinct("site").alias("sites"), F.max("min_sites").alias("min_sites"))
+             .where("sites >= min_sites"))
+    return (spread.where("sites > 2 * min_sites").select("line", "keeper")
             .unionByName(near.join(exact.select("line"), "line", "left_semi").select("line", "keeper")))
 
 
@@ -40,8 +44,10 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = M
     """``docs`` with boilerplate lines taken out of ``text``; adds ``n_removed`` (lines)."""
     long_enough = rf"^[\x20\x09-\x0D]*({WORD}[\x20\x09-\x0D]+){{{min_words - 1}}}{WORD}"
     lines = (docs.select("doc_id", F.col(site).alias("site"), F.explode(F.array_distinct(F.split("text", "\n"))).alias("line"))
-             .where(F.col("line").rlike(long_enough)).withColumn("line", F.xxhash64("line")))
-    gone = (lines.select("doc_id", "line").join(shared_lines(lines, min_sites), "line")
+             .withColumn("min_sites", F.when(F.col("line").rlike(long_enough), min_sites).otherwise(SHORT_SPREAD * min_sites))
+             .where((F.col("min_sites") == min_sites) | F.col("line").rlike(r"[\p{L}\p{N}]"))
+             .withColumn("line", F.xxhash64("line")))
+    gone = (lines.select("doc_id", "line").join(shared_lines(lines), "line")
             .where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
             .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line").alias("_gone")))
     kept = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("_gone", F.xxhash64(line)))
