@@ -56,18 +56,19 @@ def to_text(kept: Column) -> Column:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of anchors that two fingerprints have in common at one displacement, 0 to 1.
+    """Share of anchors that two fingerprints have in common in the same order, 0 to 1.
 
     Only hashes up to the smaller of the two largest are compared, as beyond it
-    one of the fingerprints may have dropped anchors.  Matches count when the
-    distance between their positions is the usual (median) one."""
+    one of the fingerprints may have dropped anchors.  Words put in or left out
+    move later anchors but keep their order."""
     value = lambda x: F.shiftright(x, 24)
     last = lambda x: F.when(F.size(x) < KEPT, F.lit(_NONE)).otherwise(value(F.element_at(x, -1)))
 
     def matched(a: Column, b: Column, hashes: Column) -> Column:
-        moved = F.transform(F.filter(a, lambda x: F.array_contains(hashes, value(x))),
-                            lambda x: F.get(b, (F.array_position(hashes, value(x)) - 1).cast("int")).bitwiseAND(_POSITION) - x.bitwiseAND(_POSITION))
-        return let(F.sort_array(moved), lambda m: F.size(F.filter(m, lambda x: x == F.get(m, F.floor(F.size(m) / 2).cast("int")))))
+        both = F.transform(F.filter(a, lambda x: F.array_contains(hashes, value(x))),
+                           lambda x: F.shiftleft(x.bitwiseAND(_POSITION), 24).bitwiseOR(
+                               F.get(b, (F.array_position(hashes, value(x)) - 1).cast("int")).bitwiseAND(_POSITION)))
+        return _longest_ascent(F.transform(F.sort_array(both), lambda x: x.bitwiseAND(_POSITION)))
 
     end = F.least(last(a), last(b))
     upto = lambda x: F.filter(x, lambda v: value(v) <= end)
@@ -75,6 +76,16 @@ def likeness(a: Column, b: Column) -> Column:
     return F.least(let(upto(a), lambda x: let(upto(b), lambda y: share(x, y))), F.lit(1.0))
 
 
+def _longest_ascent(numbers: Column) -> Column:
+    """Length of the longest subsequence that never falls.
+
+    Of the subsequences of each length the smallest last number is held; a number
+    takes the place of the first that is larger."""
+    def add(ends: Column, x: Column) -> Column:
+        return let(F.filter(ends, lambda e: e <= x), lambda low: F.concat(low, F.array(x), F.slice(ends, F.size(low) + 2, F.size(ends))))
+    return F.size(F.aggregate(numbers, F.array().cast("array<bigint>"), add))
+
+
 def with_previous(docs: DataFrame, key: str, value: str, width: int = 64) -> DataFrame:
     """Adds ``next_<value>``: the value of the row with the next smaller key, or of the largest key for the smallest.
 

@@ -20,3 +20,9 @@ def test_repeated_passages_match_themselves(spark):
 def test_a_repeated_phrase_does_not_fill_the_fingerprint(spark):
     phrase = WORDS[:12] * 200
     assert likeness(spark, " ".join(phrase + WORDS[100:300]), " ".join(phrase + WORDS[300:500])) < 0.5
+
+
+def test_inserted_and_deleted_words_keep_the_likeness(spark):
+    edited = [w for i, w in enumerate(WORDS) for w in ([w, "new"] if i in (100, 250, 400) else [] if i == 500 else [w])]
+    assert likeness(spark, " ".join(WORDS), " ".join(edited)) > 0.85
+    assert likeness(spark, " ".join(WORDS), " ".join(WORDS[300:] + WORDS[:300])) < 0.7
