@@ -1,10 +1,11 @@
 """Finds licence notices by conditional compression.
 
 A block of text that repeats a template shrinks far more when the template is
-given to zstandard as a raw dictionary.  For every candidate block (a line with a
-licence word and what follows, as long as the template) the templates are ranked
-by how much they reduce its size; the best is confirmed by the exact differences
-in wording, where words in ``<...>`` of a template stand for anything.
+given to zstandard as a raw dictionary.  Around every licence word, across line
+breaks, the templates that hold the word are laid over the text at that word; each
+whose wording is there, up to a few differences, is a candidate, and the one that
+saves most bytes is reported.  Words in ``<...>`` of a template stand for anything.
+Version numbers and the names of GNU variants must agree.
 
 Null and empty texts hold no notice; repeated rows are reported each.
 """
@@ -21,16 +22,27 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_GNU = ("This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License "
+        "as published by the Free Software Foundation, either version {} of the License")
 #: Usual wordings of notices, by licence identifier.
 TEMPLATES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0.",
                    "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."],
-    "MIT": ["Released under the MIT License.", "Licensed under the MIT License.",
+    "MIT": ["Released under the MIT License.", "Licensed under the MIT License.", "under the MIT License",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), "
             "to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, "
             "and/or sell copies of the Software"],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3."],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
+    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.", _GNU.format("program", "General", "3")],
+    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2.", _GNU.format("program", "General", "2"),
+                "it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation"],
+    "LGPL-3.0": [_GNU.format("library", "Lesser General", "3")],
+    "LGPL-2.1": [_GNU.format("library", "Lesser General", "2.1")],
+    "LGPL-2.0": [_GNU.format("library", "Library General", "2")],
+    "AGPL-3.0": [_GNU.format("program", "Affero General", "3")],
+    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+            "provided that the above copyright notice and this permission notice appear in all copies."],
+    "EPL-2.0": ["This program and the accompanying materials are made available under the terms of the Eclipse Public License v. 2.0"],
+    "EPL-1.0": ["This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0"],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
     "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"],
     "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
@@ -38,14 +50,40 @@ TEMPLATES = {
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
     "all-rights-reserved": ["All rights reserved.", "Copyright <year> <holder>. All rights reserved."],
 }
-CANDIDATE = r"(?i)licen[sc]e|copyright|rights reserved|permission is hereby|redistribution and use"
+CANDIDATE = r"(?i)licen[sc]|copyright|reserved|hereby|redistribution"
 MIN_REDUCTION = 0.25
 MAX_DIFFERENCE = 0.1
-_TOKEN = re.compile(r"<\w+>|[\w./-]*\w")
+#: Words that a placeholder may stand for besides its own.
+PLACEHOLDER_WORDS = 8
+_TOKEN = re.compile(r"<\w+>|\w(?:[\w./-]*\w)?")
+_TELLING = re.compile(r"-(?:.*\d.*)|[+-](?:lesser|affero)")
 
 
-def _size(text: bytes, template: str = "") -> int:
-    return len(_compressor(template).compress(text))
+def _word(token: str) -> str:
+    """A word as compared: in lower case, British "licence" as "license", "v2.0" as "2.0"."""
+    word = token.casefold().replace("licenc", "licens")
+    return word[1:] if word[0] == "v" and word[1:2].isdigit() else word
+
+
+def _template(name: str, text: str) -> tuple[str, tuple[str, ...], frozenset[str], int]:
+    words = tuple(map(_word, _TOKEN.findall(text)))
+    fixed = frozenset(w for w in words if w[0] != "<")
+    return name, words, fixed, len(words) // 5 + 2 + PLACEHOLDER_WORDS * (len(fixed) < len(set(words)))
+
+
+#: By licence word, the templates that hold it and where: ``(licence, words, fixed words, slack), position``.
+_PLACES: dict[str, list] = {}
+for _name, _texts in TEMPLATES.items():
+    for _text in _texts:
+        _entry = _template(_name, _text)
+        for _at, _w in enumerate(_entry[1]):
+            if re.search(CANDIDATE, _w):
+                _PLACES.setdefault(_w, []).append((_entry, _at))
+
+
+@lru_cache(maxsize=20_000)
+def _size(text: str, template: str = "") -> int:
+    return len(_compressor(template).compress(text.encode()))
 
 
 @lru_cache(maxsize=None)
@@ -54,56 +92,58 @@ def _compressor(template: str) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(level=19, dict_data=data, write_content_size=False)
 
 
-def differences(template: str, block: str) -> tuple[list[str], int]:
-    """Words of the template that the block lacks (``-word``) or has more of inside the match (``+word``), and the template's length in words."""
-    want, have = (_TOKEN.findall(x.casefold()) for x in (template, block))
-    steps = [s for s in SequenceMatcher(None, want, have, autojunk=False).get_opcodes()]
-    last = max((i for i, s in enumerate(steps) if s[0] == "equal"), default=-1)
+@lru_cache(maxsize=20_000)
+def differences(want: tuple[str, ...], have: tuple[str, ...]) -> tuple[list[str], int, int]:
+    """Words of the template that the block lacks (``-word``) or has more of inside the match (``+word``), and where in the block the match starts and ends."""
+    steps = SequenceMatcher(None, want, have, autojunk=False).get_opcodes()
+    equal = [i for i, s in enumerate(steps) if s[0] == "equal"]
+    if not equal:
+        return ["-" + w for w in want], 0, 0
     out = []
     for i, (kind, a, b, c, d) in enumerate(steps):
         if kind == "equal" or all(w.startswith("<") for w in want[a:b]) and b > a:
             continue
         out += ["-" + w for w in want[a:b]]
-        if 0 < i < last:
+        if equal[0] < i < equal[-1]:
             out += ["+" + w for w in have[c:d]]
-    return out, len(want)
+    return out, steps[equal[0]][3], steps[equal[-1]][4]
 
 
-@lru_cache(maxsize=20_000)
-def match(block: str) -> tuple[int, tuple[str, float, str]] | None:
-    """Length and ``(licence, size reduction, differences)`` of the best template that the wording confirms."""
-    ranked = []
-    for name, templates in TEMPLATES.items():
-        for template in templates:
-            part = block[: len(template) + len(template) // 5].encode()
-            plain = _size(part)
-            ranked.append(((plain - _size(part, template)) / plain, len(template), name, template))
-    for reduction, _, name, template in sorted(ranked, reverse=True):
-        if reduction < MIN_REDUCTION:
-            return None
-        changed, words = differences(template, block[: len(template) + len(template) // 5])
-        if len(changed) <= MAX_DIFFERENCE * words:
-            return len(template), (name, reduction, " ".join(changed))
-    return None
-
-
-_LONGEST = max(len(t) for ts in TEMPLATES.values() for t in ts) * 6 // 5
+def match(words: list[str], at: int, covered: int = 0) -> tuple[int, int, str, float, str] | None:
+    """``(first word, end, licence, size reduction, differences)`` of the best notice around the licence word ``words[at]``, from word ``covered`` on."""
+    best = None
+    for (name, want, fixed, slack), place in _PLACES.get(words[at], ()):
+        low = max(covered, at - place - slack)
+        have = tuple(words[low : at - place + len(want) + slack])
+        allowed = MAX_DIFFERENCE * len(want)
+        if len(fixed.difference(have)) > allowed:
+            continue
+        changed, start, end = differences(want, have)
+        if len(changed) > allowed or any(map(_TELLING.fullmatch, changed)):
+            continue
+        block = " ".join(have[start:end])
+        plain = _size(block)
+        saved = plain - _size(block, " ".join(want))
+        if saved >= MIN_REDUCTION * plain and (best is None or (saved, -len(changed)) > best[0]):
+            best = (saved, -len(changed)), (low + start, low + end, name, saved / plain, " ".join(changed))
+    return best and best[1]
+
+
+def notices(text: str) -> Iterator[tuple[int, int, str, float, str]]:
+    """``(line, start, licence, size reduction, differences)`` of the notices of a text, in order."""
+    tokens = list(_TOKEN.finditer(text))
+    words = [_word(t[0]) for t in tokens]
+    covered = line = seen = 0
+    for at, word in enumerate(words):
+        if at >= covered and word in _PLACES and (found := match(words, at, covered)):
+            start = tokens[found[0]].start()
+            line, seen, covered = line + text.count("\n", seen, start), start, found[1]
+            yield line, start, *found[2:]
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    word = re.compile(CANDIDATE)
     for batch in batches:
-        rows = []
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-            start = covered = 0
-            for number, line in enumerate(text.split("\n")):
-                if word.search(line):
-                    for sentence in re.finditer(r"[^.!?\s][^!?]*?(?:[.!?](?=\s|$)|$)", line):
-                        at = start + sentence.start()
-                        if at >= covered and word.search(sentence[0]) and (found := match(text[at : at + _LONGEST])):
-                            rows.append((doc_id, number, at, *found[1]))
-                            covered = at + found[0]
-                start += len(line) + 1
+        rows = [(doc_id, *found) for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()) for found in notices(text)]
         if rows:
             yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.string(), pa.float64(), pa.string()))],
                                   names=["doc_id", "line", "start", "license", "reduction", "differences"])
