@@ -113,8 +113,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, bits: i
 
 
 def keep_one(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` with one document of every class: the one with the smallest ``doc_id``.
-
-    Expects distinct ids; rows with a null ``doc_id`` are kept."""
-    dropped = near_duplicates(docs, shingle_words, bits).where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+    """``docs`` with one row of every class: the one with the smallest ``doc_id``, a null one only if there is no other.
+
+    Rows are told apart by a key of their own, written out with them so that it
+    stays the same; ``doc_id`` may be null or repeated."""
+    keyed = W.publish(docs.withColumn("_row", F.monotonically_increasing_id()), W.new_run_folder(docs.sparkSession, "near-duplicates"))
+    classes = near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text"), shingle_words, bits).select(F.col("doc_id").alias("_row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_row")).alias("first")
+    kept = keyed.select("_row", "doc_id").join(classes, "_row").groupBy("component_id").agg(first).select("first._row")
+    return keyed.join(kept, "_row", "left_semi").drop("_row")
