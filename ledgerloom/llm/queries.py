@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom import workspace as W
-from ledgerloom.llm import boilerplate, fingerprints, licenses, mixing, packing, quality, repeated_passages, simhash, surrogates, token_shards
+from ledgerloom.llm import boilerplate, fingerprints, licenses, mixing, packing, quality, repeated_passages, secret_ledger, simhash, surrogates, token_shards
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,3 +87,22 @@ def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
 def boilerplate_free_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without the lines that ten or more sources share."""
     return boilerplate.remove_boilerplate(_documents(spark, folder)).select("doc_id", "source", "text", "n_removed")
+
+
+def secret_findings(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:
+    """Secrets in every document: counts and a digest of the three general kinds, and the spans of all kinds.
+
+    ``ledger`` is the folder that remembers scanned contents; without one, everything is scanned."""
+    docs = _documents(spark, folder).select("doc_id", "text")
+    found = secret_ledger.find_secrets(docs, ledger or W.new_run_folder(spark, "secret-ledger"))
+    general = ("assign", "access", "hex")
+
+    def of(*kinds: str) -> Column:
+        return F.filter("found", lambda s: s["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id", *[F.size(of(k)).cast("long").alias(f"n_{k}") for k in general],
+        F.sha2(listed(of(*general)), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
