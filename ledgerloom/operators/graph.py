@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from ledgerloom import workspace as W
 
-QTY = "decimal(28,6)"
-
 
 def expand_paths(edges: DataFrame) -> DataFrame:
     """Expands every parent of ``edges(parent, child, qty)`` to the leaves it reaches.
@@ -22,10 +20,10 @@ def expand_paths(edges: DataFrame) -> DataFrame:
     A child that is itself a parent is expanded; any other child is a leaf.  A
     child already on the current path ends the path as a leaf marked
     ``cycle``.  Returns one row per path: ``root, leaf, qty, depth, cycle``,
-    where ``qty`` is the product along the path (NULL if any factor is)."""
+    where ``qty`` is the product along the path as a double (NULL if any factor is)."""
     parents = edges.select(F.col("parent").alias("_p")).distinct().withColumn("_expandable", F.lit(True))
     frontier = edges.select(F.col("parent").alias("root"), F.col("child").alias("node"),
-                            F.col("qty").cast(QTY).alias("qty"), F.lit(1).alias("depth"),
+                            F.col("qty").cast("double").alias("qty"), F.lit(1).alias("depth"),
                             F.array(F.col("parent")).alias("path"))
     leaves = []
     while True:
@@ -40,7 +38,7 @@ def expand_paths(edges: DataFrame) -> DataFrame:
             break
         step = edges.select(F.col("parent").alias("node"), F.col("child").alias("_next"), F.col("qty").alias("_q"))
         frontier = grow.join(step, "node").select(
-            "root", F.col("_next").alias("node"), (F.col("qty") * F.col("_q")).cast(QTY).alias("qty"),
+            "root", F.col("_next").alias("node"), (F.col("qty") * F.col("_q").cast("double")).alias("qty"),
             (F.col("depth") + 1).alias("depth"), F.concat("path", F.array(F.col("node"))).alias("path"))
     out = leaves[0]
     for df in leaves[1:]:

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom import workspace as W
 from ledgerloom.sources.landing import union_all
 
 
@@ -117,7 +118,7 @@ def nullify_orphans(spark: SparkSession, tables: dict[str, DataFrame],
         ok = (r.child in tables and r.parent in tables and r.column in tables[r.child].columns
               and r.parent_column in tables[r.parent].columns)
         (present if ok else skipped).append(r)
-    orphans = orphan_keys(tables, present).persist()
+    orphans = W.cut_lineage(orphan_keys(tables, present))
     sizes = {(row["child_table"], row["column_name"]): (row["n"], row["rows"]) for row in
              orphans.groupBy("child_table", "column_name")
              .agg(F.count(F.lit(1)).alias("n"), F.sum("rows").alias("rows")).collect()}
@@ -205,32 +206,3 @@ def foreign_key_violations(tables: dict[str, DataFrame], links: list[Link]) -> D
                       for s, ln in parents.items()]).distinct()
     return (union_all(counted).join(keys, ["parent_sig", "key_text"], "left_anti")
             .select("relation", "key_text", "rows"))
-
-
-def delete_with_children(tables: dict[str, DataFrame], header: str, deleted: Column,
-                         children: list[tuple[str, str]]) -> dict[str, DataFrame]:
-    """Cascade delete: removes header rows matching ``deleted`` and the rows of
-    ``children`` (table, column with the header's key) that belong to them."""
-    gone = tables[header].where(deleted).select(F.col("api_id").alias("_gone")).distinct()
-    out = {header: tables[header].where(~F.coalesce(deleted, F.lit(False)))}
-    for name, parent_col in children:
-        out[name] = tables[name].join(gone, F.col(parent_col) == F.col("_gone"), "left_anti")
-    return out
-
-
-def delete_and_clear(tables: dict[str, DataFrame], parent: str, deleted: Column,
-                     relations: list[Relation]) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Set-null delete: removes ``parent`` rows matching ``deleted`` and sets references to them to NULL.
-
-    Returns the changed tables and ``(child_table, column_name, cleared)``, one row per relation."""
-    spark = tables[parent].sparkSession
-    gone = tables[parent].where(deleted).select(F.col("api_id").cast("string").alias("_gone")).distinct()
-    out = {parent: tables[parent].where(~F.coalesce(deleted, F.lit(False)))}
-    for r in relations:
-        df = out.get(r.child, tables[r.child])
-        marked = df.join(gone, F.col(r.column).cast("string") == F.col("_gone"), "left")
-        out[r.child] = marked.withColumn(r.column, F.when(F.col("_gone").isNull(), F.col(r.column))).drop("_gone")
-    counts = (key_counts(tables, relations).join(gone, F.col("key") == F.col("_gone"), "left_semi")
-              .groupBy("child_table", "column_name").agg(F.sum("rows").alias("cleared")))
-    return out, (relations_frame(spark, relations).join(counts, ["child_table", "column_name"], "left")
-                 .select("child_table", "column_name", F.coalesce("cleared", F.lit(0)).cast("long").alias("cleared")))

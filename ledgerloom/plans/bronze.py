@@ -32,12 +32,16 @@ def bronze_columns(spec: EntitySpec, schema: T.StructType) -> list[str]:
 
 def bronze_table(spark: SparkSession, folder: str, spec: EntitySpec | str,
                  scope: L.RowScope | None = None, rows: DataFrame | None = None,
-                 runs: DataFrame | None = None) -> DataFrame:
-    """Current typed bronze rows of one entity."""
+                 runs: DataFrame | None = None, arrival: bool = False) -> DataFrame:
+    """Current typed bronze rows of one entity; with ``arrival`` also where each row landed (``ARRIVED``)."""
     spec = BY_TABLE[spec] if isinstance(spec, str) else spec
     rows = landed_rows(spark, folder, spec) if rows is None else rows
     recs, schema = L.current_records(spark, folder, spec, scope, rows=rows, runs=runs)
-    return recs.selectExpr(*bronze_columns(spec, schema))
+    return recs.selectExpr(*bronze_columns(spec, schema), *(ARRIVED[1:] if arrival else ()))
+
+
+#: Columns by which stored rows are ordered in time.
+ARRIVED = ("sincronizado_en", "batch_id", "position")
 
 
 # ---------------------------------------------------------------- catalog view

@@ -13,6 +13,7 @@ from ledgerloom.operators import integrity as I
 from ledgerloom.plans.lake import Lake
 from ledgerloom.plans.specs import BY_ENDPOINT
 from ledgerloom.sources import landing as L
+from tests import landing
 
 
 @pytest.fixture(scope="module")
@@ -199,3 +200,16 @@ def test_components_of_a_long_chain(spark):
     got = G.connected_components(edges).collect()
     assert len(got) == 201 and len({r.component for r in got}) == 1
     assert got[0].component == min(r.node for r in got)
+
+
+def test_small_quantities_are_not_rounded_on_the_way(spark):
+    edges = [("K", "A", Decimal("0.001")), ("A", "B", Decimal("0.0005")), ("B", "C", Decimal(1000))]
+    paths = G.expand_paths(spark.createDataFrame(edges, "parent string, child string, qty decimal(18,6)"))
+    assert paths.where("root = 'K'").selectExpr("cast(sum(qty) AS decimal(28,6))").first()[0] == Decimal("0.0005")
+
+
+def test_invalid_creation_dates_are_not_synced(spark, tmp_path):
+    contacts = [(1, {"id": str(i), "created_at": c}) for i, c in enumerate(
+        ["2026-06-20T10:00:00-04:00", "12:30:00", "2026", None, "2020-01-01T00:00:00Z", "soon"])]
+    folder = landing.write(spark, tmp_path, {"feed_contacts": contacts, "feed_invoices": [(1, {"id": "9"})]})
+    assert [(r.endpoint, r.id) for r in pipeline.incremental_slice(spark, folder).collect()] == [("/contacts", "0")]
