@@ -9,12 +9,13 @@ minimiser's bucket.  Equal windows have equal minimisers, so they meet there:
 * only where a bucket holds different runs from several documents are the runs'
   first copies unpacked, and their windows sorted and counted one by one.
 
-Runs and windows are compared by 128-bit digests of their words.  All grouping
+Runs and windows are compared by 128-bit digests, made of two independent hashes of every word.  All grouping
 is by aggregation, so a passage that a third of the corpus shares is combined
 before it is sent and never gathered in one place.
 
-Null and empty texts have no words.  Repeated rows of one ``doc_id`` count as one
-document; rows with a null ``doc_id`` lose nothing and cause no removal.
+Null and empty texts have no words.  Rows with one ``doc_id`` count as one document,
+also when their texts differ: each text loses what documents with smaller ids hold.  Rows with
+a null ``doc_id`` lose nothing and cause no removal.
 """
 
 from __future__ import annotations
@@ -34,10 +35,11 @@ ANCHOR = 6
 _BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
 
-def _digests(h: np.ndarray, start: np.ndarray, size: np.ndarray) -> list[np.ndarray]:
-    """Two 64-bit digests of each run ``start, size`` of word hashes, the same wherever the run stands."""
+def _digests(words: Words, start: np.ndarray, size: np.ndarray) -> list[np.ndarray]:
+    """Two 64-bit digests of each run of ``size`` words from ``start``, the same wherever the run stands."""
     out = []
-    for base in _BASES:
+    for seed, base in enumerate(_BASES, 1):
+        h = words.hashes(seed)
         inverse = pow(base, -1, 1 << 64)
         up, down = (np.cumprod(np.concatenate((np.ones(1, np.uint64), np.full(len(h), x, np.uint64)))) for x in (base, inverse))
         sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(h ^ np.uint64(base)) * up[:-1])))
@@ -68,7 +70,7 @@ def packed_runs(words: Words) -> tuple[np.ndarray, ...]:
     least = least[at]
     first = np.flatnonzero(np.concatenate(([True], (least[1:] != least[:-1]) | (doc[1:] != doc[:-1]))))
     windows = np.diff(np.concatenate((first, [len(at)])))
-    a, b = _digests(h, at[first], windows + WINDOW - 1)
+    a, b = _digests(words, at[first], windows + WINDOW - 1)
     return least[first].view(np.int64), a, b, doc[first], at[first] - words.first[doc[first]], windows
 
 
@@ -76,8 +78,8 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for i, j in slices(batch["text"]):
             bucket, a, b, doc, start, windows = packed_runs(scan(batch["text"].slice(i, j - i)))
-            yield pa.record_batch([pa.array(bucket), pa.array(a), pa.array(b), batch["doc_id"].take(pa.array(doc + i)),
-                                   pa.array(start, pa.int32()), pa.array(windows, pa.int32())], names=["bucket", "a", "b", "doc_id", "start", "windows"])
+            yield pa.record_batch([pa.array(bucket), pa.array(a), pa.array(b), *(batch[k].take(pa.array(doc + i)) for k in ("doc_id", "part")),
+                                   pa.array(start, pa.int32()), pa.array(windows, pa.int32())], names=["bucket", "a", "b", "doc_id", "part", "start", "windows"])
 
 
 def _spans(value: pa.StructScalar) -> tuple[np.ndarray, np.ndarray]:
@@ -100,8 +102,9 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             places = [_expand(*_spans(s)) for s in batch["spans"].slice(i, j - i)]
             doc = np.repeat(np.arange(i, j), [len(p) for p in places])
             at = np.concatenate(places)
-            a, b = _digests(words.hashes(), at + words.first[doc - i], np.full(len(at), WINDOW))
-            yield pa.record_batch([pa.array(a), pa.array(b), batch["doc_id"].take(pa.array(doc)), pa.array(at, pa.int32())], names=["a", "b", "doc_id", "start"])
+            a, b = _digests(words, at + words.first[doc - i], np.full(len(at), WINDOW))
+            yield pa.record_batch([pa.array(a), pa.array(b), *(batch[k].take(pa.array(doc)) for k in ("doc_id", "part")), pa.array(at, pa.int32())],
+                                  names=["a", "b", "doc_id", "part", "start"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,28 +125,37 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                               names=["doc_id", "kept", "n_words", "n_removed"])
 
 
+def _with_parts(docs: DataFrame) -> DataFrame:
+    """Adds ``part``, which tells different texts with one ``doc_id`` apart; 0 where there is one text only."""
+    texts = docs.select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("h")).groupBy("_id").agg(F.min("h").alias("a"), F.max("h").alias("b"))
+    several = W.publish(texts.where("a <> b").select("_id"), W.new_run_folder(docs.sparkSession, "repeated-ids"))
+    return (docs.join(several, F.col("doc_id") == F.col("_id"), "left")
+            .select("doc_id", F.when(F.col("_id").isNull(), F.lit(0)).otherwise(F.xxhash64("text")).cast("long").alias("part"), "text"))
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """``(doc_id, start, windows)``: the runs of windows that a smaller ``doc_id`` also has."""
-    runs = docs.mapInArrow(_runs, "bucket long, a long, b long, doc_id long, start int, windows int").where("doc_id IS NOT NULL")
+    """``(doc_id, part, start, windows)``: the runs of windows that a smaller ``doc_id`` also has."""
+    runs = docs.mapInArrow(_runs, "bucket long, a long, b long, doc_id long, part long, start int, windows int").where("doc_id IS NOT NULL")
     shared = runs.groupBy("bucket").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("bucket")
     runs = W.cut_lineage(runs.join(shared, "bucket"))
     first = runs.groupBy("bucket", "a", "b").agg(F.min("doc_id").alias("first"))
     mixed = runs.groupBy("bucket").agg(F.min("a").alias("a0"), F.max("a").alias("a1")).where("a0 < a1").select("bucket")
     known = runs.join(first, ["bucket", "a", "b"])
-    whole = known.where("doc_id > first").select("doc_id", "start", "windows")
+    whole = known.where("doc_id > first").select("doc_id", "part", "start", "windows")
     unsure = known.where("doc_id = first").join(mixed, "bucket", "left_semi")
-    windows = _with_spans(docs, unsure).mapInArrow(_unpack, "a long, b long, doc_id long, start int")
+    windows = _with_spans(docs, unsure).mapInArrow(_unpack, "a long, b long, doc_id long, part long, start int")
     earliest = windows.groupBy("a", "b").agg(F.min("doc_id").alias("first"))
-    single = windows.join(earliest, ["a", "b"]).where("doc_id > first").select("doc_id", "start", F.lit(1).alias("windows"))
+    single = windows.join(earliest, ["a", "b"]).where("doc_id > first").select("doc_id", "part", "start", F.lit(1).alias("windows"))
     return whole.unionByName(single)
 
 
 def _with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    listed = spans.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
-    return docs.join(listed, F.col("doc_id") == F.col("_id"), "left").select("doc_id", "text", "spans")
+    listed = (spans.groupBy(F.col("doc_id").alias("_id"), F.col("part").alias("_part"))
+              .agg(F.collect_list(F.struct("start", "windows")).alias("spans")))
+    return docs.join(listed, (F.col("doc_id") == F.col("_id")) & (F.col("part") == F.col("_part")), "left").select("doc_id", "part", "text", "spans")
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """``(doc_id, kept, n_words, n_removed)``; ``kept`` joins the words left by single spaces."""
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    docs = _with_parts(docs.select(F.col("doc_id").cast("long"), "text"))
     return _with_spans(docs, repeated_spans(docs)).mapInArrow(_cut, "doc_id long, kept string, n_words long, n_removed long")

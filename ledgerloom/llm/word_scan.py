@@ -15,8 +15,6 @@ import pyarrow.compute as pc
 
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
-_ODD = np.uint64(0x9E3779B97F4A7C15)
-_POWERS = np.cumprod(np.full(1024, _ODD, dtype=np.uint64))
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -37,15 +35,15 @@ class Words:
     start: np.ndarray
     end: np.ndarray
 
-    def hashes(self) -> np.ndarray:
-        """One 64-bit hash per word; equal words have equal hashes."""
+    def hashes(self, seed: int = 1) -> np.ndarray:
+        """One 64-bit hash per word, of all its bytes and their places; other seeds give independent hashes."""
         if not len(self.start):
             return np.zeros(0, dtype=np.uint64)
         size = self.end - self.start
         border = np.concatenate(([0], np.cumsum(size)))
         inner = np.arange(border[-1]) - np.repeat(border[:-1], size)
-        letters = self.data[inner + np.repeat(self.start, size)].astype(np.uint64) + np.uint64(1)
-        return mix(np.add.reduceat(letters * _POWERS[inner & 1023], border[:-1]))
+        letters = self.data[inner + np.repeat(self.start, size)].astype(np.uint64) + (inner.astype(np.uint64) << np.uint64(8))
+        return mix(np.add.reduceat(mix(letters + np.uint64(seed << 48)), border[:-1]) + size.astype(np.uint64))
 
 
 def scan(texts: pa.Array) -> Words:
