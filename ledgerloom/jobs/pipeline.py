@@ -21,6 +21,7 @@ from ledgerloom.jobs.checks import silver_keys, structural_links
 from ledgerloom.operators import integrity as I
 from ledgerloom.operators.upsert import upsert_by_key
 from ledgerloom.plans import bronze as B
+from ledgerloom.plans import losses
 from ledgerloom.plans import silver_children as SC
 from ledgerloom.plans.lake import CHILD_TABLES, HEADER_TABLES, SILVER_TABLES, TAX_TABLES, Lake
 from ledgerloom.plans.specs import ALL_SPECS, BY_ENDPOINT, BY_TABLE, DOCUMENTS, FEEDS, EntitySpec
@@ -65,13 +66,26 @@ def arrived_later(landed: DataFrame, stored: DataFrame) -> DataFrame:
     return both.where(F.col("s.batch_id").isNull() | (when("l") > when("s"))).select("id", *[f"l.{c}" for c in landed.columns if c != "id"])
 
 
+def undone_runs(store: Warehouse, *specs: EntitySpec) -> list[int]:
+    """Runs that were taken back in the bronze tables of ``specs``."""
+    noted = (store.properties(f"bronze_{s.table}").get("undone_runs", "") for s in specs)
+    return [int(i) for ids in noted for i in ids.split(",") if i]
+
+
+def runs_in_use(spark: SparkSession, folder: str, store: Warehouse, specs: tuple[EntitySpec, ...] = ALL_SPECS) -> DataFrame:
+    """The sync log without undone runs."""
+    undone = undone_runs(store, *specs)
+    runs = L.sync_runs(spark, folder)
+    return runs.where(~F.col("run_id").isin(undone)) if undone else runs
+
+
 def load_bronze(spark: SparkSession, folder: str, store: Warehouse, specs: tuple[EntitySpec, ...] = ALL_SPECS,
                 scope: L.RowScope | None = None) -> dict[str, DataFrame]:
     """Upserts every bronze table (concurrently, each shown once written) and returns them as stored.
 
     Stored keys that are no longer landed stay, and rows that are stored already are not written again."""
     L.configure(spark)
-    runs = L.sync_runs(spark, folder)
+    runs = runs_in_use(spark, folder, store, specs)
 
     def load(spec: EntitySpec) -> DataFrame:
         name, landed = f"bronze_{spec.table}", B.bronze_table(spark, folder, spec, scope, runs=runs, arrival=True)
@@ -81,10 +95,14 @@ def load_bronze(spark: SparkSession, folder: str, store: Warehouse, specs: tuple
     return W.run_concurrently((spec.table, lambda s=spec: load(s)) for spec in specs)
 
 
-def bronze_full_load(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+def bronze_full_load(spark: SparkSession, folder: str, database: str | None = None, strict: bool = False) -> DataFrame:
     """Lands every endpoint into keyed bronze tables and reports, per endpoint
-    of the sync log, the keys stored and the unparsable rows seen."""
+    of the sync log, the keys stored and the unparsable rows seen.
+
+    With ``strict`` nothing is stored when typing loses a value."""
     L.configure(spark)
+    if strict:
+        losses.fail_on_losses(Lake(spark, folder))
     counts = W.row_counts(load_bronze(spark, folder, Warehouse(spark, database)))
     stored = _report(spark, [(s.endpoint, counts[s.table]) for s in ALL_SPECS], "endpoint string, rows bigint")
     endpoints = L.sync_runs(spark, folder).select("endpoint").distinct()
@@ -223,10 +241,21 @@ def build_silver(spark: SparkSession, lake: Lake, store: Warehouse) -> dict[str,
     return save_silver(store, {**repaired, **lake.silver_tables(CHILD_TABLES + TAX_TABLES)}, {})
 
 
-def silver_full_build(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
-    """Whole silver dataflow with a census of the 33 tables and their JSON columns left."""
+def typing_losses(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+    """Every source value that is NULL, or gives no rows, in the stored tables though the record holds it."""
+    tables = {*losses.TYPED, *(c.header for c in SC.CHILDREN)}
+    return losses.typing_losses(stored_lake(spark, folder, Warehouse(spark, database), tables))
+
+
+def silver_full_build(spark: SparkSession, folder: str, database: str | None = None, strict: bool = False) -> DataFrame:
+    """Whole silver dataflow with a census of the 33 tables and their JSON columns left.
+
+    With ``strict`` no silver table is replaced when typing loses a value."""
     store = Warehouse(spark, database)
-    counts = build_silver(spark, stored_lake(spark, folder, store, HEADER_TABLES), store)
+    lake = stored_lake(spark, folder, store, HEADER_TABLES)
+    if strict:
+        losses.fail_on_losses(lake)
+    counts = build_silver(spark, lake, store)
     rows = []
     for t in SILVER_TABLES:
         left = [f for f in store.read(f"silver_{t}").schema.fields if isinstance(f.dataType, T.VariantType) or f.name == SC.TAX_TEXT]
@@ -234,9 +263,13 @@ def silver_full_build(spark: SparkSession, folder: str, database: str | None = N
     return _report(spark, rows, "table_name string, rows bigint, json_columns int")
 
 
-def full_refresh(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
-    """Daily full run: bronze load, then silver built from the stored bronze."""
+def full_refresh(spark: SparkSession, folder: str, database: str | None = None, strict: bool = False) -> DataFrame:
+    """Daily full run: bronze load, then silver built from the stored bronze.
+
+    With ``strict`` no table is replaced when typing loses a value."""
     store = Warehouse(spark, database)
+    if strict:
+        losses.fail_on_losses(Lake(spark, folder))
     bronze = load_bronze(spark, folder, store)
     s_counts, b_counts = build_silver(spark, Lake(spark, folder, bronze=bronze), store), W.row_counts(bronze)
     rows = [("bronze", s.endpoint, b_counts[s.table]) for s in ALL_SPECS]
@@ -459,7 +492,7 @@ def bronze_incremental_load(spark: SparkSession, folder: str, day: dt.date | Non
     store = Warehouse(spark, database)
     names = {s.endpoint: f"bronze_{s.table}" for s in INCREMENTAL}
     day = day or min(dt.date.fromisoformat(store.properties(n)["synced_day"]) for n in names.values()) + dt.timedelta(days=1)
-    runs = L.sync_runs(spark, folder)
+    runs = runs_in_use(spark, folder, store, INCREMENTAL)
     load_bronze(spark, folder, store, tuple(s for s in INCREMENTAL if names[s.endpoint] not in store), before_day(day))
     today = W.cut_lineage(day_runs(runs, day).where((F.col("mode") == "incremental") & F.col("endpoint").isin(list(names))))
     ids = [r.run_id for r in today.select("run_id").distinct().collect()]
@@ -497,7 +530,7 @@ def sync_to(spark: SparkSession, folder: str, store: Warehouse, limit: dt.dateti
     repeated call applies nothing.  Returns one row per endpoint; raises after the other tables
     are done when one fails."""
     L.configure(spark)
-    runs = L.sync_runs(spark, folder)
+    runs = runs_in_use(spark, folder, store)
     specs = {s.endpoint: s for s in ALL_SPECS}
     cursors = {e: store.properties(f"bronze_{s.table}").get("cursor") for e, s in specs.items()}
     known = _report(spark, list(cursors.items()), "endpoint string, cursor string").withColumn("cursor", F.to_timestamp("cursor"))
@@ -525,7 +558,7 @@ def sync_to(spark: SparkSession, folder: str, store: Warehouse, limit: dt.dateti
             store.set_properties(name, cursor=w.last)
         return endpoint, cursor, w.last if w else cursor, w.n if w else 0, rows, delivered - replaced, replaced, store.read(name).count()
 
-    endpoints = [r.endpoint for r in runs.select("endpoint").distinct().collect() if r.endpoint in specs]
+    endpoints = [r.endpoint for r in L.sync_runs(spark, folder).select("endpoint").distinct().collect() if r.endpoint in specs]
     done = W.run_concurrently((e, lambda e=e: apply(e)) for e in endpoints)
     report = _report(spark, list(done.values()), "endpoint string, cursor_before string, cursor_after string, runs_applied bigint, "
                                                  "rows_before bigint, inserted bigint, replaced bigint, rows_after bigint")
@@ -548,8 +581,8 @@ def silver_incremental_refresh(spark: SparkSession, folder: str, day: dt.date =
     state arrived later keeps it.  All new rows are ready before the first table
     changes, and bronze changes last, so a refresh that failed is repeated whole."""
     L.configure(spark)
-    store, runs = Warehouse(spark, database), L.sync_runs(spark, folder)
-    invoices = BY_TABLE["facturas_venta"]
+    store, invoices = Warehouse(spark, database), BY_TABLE["facturas_venta"]
+    runs = runs_in_use(spark, folder, store, (invoices,))
     if "bronze_facturas_venta" not in store:
         load_bronze(spark, folder, store, (invoices,), before_day(day))
     saved_silver(spark, folder, store, REFRESHED)

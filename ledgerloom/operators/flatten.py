@@ -24,7 +24,8 @@ _NUMBER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 class Field:
     """An output column: ``name`` from element path ``path`` with rule ``kind``.
 
-    Kinds: ``text`` ('' to NULL), ``raw`` (text as sent, '' kept), ``num``,
+    Kinds: ``text`` ('' to NULL), ``raw`` (text as sent, '' kept), ``sent`` (like
+    ``text``, large numbers without exponent), ``num``,
     ``int`` (guarded integer id), ``strict_bool``, ``json`` (raw JSON text of a
     nested value, kept for a further level), and the discount rules
     ``disc_pct_sales``, ``disc_pct_purchase`` and ``disc_amount``."""
@@ -71,8 +72,10 @@ def field_expr(e: str, f: Field) -> str:
     v = ".".join([e] + [J.ident(p) for p in f.path.split(".")])
     if f.kind == "text":
         return J.blank_to_null(v)
+    value = f"try_variant_get(try_parse_json(_elem), {J.lit('$.' + f.path)}, 'variant')"
+    if f.kind == "sent":
+        return J.blank_to_null(J.plain_text(v, value))
     if f.kind in ("raw", "json"):
-        value = f"try_variant_get(try_parse_json(_elem), {J.lit('$.' + f.path)}, 'variant')"
         return (f"CASE WHEN {J.holds_json_string('_elem', f.path.split('.')[-1])} AND {J.variant_kind(value)} = 'STRING' "
                 f"THEN {J.quote_json_string(v)} ELSE {v} END")
     if f.kind == "num":

@@ -289,3 +289,24 @@ def client_statement(contactos: DataFrame, facturas: DataFrame, notas: DataFrame
         return F.coalesce(F.col(c), F.lit(0)).cast(SUM).alias(c)
 
     return base.select("api_id", "nombre", z("invoiced"), z("credited"), z("received"), z("open_balance"))
+
+
+def products_bought_together(facturas: DataFrame, items: DataFrame, productos: DataFrame, min_invoices: int) -> DataFrame:
+    """Pairs of products on at least ``min_invoices`` live invoices, and how much more often than chance they meet.
+
+    Products on fewer invoices are left before pairs are formed; pairs form within an invoice and are
+    counted where they arise."""
+    live = facturas.where(not_void()).select(F.col("api_id").alias("factura_api_id"))
+    bought = items.where("item_id IS NOT NULL").join(live, "factura_api_id", "left_semi").select("factura_api_id", "item_id").distinct()
+    per_item = bought.groupBy("item_id").agg(F.count(F.lit(1)).alias("n"))
+    common = per_item.where(F.col("n") >= min_invoices)
+    baskets = (bought.join(common, "item_id", "left_semi").groupBy("factura_api_id").agg(F.sort_array(F.collect_list("item_id")).alias("basket"))
+               .select(F.posexplode("basket").alias("at", "item_a"), "basket"))
+    pairs = (baskets.select("item_a", F.explode(F.slice("basket", F.col("at") + 2, F.greatest(F.size("basket") - F.col("at") - 1, F.lit(0)))).alias("item_b"))
+             .groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("together")).where(F.col("together") >= min_invoices))
+    named = common.join(productos.select(F.col("api_id").alias("_id"), "nombre"), F.col("item_id").cast("string") == F.col("_id"), "left")
+    for side in ("a", "b"):
+        pairs = pairs.join(named.select(F.col("item_id").alias(f"item_{side}"), F.col("nombre").alias(f"nombre_{side}"), F.col("n").alias(f"invoices_{side}")), f"item_{side}")
+    total = bought.agg(F.countDistinct("factura_api_id").alias("_all"))
+    lift = F.col("together") * F.col("_all") / (F.col("invoices_a").cast("double") * F.col("invoices_b"))
+    return pairs.join(F.broadcast(total)).select("item_a", "item_b", "nombre_a", "nombre_b", "together", "invoices_a", "invoices_b", lift.alias("lift"))

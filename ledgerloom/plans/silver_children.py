@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.flatten import Field, explode_json_array, object_member_json
@@ -93,13 +93,16 @@ CHILDREN: tuple[ChildSpec, ...] = (
 CHILD_BY_TABLE = {c.table: c for c in CHILDREN}
 
 
+def lines_json(spec: ChildSpec) -> Column:
+    """The array of a bronze header that holds the lines, as JSON text."""
+    source = F.col(spec.array_column)
+    return object_member_json(source, spec.member) if spec.member else source
+
+
 def child_lines(bronze_header: DataFrame, spec: ChildSpec | str) -> DataFrame:
     """Child rows of a bronze header, including the internal tax text column."""
     spec = CHILD_BY_TABLE[spec] if isinstance(spec, str) else spec
-    source = F.col(spec.array_column)
-    if spec.member:
-        source = object_member_json(source, spec.member)
-    return explode_json_array(bronze_header, [F.col("id").alias(spec.parent_key)], source, spec.fields)
+    return explode_json_array(bronze_header, [F.col("id").alias(spec.parent_key)], lines_json(spec), spec.fields)
 
 
 def child_table(bronze_header: DataFrame, spec: ChildSpec | str) -> DataFrame:
