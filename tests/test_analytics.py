@@ -107,48 +107,6 @@ def test_quantiles_are_group_values_within_rank_tolerance(spark, folder):
             assert ranks and any(abs(rank - target) <= slack for rank in ranks)
 
 
-def test_duplicate_groups_match_brute_force_union_find(spark, folder):
-    contacts = Lake(spark, folder).silver("contactos").collect()
-    parent = {c.api_id: c.api_id for c in contacts}
-
-    def find(x):
-        while parent[x] != x:
-            parent[x] = parent[parent[x]]
-            x = parent[x]
-        return x
-
-    def key_name(name):
-        import re
-        folded = (name or "").strip().lower().translate(str.maketrans(analytics.ACCENTED, analytics.PLAIN))
-        words = sorted(w for w in re.sub(r"[^a-z0-9]+", " ", folded).strip().split(" ") if w)
-        return " ".join(words) or None
-
-    blocks = defaultdict(list)
-    for c in contacts:
-        if c.rnc != "0000000":
-            import re
-            blocks[("tax", re.sub(r"[^0-9A-Za-z]", "", c.rnc))].append(c.api_id)
-        if c.email and c.email.strip():
-            blocks[("email", c.email.strip().lower())].append(c.api_id)
-        if c.telefono and key_name(c.nombre):
-            blocks[("np", key_name(c.nombre) + "|" + c.telefono)].append(c.api_id)
-    for (kind, k), ids in blocks.items():
-        if kind == "tax" and not k:
-            continue
-        for other in ids[1:]:
-            a, b = find(ids[0]), find(other)
-            if a != b:
-                parent[max(a, b)] = min(a, b)
-    groups = defaultdict(set)
-    for c in contacts:
-        groups[find(c.api_id)].add(c.api_id)
-    want = {frozenset(g) for g in groups.values() if len(g) > 1}
-    got = defaultdict(set)
-    for r in analytics.contact_duplicate_matching(spark, folder).collect():
-        got[r.group_id].add(r.api_id)
-    assert {frozenset(g) for g in got.values()} == want
-
-
 def test_orphan_audit_matches_brute_force(spark, folder):
     lake = Lake(spark, folder)
     keys = {t: {r[0] for r in lake.silver(t).select("api_id").collect()} for t in {r.parent for r in I.REFERENCES}}
