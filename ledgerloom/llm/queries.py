@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,8 +81,11 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents with personal data and secrets replaced; the key is read from PSEUDONYM_KEY where set."""
-    return surrogates.pseudonymise(_documents(spark, folder), os.environ.get("PSEUDONYM_KEY", "change this key").encode())
+    """All documents with personal data and secrets replaced.
+
+    The key is read from PSEUDONYM_KEY.  Where it is not set, a random one is used for this run alone, so
+    its surrogates agree with no other run's."""
+    return surrogates.pseudonymise(_documents(spark, folder), os.environ.get("PSEUDONYM_KEY", secrets.token_hex(32)).encode())
 
 
 def boilerplate_free_documents(spark: SparkSession, folder: str) -> DataFrame:
