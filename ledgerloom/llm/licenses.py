@@ -1,10 +1,10 @@
 """Finds licence notices by conditional compression.
 
-A block of text that repeats a template shrinks far more when the template is
-given to zstandard as a raw dictionary.  Around every licence word, across line
-breaks, the templates that hold the word are laid over the text at that word; each
-whose wording is there, up to a few differences, is a candidate, and the one that
-saves most bytes is reported.  Words in ``<...>`` of a template stand for anything.
+A block of text that repeats a template shrinks far more when the template is given to zstandard as a
+raw dictionary.  Every licence word makes candidate blocks, across line breaks: each template that
+holds the word is laid over the text at that word.  Each block is compressed with and without its
+template; the size reductions rank the templates, and from the best down the first is taken whose wording
+differs from the text in a few words at most.  Words in ``<...>`` of a template stand for anything.
 Version numbers and the names of GNU variants must agree.
 
 Null and empty texts hold no notice; repeated rows are reported each.
@@ -44,6 +44,10 @@ TEMPLATES = {
     "EPL-2.0": ["This program and the accompanying materials are made available under the terms of the Eclipse Public License v. 2.0"],
     "EPL-1.0": ["This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0"],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "BSL-1.0": ["Distributed under the Boost Software License, Version 1.0."],
+    "CC0-1.0": ["To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."],
+    "BSD-3-Clause": ["Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+                     "derived from this software without specific prior written permission."],
     "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"],
     "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
@@ -51,7 +55,9 @@ TEMPLATES = {
     "all-rights-reserved": ["All rights reserved.", "Copyright <year> <holder>. All rights reserved."],
 }
 CANDIDATE = r"(?i)licen[sc]|copyright|reserved|hereby|redistribution"
-MIN_REDUCTION = 0.25
+LEVEL = 3
+#: Share of its own compressed size that a template must save.
+MIN_REDUCTION = 0.1
 MAX_DIFFERENCE = 0.1
 #: Words that a placeholder may stand for besides its own.
 PLACEHOLDER_WORDS = 8
@@ -65,13 +71,12 @@ def _word(token: str) -> str:
     return word[1:] if word[0] == "v" and word[1:2].isdigit() else word
 
 
-def _template(name: str, text: str) -> tuple[str, tuple[str, ...], frozenset[str], int]:
+def _template(name: str, text: str) -> tuple[str, tuple[str, ...], int]:
     words = tuple(map(_word, _TOKEN.findall(text)))
-    fixed = frozenset(w for w in words if w[0] != "<")
-    return name, words, fixed, len(words) // 5 + 2 + PLACEHOLDER_WORDS * (len(fixed) < len(set(words)))
+    return name, words, len(words) // 5 + 2 + PLACEHOLDER_WORDS * any(w[0] == "<" for w in words)
 
 
-#: By licence word, the templates that hold it and where: ``(licence, words, fixed words, slack), position``.
+#: By licence word, the templates that hold it and where: ``(licence, words, slack), position``.
 _PLACES: dict[str, list] = {}
 for _name, _texts in TEMPLATES.items():
     for _text in _texts:
@@ -82,14 +87,17 @@ for _name, _texts in TEMPLATES.items():
 
 
 @lru_cache(maxsize=20_000)
-def _size(text: str, template: str = "") -> int:
-    return len(_compressor(template).compress(text.encode()))
+def _size(block: tuple[str, ...], template: tuple[str, ...] = ()) -> int:
+    return len(_compressor(template).compress(" ".join(block).encode()))
 
 
 @lru_cache(maxsize=None)
-def _compressor(template: str) -> zstandard.ZstdCompressor:
-    data = zstandard.ZstdCompressionDict(template.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT) if template else None
-    return zstandard.ZstdCompressor(level=19, dict_data=data, write_content_size=False)
+def _compressor(template: tuple[str, ...]) -> zstandard.ZstdCompressor:
+    if not template:
+        return zstandard.ZstdCompressor(level=LEVEL, write_content_size=False)
+    data = zstandard.ZstdCompressionDict(" ".join(template).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    data.precompute_compress(level=LEVEL)
+    return zstandard.ZstdCompressor(dict_data=data, write_content_size=False)
 
 
 @lru_cache(maxsize=20_000)
@@ -111,22 +119,19 @@ def differences(want: tuple[str, ...], have: tuple[str, ...]) -> tuple[list[str]
 
 def match(words: list[str], at: int, covered: int = 0) -> tuple[int, int, str, float, str] | None:
     """``(first word, end, licence, size reduction, differences)`` of the best notice around the licence word ``words[at]``, from word ``covered`` on."""
-    best = None
-    for (name, want, fixed, slack), place in _PLACES.get(words[at], ()):
+    ranked = []
+    for (name, want, slack), place in _PLACES.get(words[at], ()):
         low = max(covered, at - place - slack)
-        have = tuple(words[low : at - place + len(want) + slack])
-        allowed = MAX_DIFFERENCE * len(want)
-        if len(fixed.difference(have)) > allowed:
-            continue
-        changed, start, end = differences(want, have)
-        if len(changed) > allowed or any(map(_TELLING.fullmatch, changed)):
-            continue
-        block = " ".join(have[start:end])
-        plain = _size(block)
-        saved = plain - _size(block, " ".join(want))
-        if saved >= MIN_REDUCTION * plain and (best is None or (saved, -len(changed)) > best[0]):
-            best = (saved, -len(changed)), (low + start, low + end, name, saved / plain, " ".join(changed))
-    return best and best[1]
+        block = tuple(words[low : at - place + len(want) + slack])
+        saved = _size(block) - _size(block, want)
+        if saved >= MIN_REDUCTION * _size(want):
+            ranked.append((-saved, len(want), name, want, low, block))
+    for _, _, name, want, low, block in sorted(ranked):
+        changed, start, end = differences(want, block)
+        if len(changed) <= MAX_DIFFERENCE * len(want) and not any(map(_TELLING.fullmatch, changed)):
+            found = block[start:end]
+            return low + start, low + end, name, 1 - _size(found, want) / _size(found), " ".join(changed)
+    return None
 
 
 def notices(text: str) -> Iterator[tuple[int, int, str, float, str]]:
