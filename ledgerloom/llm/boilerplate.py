@@ -11,7 +11,9 @@ than ``min_words`` words also recur in ordinary prose and must stand on twice as
 sites.  Such lines without a letter or digit (rules, brackets) always stay.  Lines
 are compared by 64-bit hash.
 A null text stays null; rows with a null site count as no site; a document that
-loses all its lines stays, with an empty text.
+loses all its lines stays, with an empty text.  Rows with one ``doc_id`` count as one document.
+
+A line may stand in a third of all documents.  Such lines, few by definition, are spread over ``SALTS`` tasks.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom import workspace as W
 from ledgerloom.llm.columns import WORD
 
 MIN_SITES = 10
@@ -26,18 +29,34 @@ MIN_WORDS = 3
 #: How many times as many sites a line of fewer words must stand on.
 SHORT_SPREAD = 2
 SKETCH_ERROR = 0.15
+#: Lines with more than this share of the rows of all shared lines are spread; there are at most 1 / HOT_SHARE.
+HOT_SHARE = 0.001
+SALTS = 64
+
+
+def spread_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(line, sites, keeper, min_sites)`` of lines that may stand on enough sites, by estimate, and the very common ones among them."""
+    found = W.cut_lineage(lines.groupBy("line").agg(
+        F.approx_count_distinct("site", SKETCH_ERROR).alias("sites"), F.min("doc_id").alias("keeper"), F.max("min_sites").alias("min_sites"),
+        F.count(F.lit(1)).alias("n")).where("sites * 2 >= min_sites"))
+    rows = found.agg(F.sum("n")).first()[0] or 0
+    return found.drop("n"), F.broadcast(found.where(F.col("n") > HOT_SHARE * rows).select("line", F.lit(True).alias("_hot")))
+
+
+def _join(lines: DataFrame, found: DataFrame, hot: DataFrame, by: str) -> DataFrame:
+    """``lines`` of ``found``; rows of very common lines are dealt to several tasks ``by`` a column."""
+    salt = F.when(F.col("_hot"), F.pmod(F.xxhash64(by), F.lit(SALTS))).otherwise(0)
+    salts = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0))).cast("array<bigint>")
+    dealt = lines.join(hot, "line", "left").withColumn("_salt", salt).drop("_hot")
+    return dealt.join(found.join(hot, "line", "left").withColumn("_salt", F.explode(salts)).drop("_hot"), ["line", "_salt"]).drop("_salt")
 
 
-def shared_lines(lines: DataFrame) -> DataFrame:
-    """``(line, keeper)`` for the line hashes of ``lines(doc_id, site, line, min_sites)`` on ``min_sites`` sites or more."""
-    spread = (lines.groupBy("line")
-              .agg(F.approx_count_distinct("site", SKETCH_ERROR).alias("sites"), F.min("doc_id").alias("keeper"), F.max("min_sites").alias("min_sites"))
-              .where("sites * 2 >= min_sites"))
-    near = spread.where("sites <= 2 * min_sites")
-    exact = (lines.join(near.select("line"), "line", "left_semi").groupBy("line").agg(F.countDistinct("site").alias("sites"), F.max("min_sites").alias("min_sites"))
-             .where("sites >= min_sites"))
-    return (spread.where("sites > 2 * min_sites").select("line", "keeper")
-            .unionByName(near.join(exact.select("line"), "line", "left_semi").select("line", "keeper")))
+def shared_lines(lines: DataFrame, found: DataFrame, hot: DataFrame) -> DataFrame:
+    """``(line, keeper)`` for the line hashes of ``lines(doc_id, site, line)`` on ``min_sites`` sites or more."""
+    near = found.where("sites <= 2 * min_sites")
+    pairs = _join(lines.select("line", "site"), near.select("line", "keeper", "min_sites"), hot, "site").where("site IS NOT NULL").distinct()
+    exact = pairs.groupBy("line", "keeper").agg(F.count(F.lit(1)).alias("sites"), F.max("min_sites").alias("min_sites")).where("sites >= min_sites")
+    return found.where("sites > 2 * min_sites").select("line", "keeper").unionByName(exact.select("line", "keeper"))
 
 
 def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES, min_words: int = MIN_WORDS) -> DataFrame:
@@ -47,7 +66,8 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = M
              .withColumn("min_sites", F.when(F.col("line").rlike(long_enough), min_sites).otherwise(SHORT_SPREAD * min_sites))
              .where((F.col("min_sites") == min_sites) | F.col("line").rlike(r"[\p{L}\p{N}]"))
              .withColumn("line", F.xxhash64("line")))
-    gone = (lines.select("doc_id", "line").join(shared_lines(lines), "line")
+    found, hot = spread_lines(lines)
+    gone = (_join(lines.select("doc_id", "line"), shared_lines(lines, found, hot), hot, "doc_id")
             .where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
             .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line").alias("_gone")))
     kept = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("_gone", F.xxhash64(line)))

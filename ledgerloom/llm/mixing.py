@@ -80,7 +80,7 @@ def mix(docs: DataFrame, weights: list[int], share: float = 1.5, max_repeats: in
     def dealt(rows: DataFrame) -> DataFrame:
         s = sources.withColumnRenamed("source", "_source")
         return (rows.drop("source_size", "target", "taken", "pieces").join(s, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
-                .withColumn("_shard", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.col("_shards"))))
+                .withColumn("_shard", F.pmod(F.xxhash64(F.coalesce("doc_id", "size"), F.lit(seed)), F.col("_shards"))))
 
     shards = (dealt(sized.select("doc_id", "source", "size")).groupBy("source", "_shard", "_blocks").agg(F.sum("size").alias("_ring")))
     quotas = (apportion(shards, [F.col("source")], "_ring", F.col("_blocks"), [F.col("_shard")])
