@@ -13,7 +13,7 @@ from ledgerloom.sources import landing as L
 _TOKEN = r'"(?:[^"\\]|\\.)*"|-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|[^"0-9-]+'
 _FLOATING = r"[0-9]E[-0-9]|\.0([,}\]]|$)"
 #: Nesting levels of a record that the first pass over it reads.
-LEVELS = 8
+LEVELS = 6
 
 
 def comparable(v: str) -> str:
