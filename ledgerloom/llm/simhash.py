@@ -90,7 +90,7 @@ def links(prints: DataFrame, bits: int = MAX_BITS) -> DataFrame:
         mask = sum(0xFF << 8 * p for p in range(8) if p not in out)
         masks.append(mask - (1 << 64) if mask >> 63 else mask)
     tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # each row becomes 28: few, small rows still ask for all cores
-    posted = (prints.repartition(tasks, "fingerprint").select("fingerprint", F.posexplode(F.array(*[F.col("fingerprint").bitwiseAND(F.lit(m).cast("long")) for m in masks])).alias("bytes", "shared"))
+    posted = (prints.repartition(tasks, F.xxhash64("fingerprint")).select("fingerprint", F.posexplode(F.array(*[F.col("fingerprint").bitwiseAND(F.lit(m).cast("long")) for m in masks])).alias("bytes", "shared"))
               .groupBy("bytes", "shared").agg(F.collect_list("fingerprint").alias("members")).where(F.size("members") > 1))
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
