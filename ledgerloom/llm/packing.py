@@ -33,8 +33,8 @@ TIERS = (512, 1024, 2048, 4096)
 STEP_TOKENS = 16 * 4096
 BUFFER_TOKENS = 1_000_000
 #: Text encoded at a time: the encoder's temporary arrays take some 25 times as much.
-ENCODED_BYTES = 2 << 20
-KNOWN_WORDS = 350_000
+ENCODED_BYTES = 1 << 20
+KNOWN_WORDS = 100_000
 SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids binary, sequence_id long, offset long, window int, step long"
 ARROW = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("doc_tokens", pa.int64()), ("ids", pa.binary()),
                    ("sequence_id", pa.int64()), ("offset", pa.int64()), ("window", pa.int32()), ("step", pa.int64())])
@@ -108,5 +108,6 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int = 2, tiers: tuple[int
                 if packer.tokens >= BUFFER_TOKENS:
                     yield from packed(False)
         yield from packed(True)
+        pa.default_memory_pool().release_unused()  # the worker process lives on
 
     return docs.select("doc_id", "text").mapInArrow(task, SCHEMA)
