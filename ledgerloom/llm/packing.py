@@ -33,8 +33,8 @@ TIERS = (512, 1024, 2048, 4096)
 STEP_TOKENS = 16 * 4096
 BUFFER_TOKENS = 1_000_000
 #: Text encoded at a time: the encoder's temporary arrays take some 25 times as much.
-ENCODED_BYTES = 1 << 20
-KNOWN_WORDS = 100_000
+ENCODED_BYTES = 2 << 20
+KNOWN_WORDS = 350_000
 SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids binary, sequence_id long, offset long, window int, step long"
 ARROW = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("doc_tokens", pa.int64()), ("ids", pa.binary()),
                    ("sequence_id", pa.int64()), ("offset", pa.int64()), ("window", pa.int32()), ("step", pa.int64())])
@@ -89,11 +89,12 @@ class Packer:
         self.next_id += 1
 
 
-def pack(docs: DataFrame, tokenizer_path: str, end_id: int = 2, tiers: tuple[int, ...] = TIERS) -> DataFrame:
+def pack(docs: DataFrame, tokenizer_path: str, end_id: int = 2, tiers: tuple[int, ...] = TIERS,
+         known_words: int = KNOWN_WORDS, encoded_bytes: int = ENCODED_BYTES) -> DataFrame:
     """One row per piece of a document: ``ids`` (little-endian unsigned 32-bit) from ``start`` on
     stand at ``offset`` of sequence ``sequence_id``, which has ``window`` tokens and belongs to ``step``."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = tokenizer(tokenizer_path, end_id, KNOWN_WORDS), Packer(TaskContext.get().partitionId(), tiers)
+        encoder, packer = tokenizer(tokenizer_path, end_id, known_words), Packer(TaskContext.get().partitionId(), tiers)
 
         def packed(last: bool) -> Iterator[pa.RecordBatch]:
             rows = list(packer.windows(last))
@@ -101,7 +102,7 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int = 2, tiers: tuple[int
                 yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows), ARROW)], schema=ARROW)
 
         for batch in batches:
-            for a, b in slices(batch["text"], ENCODED_BYTES):
+            for a, b in slices(batch["text"], encoded_bytes):
                 ids, offsets = encoder.encode(batch["text"].slice(a, b - a))
                 for i, doc_id in enumerate(batch["doc_id"].slice(a, b - a).to_pylist()):
                     packer.add(doc_id, ids[offsets[i] : offsets[i + 1]])
