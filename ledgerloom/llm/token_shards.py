@@ -4,7 +4,8 @@ A shard is one binary value: the length of its directory, the directory (an
 Arrow stream with ``doc_id`` and number of ids of each document), and the wavelet
 matrix of all its ids.  Shards are stored as rows of a Parquet table, so any
 store that Spark writes to will do.  Documents are dealt to tasks by ranges of
-``doc_id``; a shard closes after the document that fills it.
+``doc_id``; a shard closes after the document that fills it and names its range
+and the ids before it there.  Readers only add up whole ranges, one row per task.
 
 A null text is an empty document, which still has its end token.  Rows with a
 null ``doc_id`` come first; repeated rows are documents of their own.
@@ -16,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -42,14 +44,14 @@ def from_shard(data: bytes) -> tuple[pa.Table, wavelet.WaveletMatrix]:
 
 
 def write_shards(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int = 2, shard_ids: int = SHARD_IDS) -> None:
-    """Writes ``first_doc, part, n_ids, shard`` rows to a new folder."""
-    schema = pa.schema([("first_doc", pa.int64()), ("part", pa.int64()), ("n_ids", pa.int64()), ("shard", pa.binary())])
+    """Writes ``range_no, start, n_ids, shard`` rows to a new folder."""
+    schema = pa.schema([("range_no", pa.int64()), ("start", pa.int64()), ("n_ids", pa.int64()), ("shard", pa.binary())])
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, names, parts, held, part = tokenizer(tokenizer_path, end_id), [], [], 0, 0
+        encoder, names, parts, held, start = tokenizer(tokenizer_path, end_id), [], [], 0, 0
 
         def closed() -> pa.RecordBatch:
-            return pa.record_batch([[names[0]], [part], [held], [to_shard(names, parts)]], schema=schema)
+            return pa.record_batch([[TaskContext.get().partitionId()], [start], [held], [to_shard(names, parts)]], schema=schema)
 
         for batch in batches:
             for a, b in slices(batch["text"]):
@@ -60,12 +62,12 @@ def write_shards(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int
                     held += len(parts[-1])
                     if held >= shard_ids:
                         yield closed()
-                        names, parts, held, part = [], [], 0, part + 1
+                        names, parts, held, start = [], [], 0, start + held
         if names:
             yield closed()
 
     (docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-     .mapInArrow(task, "first_doc long, part long, n_ids long, shard binary").write.parquet(folder))
+     .mapInArrow(task, "range_no long, start long, n_ids long, shard binary").write.parquet(folder))
 
 
 def read_shards(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,7 +85,7 @@ def read_shards(spark: SparkSession, folder: str) -> DataFrame:
                 yield pa.record_batch([directory["doc_id"].combine_chunks(), pa.array(base + ends - size), pa.array(size), ids], schema=schema)
 
     table = spark.read.parquet(folder)
-    before = Window.orderBy(F.col("first_doc").asc_nulls_first(), "part").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = table.select("first_doc", "part", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("base"))
-    placed = table.join(sizes.withColumnsRenamed({"first_doc": "_f", "part": "_p"}), F.col("first_doc").eqNullSafe(F.col("_f")) & (F.col("part") == F.col("_p")))
+    before = Window.orderBy("range_no").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = table.groupBy("range_no").agg(F.sum("n_ids").alias("n")).select("range_no", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+    placed = table.join(F.broadcast(ranges), "range_no").withColumn("base", F.col("before") + F.col("start"))  # one row per writing task
     return placed.select("base", "shard").mapInArrow(task, "doc_id long, start long, n_tokens long, ids binary")
