@@ -153,3 +153,11 @@ def test_keys_without_a_parent_are_found(spark):
               "tax": table(spark, "p string, item int", ("a", 1), ("a", 2), ("a", None)), "line": table(spark, "p string, linea int", ("a", 1))}
     links = [I.Link("f to p", "f", ("c",), "p", ("api_id",)), I.Link("tax to line", "tax", ("p", "item"), "line", ("p", "linea"))]
     assert rows(I.foreign_key_violations(tables, links)) == {("f to p", "9", 2), ("tax to line", "a|2", 1)}
+
+
+def test_keys_of_all_links_are_counted_without_sorting_or_joining_them(spark):
+    tables = {"f": table(spark, "c string, d string", ("1", "8"), ("9", "8")), "p": table(spark, "api_id string", ("1",))}
+    found = I.foreign_key_violations(tables, [I.Link(f"f.{c} to p", "f", (c,), "p", ("api_id",)) for c in ("c", "d")])
+    assert rows(found) == {("f.c to p", "9", 1), ("f.d to p", "8", 2)}
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert "Join" not in plan and "Sort" not in plan
