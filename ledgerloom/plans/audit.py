@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import json
+from collections import defaultdict
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom import workspace as W
 from ledgerloom.functions import json_values as J
 from ledgerloom.sources import landing as L
 
 #: Strings, numbers, and what stands between them in a JSON text.
 _TOKEN = r'"(?:[^"\\]|\\.)*"|-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|[^"0-9-]+'
 _FLOATING = r"[0-9]E[-0-9]|\.0([,}\]]|$)"
-#: Nesting levels of a record that the first pass over it reads.
-LEVELS = 6
+#: Names of JSON kinds by the Python type of a parsed value.
+KINDS = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
 
 
 def comparable(v: str) -> str:
@@ -54,35 +58,52 @@ def field_changes(states: DataFrame) -> DataFrame:
         "id", "batch_id", "position", "field", "received_at", f"{_sent('before', 'old')} AS old_value", f"{_sent('record', 'new')} AS new_value")
 
 
-def _kind(v: str) -> str:
-    k = J.variant_kind(v)
-    return (f"CASE WHEN {k} LIKE 'OBJECT%' THEN 'object' WHEN {k} LIKE 'ARRAY%' THEN 'array' WHEN {k} = 'STRING' THEN 'string' "
-            f"WHEN {k} = 'BOOLEAN' THEN 'boolean' WHEN {k} = 'VOID' THEN 'null' ELSE 'number' END")
-
-
-def _children(n: str) -> str:
-    """The values one level below ``n(path, v, kind)``, as structs of the same fields."""
-    def node(path: str, v: str) -> str:
-        return f"named_struct('path', {path}, 'v', {v}, 'kind', {_kind(v)})"
-
-    start = f"CASE WHEN {n}.path = '' THEN '' ELSE concat({n}.path, '.') END"
-    members = f"transform(map_entries(try_variant_get({n}.v, '$', 'map<string,variant>')), e -> {node(f'concat({start}, e.key)', 'e.value')})"
-    elements = f"""transform(try_variant_get({n}.v, '$', 'array<variant>'), x -> {node(f"concat({n}.path, '[]')", 'x')})"""
-    return f"CASE {n}.kind WHEN 'object' THEN {members} WHEN 'array' THEN {elements} END"
-
-
-def field_profile(rows: DataFrame, by: list[str], levels: int = LEVELS) -> DataFrame:
+def _paths(record: str) -> frozenset[tuple[str, type]]:
+    """Path and type of every value below a record, each once."""
+    found, inside = set(), [("", json.loads(record, parse_int=float))]
+    while inside:
+        path, value = inside.pop()
+        members = ((f"{path}.{k}" if path else k, v) for k, v in value.items()) if type(value) is dict else ((path + "[]", v) for v in value)
+        for at, v in members:
+            kind = type(v)
+            found.add((at, kind))
+            if kind is dict or kind is list:
+                inside.append((at, v))
+    return frozenset(found)
+
+
+def _count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per batch: records, first and last arrival of each path and kind.  Columns: groups, arrival, record."""
+    for batch in batches:
+        shapes, profiles = defaultdict(list), defaultdict(dict)
+        for *group, at, record in zip(*(c.to_pylist() for c in batch.columns)):
+            shapes[*group, _paths(record)].append(at)
+        for (*group, paths), arrivals in shapes.items():
+            known = [a for a in arrivals if a is not None]
+            n, first, last = len(arrivals), min(known, default=None), max(known, default=None)
+            profile = profiles[tuple(group)]
+            for at in paths:
+                seen = profile.get(at)
+                if seen is None:
+                    profile[at] = [n, first, last]
+                    continue
+                seen[0] += n
+                if known:
+                    seen[1] = first if seen[1] is None or first < seen[1] else seen[1]
+                    seen[2] = last if seen[2] is None or last > seen[2] else seen[2]
+        names = [*batch.schema.names[:-2], "path", "kind", "records", "first_seen", "last_seen"]
+        rows = [(*group, path.encode("utf-8", "replace").decode(), KINDS[kind], *seen)
+                for group, profile in profiles.items() for (path, kind), seen in profile.items()]
+        types = [*batch.schema.types[:-2], pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64()]
+        yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(types)], names)
+
+
+def field_profile(rows: DataFrame, by: list[str]) -> DataFrame:
     """Paths and kinds of the JSON values in ``rows(record, received_at)``: in how many records they occur, and since when.
 
-    Every record lists its own paths without a shuffle, so only one row per task, path and kind is
-    exchanged.  Records nested deeper than ``levels`` are met by another pass with more."""
-    found = rows.selectExpr(*by, "received_at", "array(named_struct('path', '', 'v', try_parse_json(record), 'kind', 'object')) AS nodes",
-                            "cast(array() AS array<struct<path:string,kind:string>>) AS seen")
-    for _ in range(levels):
-        found = found.selectExpr(*by, "received_at", "seen", f"flatten(filter(transform(nodes, n -> {_children('n')}), a -> a IS NOT NULL)) AS nodes")
-        found = found.selectExpr(*by, "received_at", "nodes", "array_union(seen, transform(nodes, n -> named_struct('path', n.path, 'kind', n.kind))) AS seen")
-    more = F.exists("nodes", lambda n: n["kind"].isin("object", "array")).alias("more")
-    listed = found.select(*by, "received_at", more, F.inline("seen"))
-    profile = W.cut_lineage(listed.groupBy(*by, "path", "kind").agg(
-        F.count(F.lit(1)).alias("records"), F.min("received_at").alias("first_seen"), F.max("received_at").alias("last_seen"), F.bool_or("more").alias("more")))
-    return profile.drop("more") if profile.where("more").isEmpty() else field_profile(rows, by, 2 * levels)
+    Every record is read once, whatever its depth, where it lies; only one row per batch, path and kind is exchanged."""
+    groups = "".join(f"{J.ident(f.name)} {f.dataType.simpleString()}, " for f in rows.select(*by).schema)
+    counted = rows.select(*by, F.unix_micros("received_at"), "record").mapInArrow(
+        _count_paths, groups + "path string, kind string, records bigint, first_seen bigint, last_seen bigint")
+    return counted.groupBy(*by, "path", "kind").agg(
+        F.sum("records").alias("records"), F.timestamp_micros(F.min("first_seen")).alias("first_seen"), F.timestamp_micros(F.max("last_seen")).alias("last_seen"))

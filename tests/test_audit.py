@@ -179,3 +179,13 @@ def test_undone_runs_leave_the_tables_as_if_they_had_never_landed(spark, data_di
     again = undo.undo_sync_runs(spark, folder, day, store.database).collect()
     assert all(r.restored == r.removed == 0 for r in again)
     check([s for s in ALL_SPECS if s.endpoint in ("/contacts", "/estimates", "/terms")])
+
+
+def test_profile_reads_deep_records_in_one_pass(spark):
+    depth = 9
+    rows = spark.createDataFrame([('{"a":' * depth + "1" + "}" * depth,)], "record string").selectExpr("record", "timestamp '2026-01-01' AS received_at", "'/x' AS endpoint")
+    spark.sparkContext.setJobGroup("profile", "profile of a deep record")
+    profile = history.audit.field_profile(rows, ["endpoint"])
+    assert list(spark.sparkContext.statusTracker().getJobIdsForGroup("profile")) == []
+    assert {(r.path, r.kind, r.records) for r in profile.collect()} == {
+        (".".join("a" * n), "number" if n == depth else "object", 1) for n in range(1, depth + 1)}
