@@ -134,3 +134,12 @@ def test_missing_feed_gives_empty_typed_tables(spark, data_dir, tmp_path):
     assert lake.silver("facturas_venta_items_impuestos").count() == 0
     assert lake.silver("usuarios").count() == 0
     assert lake.silver("contactos").count() > 0
+
+
+def test_orphans_are_counted_without_sorting_or_joining_all_keys(spark):
+    child = spark.createDataFrame([("1", ""), ("9", "1"), ("9", None)], "a string, b string")
+    parent = spark.createDataFrame([("1",), (None,)], "api_id string")
+    found = I.orphan_keys({"child": child, "parent": parent}, (I.Relation("child", "a", "parent"), I.Relation("child", "b", "parent")))
+    assert sorted(map(tuple, found.collect())) == [("child", "a", "parent", "9", 2), ("child", "b", "parent", "", 1)]
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert "Join" not in plan and "Sort" not in plan
