@@ -5,12 +5,16 @@ All records are made up for the tests."""
 import json
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from ledgerloom.operators import integrity as I
 from ledgerloom.operators.upsert import upsert_by_key
 from ledgerloom.plans import silver_children as SC
 from ledgerloom.plans import silver_headers as H
+from ledgerloom.plans.specs import BY_ENDPOINT
 from ledgerloom.sources import landing as L
 from ledgerloom.sources import pages as P
+from tests import landing
 
 # A representative sales invoice: two lines, one line tax, one applied payment.
 INVOICE = {
@@ -143,3 +147,17 @@ def test_orphans_are_counted_without_sorting_or_joining_all_keys(spark):
     assert sorted(map(tuple, found.collect())) == [("child", "a", "parent", "9", 2), ("child", "b", "parent", "", 1)]
     plan = found._jdf.queryExecution().sparkPlan().toString()
     assert "Join" not in plan and "Sort" not in plan
+
+
+def test_records_of_one_row_group_are_parsed_by_several_tasks(spark, tmp_path):
+    folder = landing.write(spark, tmp_path, {"feed_products": []})
+    rows = spark.createDataFrame([(n, 1, 1, 0, landing.day(0), json.dumps({"id": str(n)})) for n in range(100)],
+                                 L.LANDING_SCHEMAS["feed_invoices"])
+    rows.coalesce(1).write.parquet(f"{folder}/feed_invoices.parquet")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        records, _ = L.valid_records(spark, folder, BY_ENDPOINT["/invoices"], dealt=True)
+        per_task = [r["count"] for r in records.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(per_task) == 100 and len(per_task) > 1
