@@ -7,6 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from ledgerloom.jobs import pipeline
 from ledgerloom.operators import integrity as I
 from ledgerloom.operators.upsert import upsert_by_key
 from ledgerloom.plans import silver_children as SC
@@ -14,6 +15,7 @@ from ledgerloom.plans import silver_headers as H
 from ledgerloom.plans.specs import BY_ENDPOINT
 from ledgerloom.sources import landing as L
 from ledgerloom.sources import pages as P
+from ledgerloom.warehouse import Warehouse
 from tests import landing
 
 # A representative sales invoice: two lines, one line tax, one applied payment.
@@ -149,11 +151,16 @@ def test_orphans_are_counted_without_sorting_or_joining_all_keys(spark):
     assert "Join" not in plan and "Sort" not in plan
 
 
-def test_records_of_one_row_group_are_parsed_by_several_tasks(spark, tmp_path):
+def invoices_in_one_row_group(spark, tmp_path) -> str:
     folder = landing.write(spark, tmp_path, {"feed_products": []})
     rows = spark.createDataFrame([(n, 1, 1, 0, landing.day(0), json.dumps({"id": str(n)})) for n in range(100)],
                                  L.LANDING_SCHEMAS["feed_invoices"])
     rows.coalesce(1).write.parquet(f"{folder}/feed_invoices.parquet")
+    return folder
+
+
+def test_records_of_one_row_group_are_parsed_by_several_tasks(spark, tmp_path):
+    folder = invoices_in_one_row_group(spark, tmp_path)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
         records, _ = L.valid_records(spark, folder, BY_ENDPOINT["/invoices"], dealt=True)
@@ -161,3 +168,19 @@ def test_records_of_one_row_group_are_parsed_by_several_tasks(spark, tmp_path):
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert sum(per_task) == 100 and len(per_task) > 1
+
+
+def test_a_load_sorts_records_of_one_row_group_in_several_tasks(spark, tmp_path, monkeypatch):
+    folder, latest, tasks = invoices_in_one_row_group(spark, tmp_path), L.latest_per_key, []
+
+    def noted(records, *args):
+        tasks.append(records.select(F.spark_partition_id()).distinct().count())
+        return latest(records, *args)
+
+    monkeypatch.setattr(L, "latest_per_key", noted)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        stored = pipeline.load_bronze(spark, folder, Warehouse(spark), (BY_ENDPOINT["/invoices"],))
+        assert stored["facturas_venta"].count() == 100 and tasks[0] > 1
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
